@@ -51,6 +51,8 @@ def coverage_pct(vaccinated: Column | str = "fully_vaccinated") -> Column:
     return at_most(round_half_even(per_capita(vaccinated, 100), 2), 100)
 
 
-def sorted_median(values: Column, size: int) -> Column:
-    """Give the median of a sorted array of known size."""
-    return (F.get(values, (size - 1) // 2) + F.get(values, size // 2)) / 2
+def array_median(values: Column | str, size: int) -> Column:
+    """Give the median of an array of known size."""
+    middle_count = 2 - size % 2
+    middle = F.slice(F.sort_array(values), (size + 1) // 2, middle_count)
+    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / middle_count

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts alone are too lenient: they take "2021" for a date and "1d" for a number.
 _DATE = r"^ *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\z)"
-_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_NUMBER_CHARACTERS = "0123456789.-+eE "
 
 
 def readable_date(text: Column) -> Column:
@@ -15,11 +15,17 @@ def readable_date(text: Column) -> Column:
 
 def readable_number(text: Column) -> Column:
     """Read a finite decimal with optional sign, fraction and exponent as a double."""
-    number = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    has_no_others = F.ltrim(text, F.lit(_NUMBER_CHARACTERS)) == ""
+    number = F.when(has_no_others, text).try_cast("double")
     # Adding x - x turns an overflow to infinity into NaN, and a negative zero into zero.
     return F.nanvl(number + (number - number), F.lit(None))
 
 
+def is_negative_number(text: Column) -> Column:
+    """Test for a readable number below 0, without reading the many cells that have no sign."""
+    return text.contains("-") & (readable_number(text) < 0)
+
+
 def feed_date_text(day: Column) -> Column:
     """Write a date the way the feeds do, as midnight without a zone."""
     return F.concat(day.cast("string"), F.lit("T00:00:00.000"))

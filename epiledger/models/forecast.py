@@ -115,5 +115,5 @@ def _learn(examples: DataFrame, label: Column) -> Column:
         return F.lit(0.0)
     training = examples.select(array_to_vector("features").alias("features"), label.alias("label"))
     model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-    terms = (weight * F.col("features")[n] for n, weight in enumerate(model.coefficients.tolist()))
-    return model.intercept + sum(terms)
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(weight * F.col("features")[n] for n, weight in enumerate(weights))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Takes the stored and the arriving values of one key, as structs, and returns those to store.
@@ -20,6 +20,17 @@ def higher_seq_wins(stored: Column, arriving: Column) -> Column:
     return F.when(stored["seq"] > arriving["seq"], stored).otherwise(arriving)
 
 
+def batch_wins_on_record(stored: Column, arriving: Column) -> Column:
+    """Replace the whole stored row, and note in its ``outcome`` column what that did to it."""
+    is_same = stored.dropFields("outcome").eqNullSafe(arriving.dropFields("outcome"))
+    noted = (
+        F.when(~is_same, "changed")
+        .when(stored["outcome"] == "kept", "unchanged")
+        .otherwise(stored["outcome"])
+    )
+    return arriving.withField("outcome", noted)
+
+
 def outcome(stored: Column, merged: Column) -> Column:
     """Name what became of a key in the batch: 'inserted', 'changed' or 'unchanged'."""
     return (
@@ -41,24 +52,22 @@ def with_outcome(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
 def merge_rows(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], resolve: Resolver = batch_wins
 ) -> DataFrame:
-    """Upsert a batch into stored rows, both unique by key, and give every row its ``outcome``.
+    """Upsert a batch into stored rows, both unique by key, and add each row's ``merge_outcome``.
 
     Stored rows that the batch does not mention are 'kept'. The two sides meet in one range
     shuffle instead of a join, which leaves the result clustered by key and ready to be written.
     """
     values = F.struct(*(name for name in stored.columns if name not in keys))
-    sides = stored.select(*keys, values.alias("stored")).unionByName(
-        batch.select(*keys, values.alias("arriving")), allowMissingColumns=True
+    sides = stored.select(*keys, values.alias("values"), F.lit(False).alias("is_arriving")).union(
+        batch.select(*keys, values, F.lit(True))
     )
-    paired = (
+    pair = Window.partitionBy(*keys).orderBy("is_arriving")
+    old, own = F.col("stored"), F.col("values")
+    merge_outcome = F.when(F.col("is_arriving"), outcome(old, F.col("merged"))).otherwise("kept")
+    return (
         sides.repartitionByRange(*keys)
-        .groupBy(*keys)
-        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("stored", "arriving")))
-    )
-    old, new = F.col("stored"), F.col("arriving")
-    merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(resolve(old, new))
-    return paired.withColumn("merged", merged).select(
-        *keys,
-        "merged.*",
-        F.when(new.isNull(), "kept").otherwise(outcome(old, F.col("merged"))).alias("outcome"),
+        .withColumns({"stored": F.lag(own).over(pair), "next": F.lead("is_arriving").over(pair)})
+        .where(F.isnull("next"))
+        .withColumn("merged", F.when(old.isNull(), own).otherwise(resolve(old, own)))
+        .select(*keys, "merged.*", merge_outcome.alias("merge_outcome"))
     )

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from epiledger.feeds import Feed
 from epiledger.functions.measures import percent, round_half_even
+from epiledger.functions.text import is_negative_number
 from epiledger.operators.locations import with_is_allowed
 from epiledger.operators.shaping import structs_to_rows
-from epiledger.operators.submissions import has_key, present_measures, with_typed_fields
+from epiledger.operators.submissions import has_key, with_typed_fields
 
 
 def null_shares(rows: DataFrame) -> DataFrame:
     """List the columns whose share of nulls, in percent to 1 decimal, is above 0."""
-    row_count = F.count("*")
+    row_count = F.count("*").alias("row_count")
     counts = {
-        name: F.struct(row_count.alias("row_count"), (row_count - F.count(name)).alias("null_count"))
+        name: F.struct(row_count, F.count_if(F.isnull(name)).alias("null_count"))
         for name in rows.columns
     }
     return (
@@ -47,29 +48,39 @@ def sum_or_zero(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def audit_feed(raw: DataFrame, feed: Feed, locations: DataFrame | None = None) -> DataFrame:
-    """Account in one row for what cleaning does with each raw row.
+def audit_feed(
+    raw: DataFrame, feed: Feed, locations: DataFrame | None = None, count_reports: bool = True
+) -> DataFrame:
+    """Account in one row for what screening does with each raw row.
 
-    ``rows_in`` is the sum of ``null_keys``, ``unknown_codes``, ``duplicates`` and ``rows_out``.
-    The struct ``negatives`` counts, per measure, the negative cells of the accepted rows.
+    ``rows_in`` is the sum of ``null_keys``, ``unknown_codes`` and ``accepted``. Of the accepted
+    rows, the struct ``negatives`` counts each measure's negative cells, and ``rows_out`` the
+    distinct reports. Only that last count shuffles more than a row per code, so it is optional.
     """
-    typed = with_typed_fields(raw, feed)
-    measures = present_measures(typed, feed)
-    reports = typed.groupBy(*feed.keys).agg(
-        F.count("*").alias("submissions"),
-        *(F.count_if(F.col(name) < 0).alias(name) for name in measures),
+    fields = {field: name for field, name in feed.measure_fields.items() if field in raw.columns}
+    groups = (
+        with_typed_fields(raw, feed)
+        .groupBy(*(feed.keys if count_reports else feed.series_keys), has_key(feed).alias("keyed"))
+        .agg(
+            F.count("*").alias("submissions"),
+            *(F.count_if(is_negative_number(F.col(field))).alias(field) for field in fields),
+        )
     )
-    keyed = accepted = has_key(feed)
+    keyed = accepted = F.col("keyed")
     if feed.code_field:
-        reports = with_is_allowed(reports, locations)
+        groups = with_is_allowed(groups, locations)
         accepted = keyed & F.col("is_allowed")
-    submissions = F.col("submissions")
-    negatives = (sum_or_zero(F.when(accepted, F.col(name))).alias(name) for name in measures)
-    return reports.agg(
-        sum_or_zero(submissions).alias("rows_in"),
-        sum_or_zero(F.when(~keyed, submissions)).alias("null_keys"),
-        sum_or_zero(F.when(keyed & ~accepted, submissions)).alias("unknown_codes"),
+
+    def total(count: str, where: Column) -> Column:
+        return sum_or_zero(F.when(where, F.col(count)))
+
+    negatives = (total(field, accepted).alias(name) for field, name in fields.items())
+    audit = groups.agg(
+        sum_or_zero("submissions").alias("rows_in"),
+        total("submissions", ~keyed).alias("null_keys"),
+        total("submissions", keyed & ~accepted).alias("unknown_codes"),
+        total("submissions", accepted).alias("accepted"),
         F.struct(*negatives).alias("negatives"),
-        sum_or_zero(F.when(accepted, submissions - 1)).alias("duplicates"),
         F.count_if(accepted).alias("rows_out"),
     )
+    return audit if count_reports else audit.drop("rows_out")

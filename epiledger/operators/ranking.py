@@ -1,6 +1,6 @@
-"""Rankings and running sums that never gather a large group in one task."""
+"""Rankings that never gather a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,29 +46,3 @@ def with_position(rows: DataFrame, order: Sequence[Column], start: int = 1) -> D
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     position = F.lit(list(starts))[range_no] + place_in_range
     return numbered.select(position.alias("position"), *rows.columns)
-
-
-def with_sums_before(
-    rows: DataFrame, key: str, index: str, amounts: Mapping[str, Column], block_size: int = 65_536
-) -> DataFrame:
-    """Add, for each named amount, its sum over the key's rows with a lower index.
-
-    The index is a whole number that is unique within a key, so a block of indexes holds at most
-    ``block_size`` rows. Rows are summed within their block, and only the blocks' totals are
-    summed along the whole key.
-    """
-
-    def before(amount: Column, partition: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order)
-        total = F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(0))
-
-    block = [key, "block"]
-    blocked = rows.withColumn("block", F.expr(f"`{index}` div {block_size}"))
-    carried = (
-        blocked.groupBy(block)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns({name: before(F.col(name), [key], "block") for name in amounts})
-    )
-    sums = {name: F.col(name) + before(amount, block, index) for name, amount in amounts.items()}
-    return blocked.join(carried, block).withColumns(sums).drop("block")

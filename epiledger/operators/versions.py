@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BLOCK_ROWS = 100_000
-_MAX_BLOCKS_PER_KEY = 4096
+from epiledger.operators.blocks import BLOCK_ROWS, quantile_blocks
+from epiledger.storage import write_table
 
 
 def version_history(
     submissions: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    max_block_rows: int = MAX_BLOCK_ROWS,
+    max_block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Return one row per run of equal values among each key's submissions in ``seq`` order.
 
@@ -46,25 +46,16 @@ def version_history(
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], max_block_rows: int) -> DataFrame:
     """Add ``block``, which rises with ``seq`` in a crowded key and is null in all others."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_block_rows)
+    # Once written, the crowded keys have a known size, by which Spark decides to broadcast them.
+    counts = rows.groupBy(*keys).count()
+    crowded = write_table(counts.where(F.col("count") > max_block_rows), "crowded_keys")
     crowded_rows = crowded.agg(F.sum("count")).first()[0]
     if not crowded_rows:
         return rows.withColumn("block", F.lit(None).cast("int"))
     marked = rows.join(crowded, list(keys), "left")
     is_crowded = F.col("count").isNotNull()
-    blocks = min(crowded_rows // max_block_rows + 1, _MAX_BLOCKS_PER_KEY)
-    quantiles = F.percentile_approx("seq", [n / blocks for n in range(1, blocks)])
-    cuts = marked.where(is_crowded).agg(quantiles).first()[0]
-    return marked.withColumn("block", F.when(is_crowded, F.expr(_bisect(cuts)))).drop("count")
-
-
-def _bisect(cuts: Sequence[int], first: int = 0) -> str:
-    """Return SQL that counts the sorted cuts below ``seq`` by binary search."""
-    if not cuts:
-        return str(first)
-    half = len(cuts) // 2
-    below, above = _bisect(cuts[:half], first), _bisect(cuts[half + 1 :], first + half + 1)
-    return f"IF(seq <= {cuts[half]}, {below}, {above})"
+    block = quantile_blocks(marked.where(is_crowded), "seq", crowded_rows // max_block_rows + 1)
+    return marked.withColumn("block", F.when(is_crowded, block)).drop("count")
 
 
 def _seams(runs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, VAX_NATIONAL, VAX_STATE, Feed
+from epiledger.feeds import CASES, DATE, VAX_NATIONAL, VAX_STATE, Feed
 from epiledger.operators.cleaning import clean_feed
-from epiledger.operators.profiles import audit_feed, null_shares
+from epiledger.operators.profiles import audit_feed
 from epiledger.operators.submissions import ARRIVAL_ORDER
 from epiledger.session import run_together
 from epiledger.sources.landing import Landing
@@ -54,18 +55,31 @@ def clean_and_report(
     of nulls.
     """
     cleaned = clean_feed(raw, feed, locations, order)
-
-    def write() -> DataFrame:
-        written = write_table(cleaned, f"clean_{feed.name}", output)
-        shares = {row.column_name: row.null_pct for row in null_shares(written).collect()}
-        log.info("%s: percent null after cleaning: %s", feed.name, shares)
-        return written
-
-    def audit() -> None:
-        counts = audit_feed(raw, feed, locations).first()
-        log.info("%s: %s", feed.name, counts.asDict(recursive=True))
-
-    return run_together(raw.sparkSession, {"write": write, "audit": audit})["write"]
+    filled = Observation()
+    observed = cleaned.observe(filled, *(F.count(name).alias(name) for name in cleaned.columns))
+    done = run_together(
+        raw.sparkSession,
+        {
+            "write": lambda: write_table(observed, f"clean_{feed.name}", output),
+            "audit": lambda: audit_feed(raw, feed, locations, count_reports=False).first(),
+        },
+    )
+    _log_report(feed, done["audit"].asDict(recursive=True), filled)
+    return done["write"]
+
+
+def _log_report(feed: Feed, audit: dict, filled: Observation) -> None:
+    # Spark drops a plan that turns out to be empty, and with it what was to be observed.
+    values = filled.get if audit["accepted"] else {}
+    rows = values.get(DATE, 0)
+    null_pcts = {name: round((rows - count) / rows * 100, 1) for name, count in values.items()}
+    report = {
+        **audit,
+        "duplicates": audit["accepted"] - rows,
+        "rows_out": rows,
+        "null_pct": {name: pct for name, pct in null_pcts.items() if pct},
+    }
+    log.info("%s: %s", feed.name, report)
 
 
 def clean_all(

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, DATE, VAX_NATIONAL, VAX_STATE, Feed
+from epiledger.feeds import CASES, VAX_NATIONAL, VAX_STATE, Feed
 from epiledger.functions.text import readable_date
-from epiledger.operators.ranking import with_position
+from epiledger.operators.blocks import number_newest_first
 from epiledger.operators.shaping import union_labelled
 from epiledger.session import run_together
 from epiledger.sources.csv_files import read_feed_csv, write_feed_csv
@@ -22,8 +22,7 @@ def feed_select_newest_first(
 ) -> DataFrame:
     """Cut the raw case feed into stable pages, newest date first and unreadable dates last."""
     raw = Landing(spark, landing).raw(CASES).select("seq", *CASES.fields)
-    dated = raw.withColumn(DATE, readable_date(F.col(CASES.date_field)))
-    numbered = with_position(dated, [F.desc_nulls_last(DATE), F.asc("seq")], start=0)
+    numbered = number_newest_first(raw, readable_date(F.col(CASES.date_field)), "seq")
     page_offset = F.col("position") - F.col("position") % page_limit
     return numbered.select("seq", "position", page_offset.alias("page_offset"), *CASES.fields)
 

@@ -32,11 +32,16 @@ def cleaning_audit(spark: SparkSession, landing: str) -> DataFrame:
     locations = tables.locations()
 
     def audit(feed: Feed) -> DataFrame:
-        all_negatives = sum(F.col("negatives")[name] for name in feed.measures)
-        return audit_feed(tables.raw(feed), feed, locations).withColumn("negatives", all_negatives)
+        return audit_feed(tables.raw(feed), feed, locations).select(
+            "rows_in",
+            "null_keys",
+            "unknown_codes",
+            sum(F.col(f"negatives.{name}") for name in feed.measures).alias("negative_values"),
+            (F.col("accepted") - F.col("rows_out")).alias("duplicates"),
+            "rows_out",
+        )
 
-    audits = union_labelled("feed", {feed.name: audit(feed) for feed in FEEDS})
-    return audits.withColumnRenamed("negatives", "negative_values")
+    return union_labelled("feed", {feed.name: audit(feed) for feed in FEEDS})
 
 
 def measure_audit(spark: SparkSession, landing: str) -> DataFrame:

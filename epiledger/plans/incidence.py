@@ -47,7 +47,8 @@ def calendar_case_series(spark: SparkSession, store: str) -> DataFrame:
             CODE,
             F.col("day").alias(DATE),
             is_reported.alias("is_reported"),
-            *(F.when(is_reported, F.col(name)).alias(name) for name in ("new_cases", "total_cases")),
+            F.when(is_reported, F.col("new_cases")).alias("new_cases"),
+            F.when(is_reported, F.col("total_cases")).alias("total_cases"),
         )
     )
     week, fillable = trailing_days(7), trailing_days(CASES.fill_limit + 1)
@@ -188,7 +189,7 @@ def monthly_rollup(spark: SparkSession, store: str) -> DataFrame:
 
 
 def daily_hotspots(spark: SparkSession, store: str, count: int = 15) -> DataFrame:
-    """Rank each day's locations with the highest weekly incidence, beside their last day's place."""
+    """Rank each day's locations by weekly incidence, and show their place the day before."""
     star = open_store(spark, store)
     rates = (
         populated_only(without_rollup(star.cases()), star.states())

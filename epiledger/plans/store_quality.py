@@ -1,10 +1,10 @@
 """Checks of the stored facts against themselves and against each other."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, DATE, ROLLUP_CODE, VAX_STATE
-from epiledger.functions.measures import percent, sorted_median
+from epiledger.functions.measures import array_median, percent
 from epiledger.functions.series import in_date_order, running_total
 from epiledger.operators.locations import without_rollup
 from epiledger.operators.shaping import structs_to_rows, union_by_name
@@ -74,22 +74,26 @@ def backlog_spikes(
     Level and spread are the median and the median absolute deviation of the previous reports,
     which an earlier spike hardly moves. The spread counts as at least 1.
     """
+
+    def with_spread(median: Column) -> Column:
+        distances = F.transform("recent", lambda value: F.abs(value - median))
+        spread = array_median(distances, recent_rows)
+        return F.struct(median.alias("recent_median"), spread.alias("recent_mad"))
+
+    def stands_out(median: Column, spread: Column | float) -> Column:
+        return F.col("new_cases") > median + deviations * spread
+
+    # Most rows do not stand out even at the least spread, and are spared the second median.
+    medians = F.filter(F.array(array_median("recent", recent_rows)), lambda m: stands_out(m, 1.0))
     previous = in_date_order().rowsBetween(-recent_rows, -1)
-    median = F.col("recent_median")
-    distances = F.transform("recent", lambda value: F.abs(value - median))
-    # Most rows fail the test even at the least spread, and need no second median.
-    may_be_spike = F.col("new_cases") > median + deviations
     return (
         open_store(spark, store)
         .cases()
         .where(F.isnotnull("new_cases"))
         .withColumn("recent", F.collect_list("new_cases").over(previous))
         .where(F.size("recent") == recent_rows)
-        .withColumn("recent_median", sorted_median(F.sort_array("recent"), recent_rows))
-        .where(may_be_spike)
-        .withColumn("recent_mad", sorted_median(F.sort_array(distances), recent_rows))
-        .where(F.col("new_cases") > median + deviations * F.greatest("recent_mad", F.lit(1.0)))
-        .select(CODE, DATE, "new_cases", "recent_median", "recent_mad")
+        .select(CODE, DATE, "new_cases", F.inline(F.transform(medians, with_spread)))
+        .where(stands_out(F.col("recent_median"), F.greatest("recent_mad", F.lit(1.0))))
     )
 
 

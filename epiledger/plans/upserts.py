@@ -1,6 +1,5 @@
 """Maintaining single tables: upserts, a backfill, an incremental refresh and a clustered copy."""
 
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,7 +10,7 @@ from epiledger.feeds import CASES, CODE, VAX_STATE
 from epiledger.functions.calendar import arrived_before
 from epiledger.operators.cleaning import clean_feed
 from epiledger.operators.locations import allowed_only
-from epiledger.operators.merging import with_outcome
+from epiledger.operators.merging import Resolver, batch_wins, batch_wins_on_record
 from epiledger.operators.submissions import final_submissions, usable_submissions
 from epiledger.session import run_together
 from epiledger.sources.landing import Landing
@@ -33,9 +32,9 @@ def load_dimension(spark: SparkSession, data_dir: str, output: str | None = None
     tables = Landing(spark, data_dir)
     stored = Snapshot(spark, data_dir).states()
     codes = usable_submissions(tables.raw(CASES), CASES).select(CODE).distinct()
-    table, batch = _upsert_copy(DIM_STATE, stored, allowed_only(codes, tables.locations()), output)
+    loaded = _classified_upsert(DIM_STATE, stored, allowed_only(codes, tables.locations()), output)
     before = stored.withColumnRenamed("population", "old_population")
-    return _with_outcomes(table.read().join(before, CODE, "left"), batch, stored, DIM_STATE)
+    return loaded.join(before, CODE, "left").select(CODE, "population", "old_population", "outcome")
 
 
 def upsert_case_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,11 +44,9 @@ def upsert_case_facts(spark: SparkSession, data_dir: str, output: str | None = N
     """
     tables = Landing(spark, data_dir)
     stored = Snapshot(spark, data_dir).reported(CASES)
-    spec = reported_facts(CASES)
     finals = final_submissions(usable_submissions(tables.raw(CASES), CASES), CASES)
-    winners = allowed_only(finals, tables.locations()).select(*spec.columns)
-    table, batch = _upsert_copy(spec, stored, winners, output)
-    return _with_outcomes(table.read(), batch, stored, spec)
+    winners = allowed_only(finals, tables.locations())
+    return _classified_upsert(reported_facts(CASES), stored, winners, output)
 
 
 def backfill_case_totals(
@@ -63,14 +60,12 @@ def backfill_case_totals(
     tables = Landing(spark, data_dir)
     delivery = tables.case_backfill().select("seq", *CASES.required_fields).distinct()
     restated = clean_feed(delivery, CASES, tables.locations()).select(*CASES.keys, *CASES.totals)
-    spec = reported_facts(CASES)
-    table, _ = _upsert_copy(
-        replace(spec, columns={**spec.columns, "backfilled": "boolean"}),
+    return _upsert_copy(
+        reported_facts(CASES).with_columns(backfilled="boolean"),
         Snapshot(spark, data_dir).reported(CASES).withColumn("backfilled", F.lit(False)),
         restated.withColumn("backfilled", F.lit(True)),
         output,
     )
-    return table.read()
 
 
 def incremental_case_refresh(
@@ -106,19 +101,28 @@ def clustered_fact_write(spark: SparkSession, store: str, output: str | None = N
 
 
 def _upsert_copy(
-    spec: TableSpec, stored: DataFrame, batch: DataFrame, output: str | None
-) -> tuple[Table, DataFrame]:
-    """Upsert a batch into a copy of stored rows; return the table and the batch as written down."""
+    spec: TableSpec,
+    stored: DataFrame,
+    batch: DataFrame,
+    output: str | None,
+    resolve: Resolver = batch_wins,
+) -> DataFrame:
+    """Upsert a batch into a copy of stored rows, and return the table as read back."""
     spark = stored.sparkSession
     table = Table(spark, output or scratch_path(spark, "upsert"), spec)
     jobs = {"copy": partial(table.seed, stored), "batch": partial(write_table, batch, "batch")}
-    written = run_together(spark, jobs)["batch"]
-    table.upsert(written)
-    return table, written
+    table.upsert(run_together(spark, jobs)["batch"], resolve)
+    return table.read()
 
 
-def _with_outcomes(
-    rows: DataFrame, batch: DataFrame, stored: DataFrame, spec: TableSpec
+def _classified_upsert(
+    spec: TableSpec, stored: DataFrame, batch: DataFrame, output: str | None
 ) -> DataFrame:
-    outcomes = with_outcome(batch, stored, spec.keys).select(*spec.keys, "outcome")
-    return rows.join(outcomes, list(spec.keys), "left").fillna({"outcome": "kept"})
+    """Upsert into a copy that records each row's ``outcome``, which saves comparing afterwards."""
+    return _upsert_copy(
+        spec.with_columns(outcome="string"),
+        stored.withColumn("outcome", F.lit("kept")),
+        batch.withColumn("outcome", F.lit("inserted")),
+        output,
+        batch_wins_on_record,
+    )

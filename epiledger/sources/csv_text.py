@@ -29,31 +29,34 @@ def csv_records(files: DataFrame, text_column: str, fields: Sequence[str]) -> Da
     """Replace each file with its records: ``position`` from 0 and the named fields as text.
 
     A field is null if it is empty, absent from the header or beyond the end of a short line.
+    Lines are spread over the cluster before they are split, so one huge file holds nothing up.
     """
     kept = [name for name in files.columns if name != text_column]
-    header = F.transform(_split_fields(F.get("lines", 0)), _unquote)
     places = F.transform(F.lit(list(fields)), lambda name: F.array_position("header", name) - 1)
     return (
         files.select(*kept, csv_lines(F.col(text_column)).alias("lines"))
-        .withColumn("header", header)
+        .withColumn("header", _cells(F.get("lines", 0)))
         .withColumn("places", places.cast("array<int>"))
         .select(*kept, "places", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
-        .withColumn("cells", _split_fields(F.col("line")))
-        .select(
+        .hint("rebalance")
+        .withColumn("cells", _cells(F.col("line")))
+        .selectExpr(
             *kept,
-            (F.col("line_no") - 1).cast("bigint").alias("position"),
-            *(F.get("cells", F.col("places")[n]).alias(name) for n, name in enumerate(fields)),
+            "CAST(line_no - 1 AS bigint) AS position",
+            *(f"nullif(get(cells, places[{n}]), '') AS `{name}`" for n, name in enumerate(fields)),
         )
-        .withColumns({name: _unquote(F.col(name)) for name in fields})
     )
 
 
-def _split_fields(line: Column) -> Column:
-    terminated = F.concat(F.rtrim(line, F.lit("\r")), F.lit(","))
-    return F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+def _cells(line: Column) -> Column:
+    line = F.rtrim(line, F.lit("\r"))
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
+        F.split(line, ",")
+    )
 
 
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.regexp_replace(cell, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+    return F.when(cell.startswith('"'), inner).otherwise(cell)

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 READING_ORDER = ("source_id", "position")
 
 
+class FeedUnavailableError(RuntimeError):
+    """A feed could be read neither from its endpoint nor from a fallback."""
+
+
 @dataclass(frozen=True)
 class Extraction:
     """What was landed: each source's origin and failure, and the records of all feeds."""
@@ -84,10 +88,12 @@ def extract_live(
 ) -> Extraction:
     """Fetch each source from its ``url`` and land it.
 
-    A request asks for 50,000 records, or for the source's ``page_limit`` if it serves fewer.
+    A request asks for 50,000 records, or for the source's ``page_limit`` if it serves fewer. A
+    source without a URL goes straight to its fallback.
     """
     sources = sources.withColumn("page_limit", F.least("page_limit", F.lit(PAGE_LIMIT)))
-    return extract(sources, record_pages(sources, transport), output, read_fallback)
+    pages = record_pages(sources.where(F.isnotnull("url")), transport)
+    return extract(sources, pages, output, read_fallback)
 
 
 def extract_endpoints(
@@ -97,32 +103,32 @@ def extract_endpoints(
     output: str | None = None,
     transport: Transport = http_get,
 ) -> Extraction:
-    """Land one endpoint per feed; a feed whose endpoint fails is read from its CSV files."""
+    """Land one endpoint per feed; a feed whose endpoint fails is read from its CSV files.
+
+    Raises:
+        FeedUnavailableError: If an endpoint fails and its feed has no fallback.
+    """
 
     def read_files(failed: DataFrame) -> DataFrame:
         batches = [fallback_records(failed)]
         for source in failed.take(len(FEEDS)):
             feed = FEEDS[source.source_id]
+            if feed not in fallback_paths:
+                raise FeedUnavailableError(f"Feed '{feed.name}' failed and has no fallback.")
             labels = {"source_id": F.lit(source.source_id), "feed": F.lit(feed.name)}
             records = read_feed_csv_in_order(spark, fallback_paths[feed], feed)
             batches.append(records.withColumns(labels))
         return union_by_name(batches)
 
-    rows = [(FEEDS.index(feed), feed.name, PAGE_LIMIT, None, url) for feed, url in urls.items()]
+    rows = [(n, feed.name, PAGE_LIMIT, None, urls.get(feed)) for n, feed in enumerate(FEEDS)]
     sources = spark.createDataFrame(rows, f"{SOURCES_SCHEMA}, url string")
     return extract_live(sources, output, transport, read_files)
 
 
 def _log_origins(manifest: DataFrame, path: str) -> None:
     """Log one line per feed and kind of outcome; the manifest names the sources."""
-    for outcome in manifest.groupBy("feed", "failure").agg(F.count("*").alias("n")).collect():
-        if outcome.failure:
-            log.warning(
-                "%s: %d sources fell back after %s, see %s",
-                outcome.feed,
-                outcome.n,
-                outcome.failure,
-                path,
-            )
+    for feed, failure, count in manifest.groupBy("feed", "failure").count().collect():
+        if failure:
+            log.warning("%s: %d sources fell back after %s, see %s", feed, count, failure, path)
         else:
-            log.info("%s: %d sources were read from their pages", outcome.feed, outcome.n)
+            log.info("%s: %d sources were read from their pages", feed, count)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.feeds import RAW_FIELDS
-from epiledger.operators.ranking import with_sums_before
+from epiledger.operators.blocks import with_sums_before
 from epiledger.storage import write_table
 
 _STRICT_JSON = {
@@ -73,12 +73,8 @@ def walk_pages(sources: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("page_no", F.expr("page_offset div page_limit"))
         .where("page_no >= 0 AND page_no * page_limit = page_offset")
     )
-    counted = with_sums_before(
-        write_table(measured, "page_sizes"),
-        key="source_id",
-        index="page_no",
-        amounts={"full_before": is_full_page().cast("int"), "records_before": F.col("record_count")},
-    )
+    amounts = {"full_before": is_full_page().cast("int"), "records_before": F.col("record_count")}
+    counted = with_sums_before(write_table(measured, "page_sizes"), "source_id", "page_no", amounts)
     return counted.where(F.col("full_before") == F.col("page_no"))
 
 

@@ -1,7 +1,6 @@
 """Streams that keep a table of daily facts current."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +45,7 @@ class FactUpserts(StreamJob):
         super().__init__(locations.sparkSession, output)
         self.feed = feed
         self.locations = locations
-        facts = reported_facts(feed)
-        spec = replace(facts, columns={**facts.columns, "seq": "bigint"})
-        self.table = Table(self.spark, self.root, spec)
+        self.table = Table(self.spark, self.root, reported_facts(feed).with_columns(seq="bigint"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         feed = self.feed

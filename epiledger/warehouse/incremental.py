@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, DATE
-from epiledger.functions.series import AVERAGE_ROWS
+from epiledger.functions.series import AVERAGE_ROWS, in_date_order
 from epiledger.operators.cleaning import clean_series
 from epiledger.operators.locations import allowed_only
 from epiledger.operators.merging import with_outcome
 from epiledger.operators.snapshots import earliest_date
-from epiledger.operators.submissions import latest_submissions, usable_submissions
+from epiledger.operators.submissions import ARRIVAL_ORDER, latest_submissions, usable_submissions
 from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.schema import FACT_CASES
 from epiledger.warehouse.table import Table, TableSpec
@@ -57,17 +57,16 @@ def reclean(submissions: DataFrame, arrivals: DataFrame, locations: DataFrame) -
     Cleaning only looks back, so earlier rows cannot change. Of those it needs seven reported
     dates: six for the first average, and one more from which the oldest of these was imputed.
     """
-    reach = allowed_only(arrivals.groupBy(CODE).agg(F.min(DATE).alias("touched_from")), locations)
-    history = submissions.join(reach, CODE)
+    reach = arrivals.groupBy(CODE).agg(F.min(DATE).alias("touched_from"))
     is_touched = F.col(DATE) >= F.col("touched_from")
-    dates_back = F.dense_rank().over(Window.partitionBy(CODE).orderBy(F.desc(DATE)))
-    lead_in = (
-        history.where(~is_touched)
-        .withColumn("dates_back", dates_back)
-        .where(F.col("dates_back") <= AVERAGE_ROWS)
-        .drop("dates_back")
-    )
+    first_touched = F.min(F.when(is_touched, F.col("date_no"))).over(Window.partitionBy(CODE))
     # A submission that was delivered in two batches must not act as its own previous row.
-    needed = history.where(is_touched).unionByName(lead_in).repartition(CODE).distinct()
+    is_copy = F.lag("seq").over(in_date_order(ties=ARRIVAL_ORDER)).eqNullSafe(F.col("seq"))
+    needed = (
+        allowed_only(submissions.join(reach, CODE), locations)
+        .withColumns({"date_no": F.dense_rank().over(in_date_order()), "is_copy": is_copy})
+        .withColumn("dates_back", first_touched - F.col("date_no"))
+        .where(~F.col("is_copy") & (F.col("dates_back") <= AVERAGE_ROWS))
+    )
     cleaned = clean_series(needed, CASES, extra_columns=["touched_from"])
     return cleaned.where(is_touched).drop("touched_from")

@@ -1,7 +1,5 @@
 """The star schema: one dimension of locations and three tables of daily facts."""
 
-from dataclasses import replace
-
 from epiledger.feeds import CASES, CODE, DATE, VAX_NATIONAL, VAX_STATE, Feed
 from epiledger.warehouse.table import TableSpec
 
@@ -14,20 +12,17 @@ def reported_facts(feed: Feed) -> TableSpec:
     return TableSpec(f"fact_{feed.name}", columns, feed.keys, monthly=bool(feed.code_field))
 
 
-def _with_derived(spec: TableSpec, *names: str) -> TableSpec:
-    return replace(spec, columns={**spec.columns, **dict.fromkeys(names, "double")})
-
-
 DIM_STATE = TableSpec("dim_state", {CODE: "string", "population": "bigint"}, [CODE])
 
-FACT_CASES = _with_derived(
-    reported_facts(CASES),
-    "new_cases_7d_avg",
-    "new_deaths_7d_avg",
-    "total_cases_per_100k",
-    "total_deaths_per_100k",
+FACT_CASES = reported_facts(CASES).with_columns(
+    new_cases_7d_avg="double",
+    new_deaths_7d_avg="double",
+    total_cases_per_100k="double",
+    total_deaths_per_100k="double",
+)
+FACT_VAX_STATE = reported_facts(VAX_STATE).with_columns(pct_fully_vaccinated="double")
+FACT_VAX_NATIONAL = reported_facts(VAX_NATIONAL).with_columns(
+    daily_doses="double", daily_doses_7d_avg="double"
 )
-FACT_VAX_STATE = _with_derived(reported_facts(VAX_STATE), "pct_fully_vaccinated")
-FACT_VAX_NATIONAL = _with_derived(reported_facts(VAX_NATIONAL), "daily_doses", "daily_doses_7d_avg")
 
 FACTS = {CASES: FACT_CASES, VAX_STATE: FACT_VAX_STATE, VAX_NATIONAL: FACT_VAX_NATIONAL}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +57,9 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def with_columns(self, **columns: str) -> TableSpec:
+        return replace(self, columns={**self.columns, **columns})
+
 
 @dataclass(frozen=True)
 class CheckedBatch:
@@ -187,7 +190,8 @@ class Table:
 
     def _merge(self, batch: CheckedBatch, resolve: Resolver) -> UpsertResult:
         stored = self._only(batch.months, self._scan(self.folder.path))
-        inserted, changed = F.col("outcome") == "inserted", F.col("outcome") == "changed"
+        outcome = F.col("merge_outcome")
+        inserted, changed = outcome == "inserted", outcome == "changed"
         figures = [F.count_if(inserted).alias("inserted"), F.count_if(changed).alias("changed")]
         if self.spec.monthly:
             figures.append(F.collect_set(F.when(inserted | changed, F.col(MONTH))).alias("months"))

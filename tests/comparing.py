@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -21,15 +21,23 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    for got, wanted in zip(_comparable_rows(actual), _comparable_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def sorted_rows(rows: DataFrame) -> list[Row]:
+    return rows.orderBy(*rows.columns).collect()
+
+
+def column(rows: DataFrame, name: str) -> list:
+    return [row[name] for row in rows.collect()]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _comparable_rows(table: pa.Table) -> list[tuple]:
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in fields])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
