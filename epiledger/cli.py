@@ -19,7 +19,6 @@ from epiledger.sources.us_locations import us_locations
 from epiledger.warehouse.store import Warehouse
 
 _ROWS_SHOWN = 40
-_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -81,16 +80,19 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument(folder.name, help="input folder")
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
     for option in options:
-        kind = option.annotation
-        is_list = get_origin(kind) is Sequence
-        while get_args(kind):
-            kind = get_args(kind)[0]
-        command.add_argument(
-            f"--{option.name.replace('_', '-')}",
-            type=_CONVERTERS[kind],
-            nargs="+" if is_list else None,
-            help=f"default: {option.default}",
-        )
+        flag = f"--{option.name.replace('_', '-')}"
+        command.add_argument(flag, help=f"default: {option.default}", **_parsing(option.annotation))
+
+
+def _parsing(kind: type) -> dict:
+    """Tell argparse how to read a parameter of the given type."""
+    if kind is bool:
+        return {"action": "store_true"}
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+", **_parsing(get_args(kind)[0])}
+    if get_args(kind):
+        return _parsing(get_args(kind)[0])
+    return {"type": date.fromisoformat if kind is date else kind}
 
 
 def _for_feed(text: str) -> tuple[Feed, str]:

@@ -23,6 +23,7 @@ class Feed:
         fill_limit: Into how many following rows a running total may be carried.
         daily_measures: Each daily measure with the running total whose rise it is. A delivery
             may leave these out; all other measures are running totals and are required.
+        date_format: A Spark date pattern, for a delivery that does not write YYYY-MM-DD.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Feed:
     measure_fields: Mapping[str, str]
     fill_limit: int
     daily_measures: Mapping[str, str] = field(default_factory=dict)
+    date_format: str | None = None
 
     @property
     def stored_names(self) -> dict[str, str]:

@@ -8,8 +8,10 @@ _DATE = r"^ *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\z)"
 _NUMBER_CHARACTERS = "0123456789.-+eE "
 
 
-def readable_date(text: Column) -> Column:
-    """Read a real calendar day written as YYYY-MM-DD, ignoring outer spaces and any time."""
+def readable_date(text: Column, pattern: str | None = None) -> Column:
+    """Read a real calendar day, by default as YYYY-MM-DD, ignoring outer spaces and any time."""
+    if pattern:
+        return F.try_to_date(F.trim(text), pattern)
     return F.regexp_extract(text, _DATE, 1).try_cast("date")
 
 

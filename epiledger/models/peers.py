@@ -44,7 +44,7 @@ def nearest_peers(
     count: int,
     recall: float = 0.96,
     block_rows: int = BLOCK_ROWS,
-    max_sweeps: int = 100,
+    max_sweeps: int = 500,
 ) -> DataFrame:
     """Give each curve ``count`` peers with their true Euclidean distance and ``position``.
 
@@ -64,10 +64,8 @@ def nearest_peers(
         measured = peers.join(radii, CODE).agg(F.avg(is_true_peer)).first()[0]
         log.info("Sweep %d found %.1f%% of the panel's true peers.", sweep + 1, 100 * measured)
         if measured >= recall and peers.count() == count * curve_count:
-            break
-    else:
-        log.warning("The peer search ended after %d sweeps, short of its recall.", max_sweeps)
-    return peers
+            return peers
+    raise RuntimeError(f"Recall is {measured:.2f} after {max_sweeps} sweeps; try larger blocks.")
 
 
 def _ranked(candidates: DataFrame, count: int) -> DataFrame:

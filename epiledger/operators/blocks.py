@@ -29,7 +29,7 @@ def with_sums_before(
     key: str,
     index: str,
     amounts: Mapping[str, Column],
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the key's rows with a lower index.
 

@@ -66,7 +66,7 @@ def clean_series(
         *extra_columns,
         is_last_of_day(series).alias("is_final"),
     )
-    return _DERIVED_COLUMNS[feed](reports.where("is_final").drop("is_final"))
+    return _DERIVED_COLUMNS[feed.name](reports.where("is_final").drop("is_final"))
 
 
 def repaired(measure: str, feed: Feed, series: WindowSpec) -> Column:
@@ -111,7 +111,7 @@ def _with_averages_and_rates(cases: DataFrame) -> DataFrame:
 
 
 _DERIVED_COLUMNS = {
-    CASES: _with_averages_and_rates,
-    VAX_STATE: with_coverage,
-    VAX_NATIONAL: with_daily_doses,
+    CASES.name: _with_averages_and_rates,
+    VAX_STATE.name: with_coverage,
+    VAX_NATIONAL.name: with_daily_doses,
 }

@@ -15,6 +15,11 @@ def batch_wins(stored: Column, arriving: Column) -> Column:
     return arriving
 
 
+def stored_wins(stored: Column, arriving: Column) -> Column:
+    """Keep the stored row, so that a batch only adds the keys that are missing."""
+    return stored
+
+
 def higher_seq_wins(stored: Column, arriving: Column) -> Column:
     """Replace the whole stored row unless it comes from a later submission."""
     return F.when(stored["seq"] > arriving["seq"], stored).otherwise(arriving)

@@ -39,7 +39,7 @@ def with_typed_fields(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields, typed and under their stored names, beside the raw text."""
     require_columns(raw, feed, feed.required_fields)
     present = raw.columns
-    typed = {DATE: readable_date(F.col(feed.date_field))}
+    typed = {DATE: readable_date(F.col(feed.date_field), feed.date_format)}
     if feed.code_field:
         typed[CODE] = F.col(feed.code_field)
     for field, name in feed.measure_fields.items():

@@ -26,6 +26,8 @@ def version_history(
     rows = submissions.select(*keys, "seq", "received_at", F.struct(*values).alias("figures"))
     runs = (
         _with_blocks(rows, keys, max_block_rows)
+        # Left to itself, Spark would keep any partitioning by key alone and so undo the blocks.
+        .repartition(*block)
         .withColumn("repeats", F.lag("figures").over(in_block).eqNullSafe(F.col("figures")))
         .where(~F.col("repeats"))
         .withColumns(

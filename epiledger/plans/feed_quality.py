@@ -1,5 +1,7 @@
 """What is wrong with the landed feeds, and what cleaning does about it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from epiledger.sources.landing import Landing
 from epiledger.storage import write_table
 from epiledger.warehouse.store import open_store
 
-_LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
+# As many as a bigint has bits.
+_SALTS = 64
 
 
 def cleaning_audit(spark: SparkSession, landing: str) -> DataFrame:
@@ -153,20 +156,37 @@ def quarantine_rejected_rows(
 
 
 def _dropped_rows(raw: DataFrame, feed: Feed, locations: DataFrame) -> DataFrame:
-    typed = with_typed_fields(raw, feed)
-    contested = (
-        count_keys(typed, feed.keys, F.max("seq").alias("last_seq"))
-        .where(F.col("violation") == "repeated_key")
-        .select(*feed.keys, "last_seq")
+    """Judge each report once, then join the verdict back to its submissions.
+
+    The join is salted, since one report may have any number of submissions. A bit mask records
+    the salts that a report uses, and its verdict is copied to those alone.
+    """
+    typed = with_typed_fields(raw, feed).withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS)))
+    reports = typed.groupBy(*feed.keys).agg(
+        F.count("*").alias("submissions"),
+        F.max("seq").alias("last_seq"),
+        F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
     )
-    screened = with_is_allowed(typed, locations) if feed.code_field else typed
-    reason = rejection_reason(feed).when(F.col("seq") < F.col("last_seq"), "superseded")
-    winner_seq = F.when(F.col("reason") == "superseded", F.col("last_seq"))
-    return (
-        screened.join(contested, feed.keys, "left")
-        .withColumn("reason", reason)
+    if feed.code_field:
+        reports = with_is_allowed(reports, locations)
+    verdicts = (
+        reports.withColumn(
+            "reason", rejection_reason(feed).when(F.col("submissions") > 1, "superseded")
+        )
         .where(F.isnotnull("reason"))
-        .select(*raw.columns, "reason", winner_seq.alias("winner_seq"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("salts", "salt") == 1)
+        .select(
+            F.struct(*feed.keys, "salt").alias("salted_key"),
+            "reason",
+            F.when(F.col("reason") == "superseded", F.col("last_seq")).alias("winner_seq"),
+        )
+    )
+    # Unlike plain columns, structs are equal even where both hold a null.
+    return (
+        typed.join(verdicts, F.struct(*feed.keys, "salt") == F.col("salted_key"))
+        .where(~F.col("seq").eqNullSafe(F.col("winner_seq")))
+        .select(*raw.columns, "reason", "winner_seq")
     )
 
 
@@ -190,7 +210,7 @@ def unknown_code_report(spark: SparkSession, landing: str) -> DataFrame:
     )
     unknown = codes.join(locations, CODE, "anti").withColumnRenamed(CODE, "code_text")
     # Unlike upper, this leaves letters outside ASCII alone, which may be other codes altogether.
-    tidied = F.translate(F.trim("code_text"), _LOWER_CASE, _LOWER_CASE.upper())
+    tidied = F.translate(F.trim("code_text"), ascii_lowercase, ascii_uppercase)
     suggestions = locations.select(F.col(CODE).alias("suggested_code"))
     return unknown.join(suggestions, tidied == F.col("suggested_code"), "left")
 

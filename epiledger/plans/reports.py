@@ -37,13 +37,18 @@ DEFAULT_END = date(2021, 9, 15)
 
 
 def national_cases_trend(
-    spark: SparkSession, store: str, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    store: str,
+    start: date | None = None,
+    end: date | None = None,
+    sum_averages: bool = False,
 ) -> DataFrame:
     """Report new cases per day beside the mean of the locations' 7-row averages.
 
+    With ``sum_averages`` they are summed instead, which puts them on the scale of the new cases.
     The rollup counts like a location here; ``national_incidence`` is the trend without it.
     """
-    return daily_trend(open_store(spark, store).cases(start, end))
+    return daily_trend(open_store(spark, store).cases(start, end), sum_averages)
 
 
 def national_trend_from_feed(spark: SparkSession, landing: str) -> DataFrame:
@@ -52,13 +57,14 @@ def national_trend_from_feed(spark: SparkSession, landing: str) -> DataFrame:
     return daily_trend(clean_feed(tables.raw(CASES), CASES, tables.locations()))
 
 
-def daily_trend(cases: DataFrame) -> DataFrame:
-    """Sum each day's new cases and average its locations' averages."""
+def daily_trend(cases: DataFrame, sum_averages: bool = False) -> DataFrame:
+    """Sum each day's new cases, and average or sum its locations' averages."""
     # Averages have one decimal. Added up as whole tenths, they give one sum in any order.
     tenths = F.rint(F.col("new_cases_7d_avg") * 10)
+    combined = (F.sum(tenths) if sum_averages else F.avg(tenths)) / 10
     return (
         cases.groupBy(DATE)
-        .agg(F.sum("new_cases").alias("new_cases"), (F.avg(tenths) / 10).alias("new_cases_7d_avg"))
+        .agg(F.sum("new_cases").alias("new_cases"), combined.alias("new_cases_7d_avg"))
         .orderBy(DATE)
     )
 

@@ -35,8 +35,9 @@ class CleanCaseTable:
     def absorb(self, raw: DataFrame, batch_id: int) -> DataFrame:
         """Take in newly arrived raw rows; return the cleaned rows 'inserted' or 'changed'.
 
-        The changes are written down before they are applied. A batch that is retried applies
-        them again, instead of finding that nothing differs any more and losing them.
+        Batches are numbered consecutively. The changes are written down before they are applied,
+        so a retry of the last batch applies them again, instead of finding that nothing differs
+        any more and losing them.
         """
         self.table.open_for_writing()
         changes = self.changes.completed(batch_id)
@@ -47,7 +48,8 @@ class CleanCaseTable:
             stored = self.table.read(start=earliest_date(arrivals))
             differing = with_outcome(fresh, stored, CASES.keys).where("outcome != 'unchanged'")
             changes = self.changes.write(differing, batch_id)
-        self.table.upsert(changes)
+        if self.changes.completed(batch_id + 1) is None:
+            self.table.upsert(changes)
         return changes
 
 

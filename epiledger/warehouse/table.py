@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from epiledger.feeds import MONTH
 from epiledger.functions.calendar import in_date_range, month_start
 from epiledger.operators.constraints import count_keys
-from epiledger.operators.merging import Resolver, batch_wins, merge_rows
+from epiledger.operators.merging import Resolver, batch_wins, merge_rows, stored_wins
 from epiledger.operators.shaping import align
 from epiledger.storage import Folder, OwnFolder
 
@@ -167,13 +167,15 @@ class Table:
         return result
 
     def seed(self, rows: DataFrame) -> None:
-        """Fill a new table with rows that are unique by key, such as a copy of another table.
+        """Fill a table with history that is unique by key, such as a copy of another table.
 
-        A table that already holds rows is left alone, so that a job which seeds and then
-        upserts can be run again without undoing its own work.
+        Rows that the table already holds win, so seeding again completes an interrupted copy and
+        undoes no later upsert.
         """
         self.open_for_writing()
-        if not self._data_entries():
+        if self._data_entries():
+            self.upsert(rows, stored_wins)
+        else:
             self._overwrite(self._in_layout(rows).repartitionByRange(*self._sort_order))
 
     def stage(self, rows: DataFrame) -> OwnFolder:

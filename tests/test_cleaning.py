@@ -1,6 +1,7 @@
 """Cleaning, against results worked out by hand."""
 
 import logging
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,14 @@ def test_a_delivery_may_lack_daily_measures_and_have_extra_columns(spark, exampl
     assert_same(clean_feed(delivery, CASES, locations), expected)
 
 
+def test_a_delivery_may_name_and_write_its_dates_differently(spark, example_dir):
+    tables = Landing(spark, example_dir)
+    american = F.regexp_replace("submission_date", r"(....)-(..)-(..).*", "$2/$3/$1")
+    delivery = tables.raw(CASES).withColumn("day", american).drop("submission_date")
+    feed = replace(CASES, date_field="day", date_format="MM/dd/yyyy")
+    assert sorted_rows(clean_feed(delivery, feed, tables.locations())) == CLEAN_CASES
+
+
 def test_a_late_report_changes_later_days_and_a_repeat_changes_nothing(
     spark, example_dir, tmp_path
 ):
@@ -116,4 +125,5 @@ def test_a_late_report_changes_later_days_and_a_repeat_changes_nothing(
     files = data_files(tmp_path / "clean_cases")
     assert cleaned.absorb(raw.where("seq = 5"), 1).count() == 7
     assert cleaned.absorb(raw.where("seq = 5"), 2).count() == 0
+    assert cleaned.absorb(raw.where("seq != 5"), 0).count() == 12
     assert data_files(tmp_path / "clean_cases") == files

@@ -14,6 +14,8 @@ def test_the_trend_counts_the_rollup_and_averages_the_averages(spark, example_wa
     assert len(trend) == 10
     assert trend[0] == (day(1), 1050, 525)
     assert trend[5] == (day(6), None, 4.2)
+    summed = reports.national_cases_trend(spark, example_warehouse, sum_averages=True)
+    assert summed.first() == (day(1), 1050, 1050)
 
 
 @pytest.mark.parametrize("store", ["example_warehouse", "small_dir"])

@@ -62,6 +62,11 @@ def test_a_batch_is_aligned_by_column_name(spark, table):
     assert table.read(start=MARCH).collect() == [("C", MARCH, None, None)]
 
 
+def test_seeding_again_adds_missing_keys_and_undoes_nothing(spark, table):
+    table.seed(frame(spark, SPEC.schema, [("A", JANUARY, 7, 99), ("C", JANUARY, 8, 1)]))
+    assert sorted_rows(table.read()) == [*STORED, ("C", JANUARY, 8, 1)]
+
+
 def test_an_older_submission_never_overwrites_a_newer_one(spark, table):
     batch = frame(spark, SPEC.schema, [("A", JANUARY, 7, 9), ("A", FEBRUARY, 8, 11)])
     table.upsert(batch, higher_seq_wins)
