@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 16_384
 
 # Beyond this many, blocks grow instead, which keeps the expression that finds them small.
 _MAX_QUANTILE_BLOCKS = 4096

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, VAX_NATIONAL, VAX_STATE, Feed
+from epiledger.feeds import CASES, FEEDS, Feed
 from epiledger.functions.text import readable_date
 from epiledger.operators.blocks import number_newest_first
 from epiledger.operators.shaping import union_labelled
@@ -42,9 +42,9 @@ def export_fallback_csv(spark: SparkSession, store: str, output: str | None = No
     star = open_store(spark, store)
     output = output or scratch_path(spark, "fallback")
 
-    def export(feed: Feed, facts: DataFrame) -> DataFrame:
-        return read_feed_csv(spark, write_feed_csv(facts, feed, output), feed, multiline=True)
+    def export(feed: Feed) -> DataFrame:
+        path = write_feed_csv(star.reported(feed), feed, output)
+        return read_feed_csv(spark, path, feed, multiline=True)
 
-    tables = {CASES: star.cases(), VAX_STATE: star.vax_state(), VAX_NATIONAL: star.vax_national()}
-    exports = {feed.name: partial(export, feed, facts) for feed, facts in tables.items()}
+    exports = {feed.name: partial(export, feed) for feed in FEEDS}
     return union_labelled("feed", run_together(spark, exports))

@@ -1,5 +1,7 @@
 """Cases and deaths by day, week and month, and where and when they run high."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -156,6 +158,28 @@ def weekly_incidence(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def case_growth_rates(spark: SparkSession, store: str) -> DataFrame:
+    """Tell for every report how fast the location's cases grow, from its last two weeks.
+
+    ``daily_growth`` is the exponential rate per day from one week's sum to the next, and null if
+    either has no cases. ``doubling_days`` is the time to double or, if negative, to halve.
+    """
+    week = trailing_days(7)
+    growth = F.log(F.try_divide("cases_7d", "cases_week_before")) / 7
+    return (
+        open_store(spark, store)
+        .cases()
+        .select(
+            CODE,
+            DATE,
+            F.sum("new_cases").over(week).alias("cases_7d"),
+            F.sum("new_cases").over(week.rangeBetween(-13, -7)).alias("cases_week_before"),
+        )
+        .withColumn("daily_growth", growth)
+        .withColumn("doubling_days", F.try_divide(F.lit(math.log(2)), "daily_growth"))
+    )
+
+
 def monthly_rollup(spark: SparkSession, store: str) -> DataFrame:
     """Total cases, deaths and fatality by location and month, with subtotals and a grand total.
 

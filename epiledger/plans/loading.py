@@ -1,7 +1,7 @@
 """Loading the whole star schema: end to end, on top of history, after a stop and on a schedule."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -33,7 +33,7 @@ def etl_end_to_end(spark: SparkSession, landing: str, output: str | None = None)
     tables = Landing(spark, landing)
     warehouse = _warehouse(spark, output)
     extraction = extract(tables.sources(), tables.pages(), f"{warehouse.root}/extraction")
-    with _refusal_logged():
+    with refusal_logged():
         load_extraction(extraction, tables.locations(), warehouse)
     return warehouse.all_rows()
 
@@ -53,7 +53,7 @@ def load_star(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """
     warehouse = _warehouse(spark, output)
     warehouse.seed(Snapshot(spark, data_dir))
-    with _refusal_logged():
+    with refusal_logged():
         warehouse.load(clean_landed(Landing(spark, data_dir)))
     return warehouse.all_rows()
 
@@ -67,7 +67,7 @@ def load_star_restart(spark: SparkSession, landing: str, output: str | None = No
     stopped = _warehouse(spark, output)
     restarted = Warehouse(spark, stopped.root)
     cleaned = clean_landed(Landing(spark, landing))
-    with _refusal_logged():
+    with refusal_logged():
         batches = stopped.check(cleaned)
         for table in (stopped.dimension, stopped.facts[CASES]):
             table.upsert(batches[table])
@@ -139,7 +139,8 @@ def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 
 
 @contextmanager
-def _refusal_logged():
+def refusal_logged() -> Iterator[None]:
+    """Log a refused load instead of raising, for a job that goes on to report the store."""
     try:
         yield
     except LoadRefusedError as refusal:

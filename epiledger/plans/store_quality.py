@@ -1,16 +1,60 @@
 """Checks of the stored facts against themselves and against each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, CODE, DATE, ROLLUP_CODE, VAX_STATE
-from epiledger.functions.measures import array_median, percent
+from epiledger.feeds import CASES, CODE, DATE, FEEDS, ROLLUP_CODE, VAX_STATE, Feed
+from epiledger.functions.measures import percent
 from epiledger.functions.series import in_date_order, running_total
-from epiledger.operators.locations import without_rollup
-from epiledger.operators.shaping import structs_to_rows, union_by_name
+from epiledger.operators.constraints import count_keys
+from epiledger.operators.locations import with_is_allowed, without_rollup
+from epiledger.operators.profiles import sum_or_zero
+from epiledger.operators.shaping import structs_to_rows, union_by_name, union_labelled
 from epiledger.operators.snapshots import latest_date
+from epiledger.operators.submissions import negative_count
 from epiledger.sources.landing import Landing
-from epiledger.warehouse.store import open_store
+from epiledger.warehouse.schema import FACTS
+from epiledger.warehouse.store import Store, open_store
+
+# What must hold within a row of any fact table that has both columns: part <= whole.
+_PARTS_OF_WHOLES = {
+    "deaths_above_cases": ("total_deaths", "total_cases"),
+    "vaccinated_above_doses": ("fully_vaccinated", "doses_administered"),
+    "boosters_above_doses": ("boosters", "doses_administered"),
+}
+
+
+def store_integrity(spark: SparkSession, store: str) -> DataFrame:
+    """Count, per fact table and rule, the rows that a database with constraints would refuse.
+
+    Parquet enforces nothing, so this checks what lies there: sound keys, codes that are in the
+    dimension, no negative measures, and no part that exceeds its whole.
+    """
+    star = open_store(spark, store)
+    checks = {FACTS[feed].name: _integrity(star, feed) for feed in FEEDS}
+    return union_labelled("table_name", checks)
+
+
+def _integrity(star: Store, feed: Feed) -> DataFrame:
+    row_rules = {"negative_measure": negative_count(feed) > 0} | {
+        rule: F.col(part) > F.col(whole)
+        for rule, (part, whole) in _PARTS_OF_WHOLES.items()
+        if part in feed.measures
+    }
+    breaches = (F.count_if(is_broken).alias(rule) for rule, is_broken in row_rules.items())
+    keys = count_keys(star.reported(feed), feed.keys, *breaches)
+    key_rules = {rule: F.col("violation") == rule for rule in ("null_key", "repeated_key")}
+    if feed.code_field:
+        keys = with_is_allowed(keys, star.states())
+        key_rules["orphan_code"] = ~F.col("is_allowed")
+    counts = {rule: F.when(is_broken, F.col("row_count")) for rule, is_broken in key_rules.items()}
+    counts |= {rule: F.col(rule) for rule in row_rules}
+    checked = sum_or_zero("row_count").alias("checked_rows")
+    totals = {
+        rule: F.struct(checked, sum_or_zero(count).alias("violating_rows"))
+        for rule, count in counts.items()
+    }
+    return structs_to_rows(keys, [], "rule", totals)
 
 
 def running_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -66,37 +110,6 @@ def _below_peak(facts: DataFrame, totals: list[str]) -> DataFrame:
     )
 
 
-def backlog_spikes(
-    spark: SparkSession, store: str, recent_rows: int = 14, deviations: float = 10.0
-) -> DataFrame:
-    """Flag daily case counts far above the location's recent level, as a backlog dump causes.
-
-    Level and spread are the median and the median absolute deviation of the previous reports,
-    which an earlier spike hardly moves. The spread counts as at least 1.
-    """
-
-    def with_spread(median: Column) -> Column:
-        distances = F.transform("recent", lambda value: F.abs(value - median))
-        spread = array_median(distances, recent_rows)
-        return F.struct(median.alias("recent_median"), spread.alias("recent_mad"))
-
-    def stands_out(median: Column, spread: Column | float) -> Column:
-        return F.col("new_cases") > median + deviations * spread
-
-    # Most rows do not stand out even at the least spread, and are spared the second median.
-    medians = F.filter(F.array(array_median("recent", recent_rows)), lambda m: stands_out(m, 1.0))
-    previous = in_date_order().rowsBetween(-recent_rows, -1)
-    return (
-        open_store(spark, store)
-        .cases()
-        .where(F.isnotnull("new_cases"))
-        .withColumn("recent", F.collect_list("new_cases").over(previous))
-        .where(F.size("recent") == recent_rows)
-        .select(CODE, DATE, "new_cases", F.inline(F.transform(medians, with_spread)))
-        .where(stands_out(F.col("recent_median"), F.greatest("recent_mad", F.lit(1.0))))
-    )
-
-
 def rollup_reconciliation(spark: SparkSession, store: str) -> DataFrame:
     """Compare the national rollup's daily cases and deaths with the sum over the locations."""
     is_rollup = F.col(CODE) == ROLLUP_CODE
@@ -181,6 +194,35 @@ def reporting_gaps(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def weekday_reporting_profile(spark: SparkSession, store: str) -> DataFrame:
+    """Show on which weekdays each location reports, and how far its counts swing with them.
+
+    ``weekday`` is 0 for Monday. ``report_pct`` is the weekday's share of the location's reports,
+    and ``case_factor`` its mean new cases over the location's mean: below 1 for a weekend dip.
+    """
+    location = Window.partitionBy(CODE)
+    overall_mean = F.try_divide(F.sum("cases").over(location), F.sum("values").over(location))
+    mean_cases = F.try_divide("cases", "values")
+    return (
+        open_store(spark, store)
+        .cases()
+        .groupBy(CODE, F.weekday(DATE).alias("weekday"))
+        .agg(
+            F.count("*").alias("report_count"),
+            F.sum("new_cases").alias("cases"),
+            F.count("new_cases").alias("values"),
+        )
+        .select(
+            CODE,
+            "weekday",
+            "report_count",
+            percent("report_count", F.sum("report_count").over(location)).alias("report_pct"),
+            mean_cases.alias("mean_cases"),
+            F.try_divide(mean_cases, overall_mean).alias("case_factor"),
+        )
+    )
+
+
 def stale_locations(
     spark: SparkSession, store: str, landing: str | None = None, stale_after_days: int = 7
 ) -> DataFrame:

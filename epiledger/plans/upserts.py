@@ -92,10 +92,8 @@ def clustered_fact_write(spark: SparkSession, store: str, output: str | None = N
     """
     star = open_store(spark, store)
     output = output or scratch_path(spark, "clustered")
-    copies = {
-        Table(spark, output, reported_facts(CASES)): star.cases(),
-        Table(spark, output, reported_facts(VAX_STATE)): star.vax_state(),
-    }
+    feeds = (CASES, VAX_STATE)
+    copies = {Table(spark, output, reported_facts(feed)): star.reported(feed) for feed in feeds}
     run_together(spark, {table: partial(table.upsert, rows) for table, rows in copies.items()})
     return control_totals(copies, with_dates=True)
 

@@ -55,6 +55,10 @@ class Warehouse:
     def states(self) -> DataFrame:
         return self.dimension.read()
 
+    def reported(self, feed: Feed) -> DataFrame:
+        """Read a feed's facts without their derived columns."""
+        return self.facts[feed].read().select(*reported_facts(feed).columns)
+
     def cases(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return self.facts[CASES].read(start, end)
 

@@ -14,7 +14,7 @@ from epiledger.operators.locations import stream_with_is_allowed, with_is_allowe
 from epiledger.operators.ranking import with_position
 from epiledger.operators.submissions import with_typed_fields
 from epiledger.operators.versions import version_history
-from epiledger.plans import incidence, reports, store_quality, vaccination
+from epiledger.plans import backlogs, incidence, reports, vaccination
 from epiledger.storage import scratch_path, shared_root
 from tests.comparing import assert_same, column, sorted_rows
 from tests.plans import physical_plan, shuffle_count
@@ -39,7 +39,7 @@ def test_cleaning_thins_out_a_hot_location_before_any_shuffle(spark, configure,
         incidence.calendar_case_series,
         incidence.all_state_summaries,
         incidence.surge_episodes,
-        store_quality.backlog_spikes,
+        backlogs.redistribute_backlogs,
         vaccination.cases_with_coverage_asof,
         vaccination.coverage_threshold_dates,
         vaccination.daily_doses_by_state,
