@@ -6,6 +6,7 @@ example of how cases grow after a given recent course.
 
 import logging
 from functools import partial
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -63,7 +64,8 @@ def _weeks(cases: DataFrame, cutoff: Column) -> DataFrame:
         .agg(
             F.sum("new_cases").alias("cases"),
             F.count("*").alias("reports"),
-            F.median("new_cases").alias("typical_report"),
+            F.avg("new_cases").alias("mean_report"),
+            F.median("new_cases").alias("median_report"),
         )
     )
 
@@ -72,25 +74,26 @@ def _with_features(weeks: DataFrame) -> DataFrame:
     """Describe each week by itself and earlier weeks only, and add the weeks that followed it."""
     history = Window.partitionBy(CODE).orderBy("week")
 
-    def weeks_away(value: Column, distance: int) -> Column:
+    def weeks_away(value: str, distance: int) -> Column:
         return F.max(value).over(history.rangeBetween(distance, distance))
 
-    level = F.log1p("cases")
-    usual_reports = F.max("reports").over(history.rangeBetween(-5, 0))
-    per_report = F.col("cases") / F.col("reports")
-    # The level of this and the three weeks before, had no report been missing.
-    full = [F.log1p(weeks_away(per_report, -back) * usual_reports) for back in range(4)]
-    signals = {
-        "missing_reports": full[0] - level,
-        "outliers": F.log1p(F.col("typical_report") * usual_reports) - full[0],
-        "above_usual": full[0] - F.avg(level).over(history),
-        **{f"growth_{back}": F.zeroifnull(full[back] - full[back + 1]) for back in range(3)},
+    nearby = {
+        "usual_reports": F.max("reports").over(history.rangeBetween(-5, 0)),
+        "usual_level": F.avg(F.log1p("cases")).over(history),
+        **{f"mean_{back}": weeks_away("mean_report", -back) for back in range(4)},
     }
-    actuals = {f"cases_in_{ahead}": weeks_away(F.col("cases"), ahead) for ahead in HORIZON_WEEKS}
+    actuals = {f"cases_in_{ahead}": weeks_away("cases", ahead) for ahead in HORIZON_WEEKS}
+    # The level of this and the three weeks before, had no report been missing.
+    full = [F.log1p(F.col(f"mean_{back}") * F.col("usual_reports")) for back in range(4)]
+    missing_reports = full[0] - F.log1p("cases")
+    outliers = full[0] - F.log1p(F.col("median_report") * F.col("usual_reports"))
+    above_usual = full[0] - F.col("usual_level")
+    growths = [F.zeroifnull(later - earlier) for later, earlier in pairwise(full)]
+    signals = [missing_reports, outliers, above_usual, *growths]
     # Small counts are noisy, so the model may trust each signal less as the noise grows.
-    noise = F.col("noise")
-    features = F.array(*signals, noise, *(F.col(name) * noise for name in signals))
-    return weeks.withColumns({**signals, **actuals, "noise": F.exp(-full[0] / 2)}).select(
+    noise = F.exp(-full[0] / 2)
+    features = F.array(*signals, noise, *(signal * noise for signal in signals))
+    return weeks.withColumns(nearby | actuals).select(
         CODE, "week", "cases", features.alias("features"), *actuals
     )
 

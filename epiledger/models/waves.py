@@ -92,7 +92,7 @@ def _add_waves(
     while len(rows):
         points = (times[rows], values[rows], mask[rows])
         start = np.hstack([current, _likeliest_wave(current, *points)])
-        bounds = _bounds(times[rows], mask[rows], waves=start.shape[1] // 3)
+        bounds = _bounds(start.shape[1] // 3, *points)
         trial, trial_errors = fit_curves(_waves, start, bounds, points, tolerance=1e-3)
         penalty = sizes[rows] ** (3 / sizes[rows])
         pays = (trial_errors + 1e-9) * penalty < errors[rows]
@@ -130,11 +130,14 @@ def _likeliest_wave(
     return np.array(candidates)[np.argmax(matches, axis=0), np.arange(len(times))]
 
 
-def _bounds(times: np.ndarray, mask: np.ndarray, waves: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keep heights positive, and peaks within a month of the observed weeks."""
+def _bounds(
+    waves: int, times: np.ndarray, values: np.ndarray, mask: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep waves near what was observed, so that one odd week is not the tail of a giant."""
     lower = np.zeros((len(times), 1 + 3 * waves))
     upper = np.full_like(lower, np.inf)
     lower[:, 1::3] = times[:, :1] - 30
     upper[:, 1::3] = np.max(times, axis=1, where=mask, initial=-np.inf, keepdims=True) + 30
     lower[:, 2::3], upper[:, 2::3] = MIN_WIDTH_DAYS, MAX_WIDTH_DAYS
+    upper[:, 3::3] = 2 * values.max(axis=1, keepdims=True)
     return lower, upper

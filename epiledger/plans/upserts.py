@@ -94,7 +94,8 @@ def clustered_fact_write(spark: SparkSession, store: str, output: str | None = N
     output = output or scratch_path(spark, "clustered")
     feeds = (CASES, VAX_STATE)
     copies = {Table(spark, output, reported_facts(feed)): star.reported(feed) for feed in feeds}
-    run_together(spark, {table: partial(table.upsert, rows) for table, rows in copies.items()})
+    writes = {table: partial(table.seed, rows, batch_wins) for table, rows in copies.items()}
+    run_together(spark, writes)
     return control_totals(copies, with_dates=True)
 
 

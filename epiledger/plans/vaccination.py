@@ -1,12 +1,12 @@
 """The pace and reach of vaccination, and how cases compare with it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE, DATE, MONTH
 from epiledger.functions.calendar import month_start
 from epiledger.functions.measures import COVERAGE_TARGET_PCT, at_most, per_capita, percent
-from epiledger.functions.series import in_date_order, rise
+from epiledger.functions.series import in_date_order, rise, trailing_days
 from epiledger.operators.cleaning import with_coverage
 from epiledger.operators.locations import populated_only, with_population, without_rollup
 from epiledger.operators.shaping import structs_to_rows
@@ -37,14 +37,14 @@ def daily_doses_by_state(spark: SparkSession, store: str) -> DataFrame:
         )
         .withColumn("daily_doses", F.try_divide("new_doses", "days_covered"))
     )
-    # A week holds at most seven reports, each counting for those of its days that lie within it.
-    shares = []
-    for rows_back in range(7):
-        report = F.lag(F.struct(DATE, "days_covered", "daily_doses"), rows_back).over(series)
+
+    def add_share(doses: Column, report: Column) -> Column:
         days_within = F.least(report["days_covered"], 7 - F.datediff(DATE, report[DATE]))
-        share = F.when(days_within > 0, report["daily_doses"] * days_within)
-        shares.append(F.coalesce(share, F.lit(0.0)))
-    return paced.withColumn("doses_last_7_days", F.when(F.isnotnull("daily_doses"), sum(shares)))
+        return doses + F.zeroifnull(report["daily_doses"]) * days_within
+
+    reports = F.collect_list(F.struct(DATE, "days_covered", "daily_doses")).over(trailing_days(7))
+    in_week = F.when(F.isnotnull("daily_doses"), F.aggregate("week", F.lit(0.0), add_share))
+    return paced.withColumn("week", reports).withColumn("doses_last_7_days", in_week).drop("week")
 
 
 def cases_with_coverage_asof(spark: SparkSession, store: str, max_age_days: int = 7) -> DataFrame:

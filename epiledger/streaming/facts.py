@@ -12,7 +12,7 @@ from epiledger.operators.merging import higher_seq_wins
 from epiledger.operators.shaping import union_by_name
 from epiledger.operators.submissions import final_submissions, usable_submissions
 from epiledger.sources.landing import Landing
-from epiledger.streaming.job import StreamJob, cached
+from epiledger.streaming.job import StreamJob
 from epiledger.streaming.replay import feed_history, replay
 from epiledger.warehouse.incremental import CleanCaseTable
 from epiledger.warehouse.schema import reported_facts
@@ -52,9 +52,9 @@ class FactUpserts(StreamJob):
         return usable_submissions(stream, feed).select(*feed.keys, *feed.measures, "seq")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(allowed_only(final_submissions(batch, self.feed), self.locations)) as winners:
-            checked = self.table.check(winners)
-            self.table.upsert(checked, higher_seq_wins)
+        winners = allowed_only(final_submissions(batch, self.feed), self.locations)
+        checked = self.table.check(self.hold(winners))
+        self.table.upsert(checked, higher_seq_wins)
         self.after_upsert(checked.months, batch_id)
 
     def after_upsert(self, months: Sequence[date], batch_id: int) -> None:
@@ -99,8 +99,7 @@ class CasesWithVaccinations(StreamJob):
         latest = batch.groupBy(CODE, DATE).agg(
             *(F.max_by(name, side[0]).alias(name) for side in self.SIDES.values() for name in side)
         )
-        with cached(allowed_only(latest, self.locations)) as rows:
-            self.table.upsert(rows, self._newer_sides)
+        self.table.upsert(self.hold(allowed_only(latest, self.locations)), self._newer_sides)
 
     def result(self) -> DataFrame:
         return self.table.read().select(

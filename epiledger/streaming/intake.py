@@ -95,10 +95,10 @@ class ResendFilter(StreamJob):
         return usable_submissions(stream, CASES).select(*self.COLUMNS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = allowed_only(batch.distinct(), self.locations).select(*self.COLUMNS)
-        with cached(distinct) as reports:
-            unseen = self._not_passed_before(reports, batch_id) if batch_id else reports
-            self.reports.write(unseen.sortWithinPartitions(DATE), batch_id)
+        reports = allowed_only(batch.distinct(), self.locations).select(*self.COLUMNS)
+        if batch_id > 0:
+            reports = self._not_passed_before(self.hold(reports), batch_id)
+        self.reports.write(reports.sortWithinPartitions(DATE), batch_id)
 
     def _not_passed_before(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Compare with earlier batches on the same dates; their files are sorted for that."""

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from epiledger.storage import scratch_path
+from epiledger.storage import scratch_path, write_table
 
 
 class StreamJob(ABC):
@@ -35,6 +35,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read what the job has published so far."""
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write down a shuffled batch that is read several times, over the batch before it.
+
+        A cache would freeze the shuffle's partitioning, however few rows the batch has.
+        """
+        return write_table(rows, "current_batch", self.root)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes", or without one until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,7 +67,7 @@ def read_inbox(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch while it is read several times; lost blocks are computed again."""
+    """Cache a batch while it is split between tables; lost blocks are computed again."""
     try:
         yield rows.persist()
     finally:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -15,12 +14,10 @@ from epiledger.operators.cleaning import with_case_averages, with_daily_doses
 from epiledger.operators.constraints import orphan_keys
 from epiledger.operators.shaping import union_labelled
 from epiledger.session import run_together
-from epiledger.storage import Folder
+from epiledger.storage import Folder, write_table
 from epiledger.warehouse.schema import DIM_STATE, FACTS, reported_facts
 from epiledger.warehouse.table import CheckedBatch, Table, UpsertResult
 
-log = logging.getLogger(__name__)
-
 _CODES_IN_MESSAGE = 50
 
 
@@ -96,7 +93,7 @@ class Warehouse:
         """
         for table in self.tables.values():
             table.open_for_writing()
-        states = cleaned[CASES].select(*DIM_STATE.columns).distinct()
+        states = write_table(cleaned[CASES].select(*DIM_STATE.columns).distinct(), "states")
         offered = {self.dimension: states} | {self.facts[feed]: cleaned[feed] for feed in FEEDS}
         orphans = orphan_keys(cleaned[VAX_STATE], states.unionByName(self.states()), CODE)
         checks = {table: partial(table.check, rows) for table, rows in offered.items()}

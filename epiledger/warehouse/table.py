@@ -166,15 +166,15 @@ class Table:
         log.info("%s: %s", self.spec.name, result)
         return result
 
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, resolve: Resolver = stored_wins) -> None:
         """Fill a table with history that is unique by key, such as a copy of another table.
 
-        Rows that the table already holds win, so seeding again completes an interrupted copy and
-        undoes no later upsert.
+        By default the rows that the table already holds win, so seeding again completes an
+        interrupted copy and undoes no later upsert.
         """
         self.open_for_writing()
         if self._data_entries():
-            self.upsert(rows, stored_wins)
+            self.upsert(rows, resolve)
         else:
             self._overwrite(self._in_layout(rows).repartitionByRange(*self._sort_order))
 
