@@ -1,5 +1,6 @@
 """Calendar arithmetic on dates and zoneless arrival times."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -46,3 +47,16 @@ def in_date_range(start: date | Column | None, end: date | Column | None) -> Col
     if end is not None:
         inside &= F.col(DATE) <= end
     return inside
+
+
+def collect_days(day: Column) -> Column:
+    """Aggregate to the distinct days, as text for ``is_one_of_days``.
+
+    As a Python date, a mistyped year such as 0202 could not be passed back to Spark.
+    """
+    return F.collect_set(day).cast("array<string>")
+
+
+def is_one_of_days(day: str, days: Sequence[str]) -> Column:
+    """Test a date column against days written as YYYY-MM-DD, in a form that scans can prune by."""
+    return F.col(day).isin([F.expr(f"DATE '{text}'") for text in days])

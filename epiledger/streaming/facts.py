@@ -1,7 +1,6 @@
 """Streams that keep a table of daily facts current."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ class FactUpserts(StreamJob):
         self.table.upsert(checked, higher_seq_wins)
         self.after_upsert(checked.months, batch_id)
 
-    def after_upsert(self, months: Sequence[date], batch_id: int) -> None:
+    def after_upsert(self, months: Sequence[str], batch_id: int) -> None:
         """Let a subclass refresh what depends on the months that a batch touched."""
 
     def result(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, DATE
+from epiledger.functions.calendar import collect_days, is_one_of_days
 from epiledger.operators.locations import allowed_only, stream_with_is_allowed
 from epiledger.operators.submissions import (
     negative_count,
@@ -102,8 +103,8 @@ class ResendFilter(StreamJob):
 
     def _not_passed_before(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Compare with earlier batches on the same dates; their files are sorted for that."""
-        dates = reports.agg(F.collect_set(DATE)).first()[0]
-        passed = self.reports.read(before=batch_id).where(F.col(DATE).isin(dates))
+        dates = reports.agg(collect_days(F.col(DATE))).first()[0]
+        passed = self.reports.read(before=batch_id).where(is_one_of_days(DATE, dates))
         is_same = [reports[name].eqNullSafe(passed[name]) for name in self.COLUMNS]
         return reports.join(passed, is_same, "left_anti")
 

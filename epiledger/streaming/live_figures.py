@@ -1,7 +1,6 @@
 """Streams that publish headline figures after every batch, as a log of what changed."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ class NationalCases(FactUpserts):
     def transform(self, stream: DataFrame) -> DataFrame:
         return without_rollup(super().transform(stream))
 
-    def after_upsert(self, months: Sequence[date], batch_id: int) -> None:
+    def after_upsert(self, months: Sequence[str], batch_id: int) -> None:
         sums = (F.sum(name).alias(name) for name in CASES.daily_measures)
         days = self.table.read_months(months).groupBy(DATE)
         self.updates.write(days.agg(F.count("*").alias("location_count"), *sums), batch_id)

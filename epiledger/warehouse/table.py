@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import MONTH
-from epiledger.functions.calendar import in_date_range, month_start
+from epiledger.functions.calendar import collect_days, in_date_range, is_one_of_days, month_start
 from epiledger.operators.constraints import count_keys
 from epiledger.operators.merging import Resolver, batch_wins, merge_rows, stored_wins
 from epiledger.operators.shaping import align
@@ -67,7 +67,7 @@ class CheckedBatch:
 
     rows: DataFrame
     row_count: int
-    months: Sequence[date]
+    months: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,8 @@ class Table:
             rows = rows.where(F.col(MONTH) <= end)
         return rows.select(*self.spec.columns)
 
-    def read_months(self, months: Sequence[date]) -> DataFrame:
-        """Read the months with the given first days; a table without months is read whole."""
+    def read_months(self, months: Sequence[str]) -> DataFrame:
+        """Read the months that start on the given YYYY-MM-DD; a table without any is read whole."""
         return self._only(months, self._scan(self.folder.path)).select(*self.spec.columns)
 
     def check(self, batch: DataFrame) -> CheckedBatch:
@@ -135,7 +135,7 @@ class Table:
                 F.count("*").alias("row_count"),
                 F.count("violation").alias("violations"),
                 F.min(example).alias("example"),
-                (F.collect_set(month_start()) if self.spec.monthly else F.array()).alias("months"),
+                (collect_days(month_start()) if self.spec.monthly else F.array()).alias("months"),
             )
             .first()
         )
@@ -184,7 +184,7 @@ class Table:
         self._in_layout(rows).write.parquet(f"{staged.path}/rows")
         return staged
 
-    def publish(self, staged: OwnFolder, months: Sequence[date] | None = None) -> None:
+    def publish(self, staged: OwnFolder, months: Sequence[str] | None = None) -> None:
         """Replace the table, or the given months of a monthly one, with the staged rows."""
         staged.write_text(_READY)
         self._overwrite(self._only(months, self._scan(f"{staged.path}/rows")))
@@ -196,7 +196,7 @@ class Table:
         inserted, changed = outcome == "inserted", outcome == "changed"
         figures = [F.count_if(inserted).alias("inserted"), F.count_if(changed).alias("changed")]
         if self.spec.monthly:
-            figures.append(F.collect_set(F.when(inserted | changed, F.col(MONTH))).alias("months"))
+            figures.append(collect_days(F.when(inserted | changed, F.col(MONTH))).alias("months"))
         observation = Observation()
         merged = merge_rows(stored, batch.rows, self._sort_order, resolve)
         staged = self.stage(merged.observe(observation, *figures))
@@ -211,15 +211,15 @@ class Table:
         aligned = align(rows, self.spec.columns)
         return aligned.withColumn(MONTH, month_start()) if self.spec.monthly else aligned
 
-    def _only(self, months: Sequence[date] | None, rows: DataFrame) -> DataFrame:
+    def _only(self, months: Sequence[str] | None, rows: DataFrame) -> DataFrame:
         if months is None or not self.spec.monthly:
             return rows
-        return rows.where(F.col(MONTH).isin(list(months)))
+        return rows.where(is_one_of_days(MONTH, months))
 
     def _data_entries(self) -> set[str]:
         return {name for name in self.folder.names() if not name.startswith(("_", "."))}
 
-    def _holds_rows_of(self, months: Sequence[date]) -> bool:
+    def _holds_rows_of(self, months: Sequence[str]) -> bool:
         entries = self._data_entries()
         if self.spec.monthly:
             entries &= {f"{MONTH}={month}" for month in months}

@@ -17,14 +17,15 @@ LOCATIONS = [
     ("MINUS", -5),
     ("ÅLAND", 3_000),
     ("lower", 900),
-    (' Q,"x" ', 1_500),
+    (' Q,\n"x" ', 1_500),
     ("SILENT", 100),
 ]
 STORED_STATES = [("CA", 39_000), ("US", 90_000), *LOCATIONS[2:6], ("RETIRED", 800), ("BLANK", None)]
 
 _BAD_CODES = [None, "", "ca", " CA ", "\tCA", "åland", "ZZ", "tıny"]
-_BAD_DATES = [
+_ODD_DATES = [
     *(None, "", "2022", "2022-3-1", "2022-02-30", "09/14/2021", "0000-01-01", "2022-03-011"),
+    *("0202-03-01", "1582-10-10", "9999-12-31"),
     *("\t2022-03-01", "2022-03-01\n", "2022-03-01t00:00", "+2022-03-01", "２０２２-03-01"),
 ]
 _ODD_NUMBERS = [
@@ -58,7 +59,7 @@ def _record(random: Random, feed: Feed, report_date: date, gap_share: float = 0.
         return random.choice(_ODD_NUMBERS) if random.random() < 0.2 else str(random.randrange(3000))
 
     is_dated, is_known = random.random() > 0.05, random.random() > 0.06
-    form = random.choice(_DATE_FORMS if is_dated else _BAD_DATES)
+    form = random.choice(_DATE_FORMS if is_dated else _ODD_DATES)
     fields = [form and form.format(report_date)]
     if feed.code_field:
         codes = ["CA"] * 3 + [code for code, _ in LOCATIONS[:-1]]
@@ -93,7 +94,7 @@ def _backfill(random: Random) -> list[tuple]:
 
 def _facts(random: Random, feed: Feed) -> list[tuple]:
     """Make series with gaps, nulls, fractions, spikes, ties and totals that fall."""
-    codes = [code for code, _ in STORED_STATES] + ["lower", ' Q,"x" ']
+    codes = [code for code, _ in STORED_STATES] + ["lower", ' Q,\n"x" ']
     rows = []
     for key in ([code] for code in codes) if feed.code_field else [[]]:
         reported_share = 0.9 if key in (["CA"], []) else random.choice([0.02, 0.3, 0.95, 0.95])
