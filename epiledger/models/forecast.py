@@ -28,7 +28,7 @@ HORIZON_WEEKS = (1, 2)
 # With fewer examples nothing can be learned, and the last week stands as the forecast.
 _MIN_EXAMPLES = 50
 
-# No forecast moves further from the last week than this, in natural logarithms.
+# No forecast rises further above the last week than this, in natural logarithms.
 _MAX_GROWTH = 5.0
 
 

@@ -4,20 +4,24 @@ A series has at most one value per day, so its size does not grow with the data.
 thousands of locations reach Python in one Arrow batch instead of one call each.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE
 
 
-def pack_series(points: DataFrame, time: str, *values: str) -> DataFrame:
-    """Gather each location's points into one array per column, in time order."""
-    series = F.sort_array(F.collect_list(F.struct(time, *values)))
+def pack_series(
+    points: DataFrame, time: str, value: str, keys: Sequence[str] = (CODE,)
+) -> DataFrame:
+    """Gather each series' points into an array of times and one of values, in time order."""
+    series = F.sort_array(F.collect_list(F.struct(time, value)))
     return (
-        points.repartition(CODE)
-        .groupBy(CODE)
+        points.repartition(*keys)
+        .groupBy(*keys)
         .agg(series.alias("series"))
-        .select(CODE, *(F.col("series")[name].alias(name) for name in (time, *values)))
+        .select(*keys, *(F.col("series")[name].alias(name) for name in (time, value)))
     )
 
 

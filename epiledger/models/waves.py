@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE, DATE
@@ -19,6 +19,8 @@ send_with_tasks(__name__)
 MIN_WIDTH_DAYS = 7.0
 MAX_WIDTH_DAYS = 120.0
 
+_SEGMENT_DAYS = 730
+_OVERLAP_DAYS = 180
 _TRIAL_WIDTHS = (10.0, 20.0, 40.0)
 _FIT_TYPE = "background double, rmse double, waves array<array<double>>"
 
@@ -27,18 +29,20 @@ def wave_decomposition(spark: SparkSession, store: str) -> DataFrame:
     """Split each location's case history into Gaussian waves, numbered in order of their peaks.
 
     A wave adds ``height`` cases a day on its ``peak_date``, and ``width_days`` is its standard
-    deviation. ``background`` and ``rmse``, both in cases a day, describe the location's whole fit.
-    Waves are added for as long as the Bayesian information criterion improves; a location whose
-    cases are flat has none, and no rows.
+    deviation. ``background`` and ``rmse``, both in cases a day, describe the fit that it is part
+    of. Waves are added for as long as the Bayesian information criterion improves; a location
+    whose cases are flat has none, and no rows.
     """
-    weeks = pack_series(weekly_pace(open_store(spark, store).cases()), "day", "pace")
+    weeks = _in_segments(weekly_pace(open_store(spark, store).cases()))
+    segments = pack_series(weeks, "day", "pace", keys=[CODE, "history", "segment"])
     peak_day, width, height = (F.col("wave")[n] for n in range(3))
     return (
-        weeks.withColumn("fit", F.pandas_udf(fit_waves, _FIT_TYPE)("day", "pace"))
-        .select(CODE, "fit", F.posexplode(F.sort_array("fit.waves")).alias("place", "wave"))
+        segments.withColumn("fit", F.pandas_udf(fit_waves, _FIT_TYPE)("day", "pace"))
+        .withColumn("wave", F.explode_outer("fit.waves"))
+        .where(F.isnotnull("wave") & (_segment_of(peak_day) == F.col("segment")))
         .select(
             CODE,
-            (F.col("place") + 1).alias("wave_no"),
+            F.row_number().over(Window.partitionBy(CODE).orderBy("wave")).alias("wave_no"),
             F.date_from_unix_date(F.rint(peak_day).cast("int")).alias("peak_date"),
             width.alias("width_days"),
             height.alias("height"),
@@ -48,6 +52,22 @@ def wave_decomposition(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _in_segments(weeks: DataFrame) -> DataFrame:
+    """Cut long histories into overlapping segments, since a fit's cost soars with its waves.
+
+    A segment reports only the waves that peak within it; the overlap lets it see their flanks.
+    """
+    location = Window.partitionBy(CODE)
+    history = F.array(F.min("day").over(location), F.max("day").over(location))
+    reach = (_segment_of(F.col("day") + days) for days in (-_OVERLAP_DAYS, _OVERLAP_DAYS))
+    return weeks.withColumn("history", history).withColumn("segment", F.explode(F.sequence(*reach)))
+
+
+def _segment_of(day: Column) -> Column:
+    first, last = F.col("history")[0], F.col("history")[1]
+    return F.floor((F.least(F.greatest(day, first), last) - first) / _SEGMENT_DAYS)
+
+
 def weekly_pace(cases: DataFrame) -> DataFrame:
     """Give each location and week its cases per day, at the middle of the days they cover.
 

@@ -156,10 +156,10 @@ def quarantine_rejected_rows(
 
 
 def _dropped_rows(raw: DataFrame, feed: Feed, locations: DataFrame) -> DataFrame:
-    """Judge each report once, then join the verdict back to its submissions.
+    """Assess each report once, then join the finding back to its submissions.
 
     The join is salted, since one report may have any number of submissions. A bit mask records
-    the salts that a report uses, and its verdict is copied to those alone.
+    the salts that a report uses, and its finding is copied to those alone.
     """
     typed = with_typed_fields(raw, feed).withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS)))
     reports = typed.groupBy(*feed.keys).agg(
@@ -169,7 +169,7 @@ def _dropped_rows(raw: DataFrame, feed: Feed, locations: DataFrame) -> DataFrame
     )
     if feed.code_field:
         reports = with_is_allowed(reports, locations)
-    verdicts = (
+    findings = (
         reports.withColumn(
             "reason", rejection_reason(feed).when(F.col("submissions") > 1, "superseded")
         )
@@ -184,7 +184,7 @@ def _dropped_rows(raw: DataFrame, feed: Feed, locations: DataFrame) -> DataFrame
     )
     # Unlike plain columns, structs are equal even where both hold a null.
     return (
-        typed.join(verdicts, F.struct(*feed.keys, "salt") == F.col("salted_key"))
+        typed.join(findings, F.struct(*feed.keys, "salt") == F.col("salted_key"))
         .where(~F.col("seq").eqNullSafe(F.col("winner_seq")))
         .select(*raw.columns, "reason", "winner_seq")
     )

@@ -102,6 +102,14 @@ def test_overlapping_waves_are_told_apart_despite_noise_and_weekends(spark, tmp_
         assert (wave.width_days, wave.height) == pytest.approx((width, height), rel=0.1)
 
 
+def test_each_wave_of_a_long_history_is_found_once(spark, tmp_path):
+    days, peaks = np.arange(3000), range(110, 3000, 200)
+    rate = 20 + sum(500 * np.exp(-(((days - peak) / 20) ** 2) / 2) for peak in peaks)
+    found = sorted_rows(wave_decomposition(spark, store_of(tmp_path, {"LONG": rate.tolist()})))
+    assert [wave.wave_no for wave in found] == list(range(1, len(found) + 1))
+    assert [wave.peak_date for wave in found if wave.height > 1] == [day(peak) for peak in peaks]
+
+
 def test_a_known_lag_of_deaths_is_recovered(spark, tmp_path):
     cases = np.random.default_rng(0).integers(1, 500, 100).tolist()
     deaths = [None] * 12 + [0.02 * count for count in cases]

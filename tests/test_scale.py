@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from itertools import accumulate, chain, groupby
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -118,11 +119,22 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "test").startswith(shared_root(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def session_stub(master: str, settings: dict):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    named = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster({}))
+        shared_root(session_stub("yarn", {}))
+
+
+def test_local_mode_makes_one_shared_folder_if_none_is_named():
+    local = session_stub("local[2]", {})
+    assert shared_root(local) == shared_root(local)
+    assert Path(shared_root(local)).is_dir()
