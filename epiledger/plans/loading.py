@@ -22,6 +22,7 @@ from epiledger.warehouse.table import UpsertResult
 
 log = logging.getLogger(__name__)
 
+# The schedule that is played through unless a caller gives their own.
 RERUN_CUTOFFS = (date(2021, 12, 1), date(2022, 4, 1), None)
 
 

@@ -21,6 +21,7 @@ from epiledger.warehouse.schema import DIM_STATE, reported_facts
 from epiledger.warehouse.store import Snapshot, open_store
 from epiledger.warehouse.table import Table, TableSpec
 
+# The day of the last refresh, unless a caller gives their own.
 REFRESH_CUTOFF = date(2022, 6, 1)
 
 

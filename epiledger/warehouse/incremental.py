@@ -10,6 +10,7 @@ from epiledger.operators.locations import allowed_only
 from epiledger.operators.merging import with_outcome
 from epiledger.operators.snapshots import earliest_date
 from epiledger.operators.submissions import ARRIVAL_ORDER, latest_submissions, usable_submissions
+from epiledger.storage import write_table
 from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.schema import FACT_CASES
 from epiledger.warehouse.table import Table, TableSpec
@@ -18,6 +19,12 @@ CLEAN_CASES = TableSpec(
     "clean_cases", {**FACT_CASES.columns, "population": "bigint"}, CASES.keys, monthly=True
 )
 
+# Sorting out the history pays once it is as large as this many batches.
+_LONG_HISTORY_BATCHES = 20
+
+# Long enough for a location that reports weekly to have seven earlier dates in it.
+_RECENT_DAYS = 63
+
 
 class CleanCaseTable:
     """A table that, after each batch, equals a full cleaning of all submissions so far.
@@ -27,6 +34,7 @@ class CleanCaseTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame):
+        self.root = root
         self.locations = locations
         self.table = Table(spark, root, CLEAN_CASES)
         self.submissions = BatchLog(spark, f"{root}/submissions")
@@ -44,7 +52,7 @@ class CleanCaseTable:
         if changes is None:
             latest = latest_submissions(usable_submissions(raw, CASES), CASES)
             arrivals = self.submissions.write(latest, batch_id)
-            fresh = reclean(self.submissions.read(), arrivals, self.locations)
+            fresh = reclean(self._history_for(arrivals), arrivals, self.locations)
             stored = self.table.read(start=earliest_date(arrivals))
             differing = with_outcome(fresh, stored, CASES.keys).where("outcome != 'unchanged'")
             changes = self.changes.write(differing, batch_id)
@@ -52,6 +60,32 @@ class CleanCaseTable:
             self.table.upsert(changes)
         return changes
 
+    def _history_for(self, arrivals: DataFrame) -> DataFrame:
+        """Read the submissions that cleaning the arrivals may need, and few others.
+
+        For nearly all locations the recent weeks are enough. Older submissions are kept just for
+        the stragglers, so what a batch shuffles does not grow with the history.
+        """
+        arrived = arrivals.count()
+        if not arrived:
+            return arrivals
+        submissions = self.submissions.read()
+        if submissions.count() < _LONG_HISTORY_BATCHES * arrived:
+            return submissions
+        reach = _first_touched(arrivals)
+        usual_day = reach.agg(F.percentile_approx(F.unix_date("touched_from"), 0.05)).first()[0]
+        is_recent = F.col(DATE) >= F.date_from_unix_date(F.lit(usual_day - _RECENT_DAYS))
+        recent = submissions.where(is_recent)
+        served = (
+            recent.join(reach, CODE)
+            .where(F.col(DATE) < F.col("touched_from"))
+            .groupBy(CODE)
+            .agg(F.count_distinct(DATE).alias("earlier_dates"))
+            .where(F.col("earlier_dates") >= AVERAGE_ROWS)
+        )
+        stragglers = write_table(reach.join(served, CODE, "anti"), "stragglers", self.root)
+        return recent.unionByName(submissions.where(~is_recent).join(stragglers, CODE, "semi"))
+
 
 def reclean(submissions: DataFrame, arrivals: DataFrame, locations: DataFrame) -> DataFrame:
     """Clean each location that has arrivals, from the earliest date that they touch onwards.
@@ -59,16 +93,19 @@ def reclean(submissions: DataFrame, arrivals: DataFrame, locations: DataFrame) -
     Cleaning only looks back, so earlier rows cannot change. Of those it needs seven reported
     dates: six for the first average, and one more from which the oldest of these was imputed.
     """
-    reach = arrivals.groupBy(CODE).agg(F.min(DATE).alias("touched_from"))
     is_touched = F.col(DATE) >= F.col("touched_from")
-    first_touched = F.min(F.when(is_touched, F.col("date_no"))).over(Window.partitionBy(CODE))
+    touched_no = F.min(F.when(is_touched, F.col("date_no"))).over(Window.partitionBy(CODE))
     # A submission that was delivered in two batches must not act as its own previous row.
     is_copy = F.lag("seq").over(in_date_order(ties=ARRIVAL_ORDER)).eqNullSafe(F.col("seq"))
     needed = (
-        allowed_only(submissions.join(reach, CODE), locations)
+        allowed_only(submissions.join(_first_touched(arrivals), CODE), locations)
         .withColumns({"date_no": F.dense_rank().over(in_date_order()), "is_copy": is_copy})
-        .withColumn("dates_back", first_touched - F.col("date_no"))
+        .withColumn("dates_back", touched_no - F.col("date_no"))
         .where(~F.col("is_copy") & (F.col("dates_back") <= AVERAGE_ROWS))
     )
     cleaned = clean_series(needed, CASES, extra_columns=["touched_from"])
     return cleaned.where(is_touched).drop("touched_from")
+
+
+def _first_touched(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(CODE).agg(F.min(DATE).alias("touched_from"))

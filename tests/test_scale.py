@@ -16,10 +16,12 @@ from epiledger.operators.ranking import with_position
 from epiledger.operators.submissions import with_typed_fields
 from epiledger.operators.versions import version_history
 from epiledger.plans import backlogs, incidence, reports, vaccination
+from epiledger.sources.landing import LOCATIONS_SCHEMA
 from epiledger.storage import scratch_path, shared_root
+from epiledger.warehouse.incremental import CleanCaseTable
 from tests.comparing import assert_same, column, sorted_rows
 from tests.plans import physical_plan, shuffle_count
-from tests.tables import day, frame
+from tests.tables import day, frame, submitted
 
 
 @pytest.mark.parametrize("feed", [CASES, VAX_STATE], ids=lambda feed: feed.name)
@@ -107,6 +109,22 @@ def test_versions_are_the_same_in_blocks_of_any_size(spark, max_block_rows):
     assert sorted_rows(versions) == sorted(expected)
 
 
+def test_a_small_batch_takes_old_history_only_for_the_locations_that_need_it(spark, tmp_path):
+    reported = {"DAILY": range(200), "WEEKLY": range(3, 200, 7), "BACK": [*range(20), 190, 191]}
+    history = [(code, number) for code in reported for number in reported[code]]
+    arriving = [(code, 200) for code in (*reported, "NEW")]
+    rows = [(str(day(n)), code, str(n * n), None, None, "1") for code, n in history + arriving]
+    raw = frame(spark, CASES.landed_schema, submitted(rows))
+    locations = frame(spark, LOCATIONS_SCHEMA, [(code, 1000) for code, _ in arriving])
+
+    cleaned = CleanCaseTable(spark, str(tmp_path), locations)
+    cleaned.absorb(raw.where(F.col("seq") <= len(history)), 0)
+    cleaned.absorb(raw.where(F.col("seq") > len(history)), 1)
+    assert_same(cleaned.table.read(), clean_feed(raw, CASES, locations))
+    stragglers = spark.read.parquet(str(tmp_path / "stragglers"))
+    assert sorted(column(stragglers, "state_code")) == ["BACK", "NEW"]
+
+
 def test_locations_too_large_to_broadcast_are_joined_by_salt(spark, odd_dir):
     tables = Landing(spark, odd_dir)
     typed = with_typed_fields(tables.raw(CASES), CASES)

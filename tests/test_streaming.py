@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from epiledger import CASES, VAX_STATE, Landing, Snapshot, clean_feed
+from epiledger.operators.locations import stream_with_is_allowed
 from epiledger.sources.landing import PAGES_SCHEMA
 from epiledger.sql_specs import load_spec
 from epiledger.streaming.facts import CaseCleaning, CasesWithVaccinations, FactUpserts
@@ -19,7 +20,7 @@ from epiledger.streaming.intake import (
 )
 from epiledger.streaming.job import read_inbox
 from epiledger.streaming.live_figures import LatestCoverage, NationalCases
-from epiledger.streaming.monitoring import FeedHealth, ReportingRuns
+from epiledger.streaming.monitoring import FeedHealth, ReportingRuns, stream_feed_health
 from tests.comparing import assert_same, column, run_sql, sorted_rows
 from tests.tables import frame
 
@@ -85,6 +86,13 @@ def test_pages_are_landed_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
     assert_same(quarantined, run_sql(odd_dir, broken))
 
 
+def test_a_stateful_stream_can_join_locations_too_large_to_broadcast(spark, odd_dir, monkeypatch):
+    salted = partial(stream_with_is_allowed, max_broadcast_bytes=0)
+    monkeypatch.setattr("epiledger.streaming.monitoring.stream_with_is_allowed", salted)
+    expected = run_sql(odd_dir, load_spec("stream_feed_health"))
+    assert_same(stream_feed_health(spark, odd_dir), expected)
+
+
 def test_the_cleaned_table_is_right_after_every_batch(spark, example_dir, tmp_path):
     tables = Landing(spark, example_dir)
     inbox = tmp_path / "inbox"
