@@ -27,16 +27,17 @@ def write_feed_csv(facts: DataFrame, feed: Feed, root: str) -> str:
     return path
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
     """Read a feed's fields as text, by header name, from files that share one header.
 
-    Set ``multiline`` if fields may hold line breaks; Spark can then no longer split a large file.
+    Quoted fields may hold line breaks, so each file is read by one task. Turn ``multiline`` off for
+    huge files that are known to have none, and Spark splits them.
     """
     return align(_scan(spark, path, multiline), dict.fromkeys(feed.fields, "string"))
 
 
 def read_feed_csv_in_order(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool = False
+    spark: SparkSession, path: str, feed: Feed, multiline: bool = True
 ) -> DataFrame:
     """Read like ``read_feed_csv`` and add ``position``, from 0 by file name and line."""
     place = {

@@ -102,9 +102,12 @@ def extract_endpoints(
     fallback_paths: Mapping[Feed, str],
     output: str | None = None,
     transport: Transport = http_get,
+    multiline: bool = True,
 ) -> Extraction:
     """Land one endpoint per feed; a feed whose endpoint fails is read from its CSV files.
 
+    Turn ``multiline`` off if no field holds a line break, so that huge files can be split.
+
     Raises:
         FeedUnavailableError: If an endpoint fails and its feed has no fallback.
     """
@@ -116,7 +119,7 @@ def extract_endpoints(
             if feed not in fallback_paths:
                 raise FeedUnavailableError(f"Feed '{feed.name}' failed and has no fallback.")
             labels = {"source_id": F.lit(source.source_id), "feed": F.lit(feed.name)}
-            records = read_feed_csv_in_order(spark, fallback_paths[feed], feed)
+            records = read_feed_csv_in_order(spark, fallback_paths[feed], feed, multiline)
             batches.append(records.withColumns(labels))
         return union_by_name(batches)
 

@@ -119,9 +119,17 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert column(csv_records(frame(spark, "text string", [(text,)]), "text", "a"), "a") == [field]
 
 
-def test_csv_files_keep_their_order_when_they_are_split(spark, configure, tmp_path):
+def test_csv_files_may_hold_line_breaks_blank_lines_and_short_lines(spark, tmp_path):
+    (tmp_path / "cases.csv").write_bytes(b'remark,state\r\n"two\r\nlines", A \r\n\r\nshort\r\n')
+    records = read_feed_csv_in_order(spark, str(tmp_path), CASES)
+    assert sorted_rows(records.select("position", "state")) == [(0, " A "), (1, None)]
+
+
+@pytest.mark.parametrize("multiline", [True, False], ids=["whole", "split"])
+def test_csv_files_keep_their_order(spark, configure, tmp_path, multiline):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 1500)}.items():
         (tmp_path / name).write_text("x,tot_cases\n" + "".join(f"-,{n}\n" for n in numbers))
-    records = read_feed_csv_in_order(spark, str(tmp_path), CASES).select("position", "tot_cases")
-    assert sorted_rows(records) == [(n, str(n)) for n in range(1500)]
+    records = read_feed_csv_in_order(spark, str(tmp_path), CASES, multiline)
+    expected = [(n, str(n)) for n in range(1500)]
+    assert sorted_rows(records.select("position", "tot_cases")) == expected
