@@ -20,6 +20,19 @@ from epiledger.llm.warc import archived_pages, read_warc, write_warc
 from epiledger.llm.words import readable
 from epiledger.storage import scratch_path
 
+# What archive_pages must return, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, first_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+        min(page_id) OVER (PARTITION BY payload) AS first_id,
+        payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS is_revisit
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/{name}.parquet")
@@ -98,4 +111,4 @@ def archive_pages(spark: SparkSession, corpus: str, output: str | None = None) -
     """Archive every page as WARC, then read the archives back, verify them and list their pages."""
     folder = output or scratch_path(spark, "warc")
     write_warc(read_table(spark, corpus, "pages"), folder)
-    return archived_pages(read_warc(spark, folder))
+    return archived_pages(read_warc(spark, folder)).drop("url")
