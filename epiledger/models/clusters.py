@@ -1,27 +1,25 @@
 """Groups of locations with the same pattern of waves, by k-means.
 
 MLlib's k-means seeds itself per partition, so its groups change with the layout of the input. Here
-the seeds depend on the curves alone, and each step is one aggregation over all of them.
+the seeds depend on the curves alone. Several attempts run side by side, and every choice of a seed
+and every step is one aggregation over all curves for all of them.
 """
 
-import logging
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE
-from epiledger.models.curves import case_curves, draw_curves
+from epiledger.models.curves import case_curves, curve_matrix
 from epiledger.operators.shaping import align
 from epiledger.session import send_with_tasks
 from epiledger.warehouse.store import open_store
 
 send_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
-_SEED_CURVES = 512
-_SEED_ATTEMPTS = 10
 _COLUMNS = {CODE: "string", "cluster_id": "int", "cluster_size": "bigint", "distance": "double"}
 
 
@@ -31,80 +29,91 @@ def curve_clusters(spark: SparkSession, store: str, clusters: int = 5) -> DataFr
 
 
 def cluster_curves(
-    curves: DataFrame, clusters: int, settled_share: float = 0.99, max_steps: int = 100
+    curves: DataFrame, clusters: int, settled_share: float = 0.99, attempts: int = 10
 ) -> DataFrame:
     """Give each curve its cluster, that cluster's size and its distance from the cluster's mean.
 
-    Steps go on until the ``settled_share`` of curves is nearest to the mean of its own cluster.
-    There are fewer clusters than asked for only if fewer curves differ.
+    Steps go on until, in the tightest attempt, the ``settled_share`` of curves is nearest to the
+    mean of its own cluster; k-means always gets there. There are fewer clusters than asked for only
+    if fewer curves differ.
     """
-    drawn = draw_curves(curves, _SEED_CURVES)
-    if not len(drawn):
+    centres = _seeds(curves, clusters, attempts)
+    if not centres.size:
         return align(curves, _COLUMNS)
-    centres = _seed_centres(drawn, min(clusters, len(drawn)))
-    means, sizes, _ = _summarise(curves, centres, centres)
-    for _ in range(max_steps):
-        for emptied in np.flatnonzero(sizes == 0):
-            means[emptied] = drawn[_squared_distances(drawn, means).min(axis=1).argmax()]
-        next_means, next_sizes, settled = _summarise(curves, means, centres)
-        if sizes.all() and settled >= settled_share * sizes.sum():
+    means, sizes, _ = _step(curves, centres, centres)
+    while True:
+        next_means, next_sizes, settled = _step(curves, means, centres)
+        # The scatter within clusters is least where that of their means is greatest.
+        spread = np.sum(sizes[..., None] * means**2, axis=(1, 2)) * sizes.all(axis=1)
+        best = np.argmax(spread >= spread.max() * (1 - 1e-12))
+        if settled[best] >= settled_share * sizes[best].sum():
             break
         centres, means, sizes = means, next_means, next_sizes
-    else:
-        log.warning("The clusters had not settled after %d steps.", max_steps)
 
-    @F.pandas_udf("double")
-    def distance(curve: pd.Series, cluster: pd.Series) -> pd.Series:
-        return pd.Series(np.linalg.norm(np.stack(curve) - means[cluster], axis=1))
+    @F.arrow_udf("cluster_id bigint, cluster_size bigint, distance double")
+    def membership(batch: pa.Array) -> pa.Array:
+        shapes = curve_matrix(batch)
+        own = _squared_distances(shapes, centres[best]).argmin(axis=1)
+        figures = [own, sizes[best, own], np.linalg.norm(shapes - means[best, own], axis=1)]
+        return pa.StructArray.from_arrays(figures, list(_COLUMNS)[1:])
 
-    assigned = curves.withColumn("cluster_id", _nearest(centres))
-    size = F.lit(sizes.tolist())[F.col("cluster_id")]
-    figures = {"cluster_size": size, "distance": distance("curve", "cluster_id")}
-    return align(assigned.withColumns(figures), _COLUMNS)
+    return align(curves.withColumn("found", membership("curve")).select(CODE, "found.*"), _COLUMNS)
 
 
-def _summarise(
+def _seeds(curves: DataFrame, clusters: int, attempts: int) -> np.ndarray:
+    """Choose each attempt's centres by k-means++, as an array by attempt, cluster and week.
+
+    Every curve waits a time that follows from its hash and shrinks with its squared distance from
+    the centres so far. The one with the shortest wait becomes the next.
+    """
+    chosen = []
+    while len(chosen) < clusters:
+
+        @F.arrow_udf("array<double>")
+        def remoteness(batch: pa.Array) -> pa.Array:
+            shapes = curve_matrix(batch)
+            distances = [_squared_distances(shapes, seeds) for seeds in chosen]
+            least = np.min(distances or [np.ones((len(batch), attempts))], axis=0)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * attempts
+            return pa.ListArray.from_arrays(offsets, least.ravel())
+
+        draw = (F.pmod(F.xxhash64(CODE, "attempt", F.lit(len(chosen))), F.lit(2**52)) + 0.5) / 2**52
+        winners = (
+            curves.select("*", F.posexplode_outer(remoteness("curve")).alias("attempt", "weight"))
+            .where("weight > 0")
+            .groupBy("attempt")
+            .agg(F.min_by("curve", F.struct(-F.log(draw) / F.col("weight"), CODE)))
+            .collect()
+        )
+        if not winners:
+            break
+        chosen.append(np.array([curve for _, curve in sorted(winners)]))
+    return np.stack(chosen, axis=1) if chosen else np.empty(0)
+
+
+def _step(
     curves: DataFrame, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Assign all curves; return the clusters' means and sizes, and how many curves stayed put."""
-    cells = (
-        curves.withColumn("cluster", _nearest(centres))
-        .withColumn("stayed", F.col("cluster") == _nearest(previous))
-        .select("cluster", "stayed", F.posexplode("curve").alias("week", "share"))
-        .groupBy("cluster", "week")
-        .agg(F.avg("share"), F.count("*"), F.count_if("stayed"))
-    )
-    means = centres.copy()
-    sizes, stayed = np.zeros((2, len(centres)), dtype=np.int64)
-    for cluster, week, *figures in cells.collect():
-        means[cluster, week], sizes[cluster], stayed[cluster] = figures
-    return means, sizes, stayed.sum()
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    @F.pandas_udf("int")
-    def nearest(curve: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(curve), centres).argmin(axis=1))
-
-    return nearest("curve")
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Assign all curves; return each attempt's means and sizes, and how many curves stayed put."""
+    attempts, clusters, weeks = centres.shape
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((attempts, clusters, weeks + 2))
+        for batch in batches:
+            shapes = curve_matrix(batch["curve"])
+            for own_sums, now, before in zip(sums, centres, previous):
+                nearest = _squared_distances(shapes, now).argmin(axis=1)
+                stayed = nearest == _squared_distances(shapes, before).argmin(axis=1)
+                figures = np.column_stack([shapes, np.ones(len(shapes)), stayed])
+                own_sums += (nearest == np.arange(clusters)[:, None]) @ figures
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    cells = curves.mapInArrow(partial_sums, "cell bigint, part double").groupBy("cell").sum("part")
+    totals = np.reshape([total for _, total in sorted(cells.collect())], (attempts, clusters, -1))
+    sizes = totals[..., -2:-1]
+    means = np.divide(totals[..., :-2], sizes, out=centres.copy(), where=sizes > 0)
+    return means, sizes[..., 0].astype(np.int64), totals[..., -1].sum(axis=1)
 
 
 def _squared_distances(curves: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([np.sum((curves - centre) ** 2, axis=1) for centre in centres])
-
-
-def _seed_centres(drawn: np.ndarray, clusters: int) -> np.ndarray:
-    """Try several k-means++ starts on the drawn curves, and return the tightest outcome."""
-    random = np.random.default_rng(0)
-    attempts = []
-    for _ in range(_SEED_ATTEMPTS):
-        centres = drawn[[random.integers(len(drawn))]]
-        while len(centres) < clusters:
-            far = _squared_distances(drawn, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(drawn, p=far / far.sum())])
-        for _ in range(10):
-            nearest = _squared_distances(drawn, centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = drawn[nearest == cluster].mean(axis=0)
-        attempts.append(centres)
-    return min(attempts, key=lambda centres: _squared_distances(drawn, centres).min(axis=1).sum())

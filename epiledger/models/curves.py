@@ -1,14 +1,18 @@
 """The shape of each location's epidemic, regardless of its size."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE
 from epiledger.functions.calendar import week_start
 from epiledger.operators.locations import without_rollup
+from epiledger.session import send_with_tasks
 from epiledger.storage import write_table
 
+send_with_tasks(__name__)
+
 
 def case_curves(cases: DataFrame) -> DataFrame:
     """Give each location with cases its ``curve``: every week's share of them, in week order.
@@ -35,7 +39,6 @@ def case_curves(cases: DataFrame) -> DataFrame:
     return write_table(curves, "curves")
 
 
-def draw_curves(curves: DataFrame, count: int, seed: int = 0) -> np.ndarray:
-    """Draw up to so many different curves, by their hash and so whatever the partitioning."""
-    drawn = curves.select("curve").distinct().orderBy(F.xxhash64(F.lit(seed), "curve"), "curve")
-    return np.array([row.curve for row in drawn.take(count)])
+def curve_matrix(curves: pa.Array) -> np.ndarray:
+    """Lay out a non-empty array of curves with one per row."""
+    return curves.flatten().to_numpy().reshape(len(curves), -1)

@@ -5,6 +5,7 @@ example of how cases grow after a given recent course.
 """
 
 import logging
+import math
 from functools import partial
 from itertools import pairwise
 
@@ -25,11 +26,8 @@ log = logging.getLogger(__name__)
 
 HORIZON_WEEKS = (1, 2)
 
-# With fewer examples nothing can be learned, and the last week stands as the forecast.
-_MIN_EXAMPLES = 50
-
-# No forecast rises further above the last week than this, in natural logarithms.
-_MAX_GROWTH = 5.0
+# The ridge penalty per example. One example's weight comes on top, which steadies a small fit.
+_PENALTY = 1e-3
 
 
 def weekly_case_forecast(spark: SparkSession, store: str, held_out_days: int = 14) -> DataFrame:
@@ -102,7 +100,8 @@ def _forecast(examples: DataFrame, ahead: int) -> DataFrame:
     actual = F.col(f"cases_in_{ahead}")
     known = examples.where((F.col("week") <= -ahead) & actual.isNotNull())
     growth = _learn(known, F.log1p(actual) - F.log1p("cases"))
-    predicted = F.expm1(F.log1p("cases") + F.least(growth, F.lit(_MAX_GROWTH)))
+    grown = F.expm1(F.log1p("cases") + growth)
+    predicted = F.when(grown < math.inf, grown).otherwise(F.col("cases"))
     return examples.where(F.col("week") == 0).select(
         CODE,
         F.lit(ahead).alias("horizon_week"),
@@ -114,9 +113,11 @@ def _forecast(examples: DataFrame, ahead: int) -> DataFrame:
 
 def _learn(examples: DataFrame, label: Column) -> Column:
     """Fit a ridge regression in one pass, and return its prediction as an expression."""
-    if examples.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
+    count = examples.count()
+    if not count:
+        log.warning("No week has a known outcome to learn from, so the last week is repeated.")
         return F.lit(0.0)
     training = examples.select(array_to_vector("features").alias("features"), label.alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+    model = LinearRegression(solver="normal", regParam=_PENALTY + 1 / count).fit(training)
     weights = model.coefficients.toArray().tolist()
     return model.intercept + sum(weight * F.col("features")[n] for n, weight in enumerate(weights))

@@ -38,11 +38,11 @@ def fit_curves(
     points: tuple[np.ndarray, np.ndarray, np.ndarray],
     tolerance: float = 1e-6,
     max_steps: int = 100,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Improve each series' parameters by Levenberg-Marquardt steps within their bounds.
 
     ``points`` holds times, values and weights, and a weight of 0 marks padding. Returns the
-    parameters and the weighted sums of squared errors.
+    parameters, the weighted sums of squared errors, and which fits converged in ``max_steps``.
     """
     times, values, weights = points
     lower, upper = (np.broadcast_to(bound, start.shape) for bound in bounds)
@@ -73,4 +73,4 @@ def fit_curves(
         rows = rows[np.where(helps, gain > tolerance * trial_errors, damping[rows] < 1e6)]
         if not len(rows):
             break
-    return best, errors
+    return best, errors, ~np.isin(np.arange(len(best)), rows)

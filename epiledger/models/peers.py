@@ -1,22 +1,23 @@
 """Each location's nearest neighbours by curve shape, without comparing all pairs.
 
-A sweep sorts the curves by which of some drawn anchors lie nearest to them, so that similar curves
-end up close together, and searches exactly within consecutive blocks. Blocks are cut by row count,
-so no crowd of similar or equal curves can overload a task. Sweeps with new anchors are added until
-the peers found for a panel of locations match their true ones, which one full scan provides.
+The curves are sorted in several ways, each by the sides that they take of random planes, so that
+similar ones end up close together. Every ordering is cut into buckets by row count: their number
+grows with the data, and no crowd of equal curves can overload one. The buckets give each curve a
+shortlist. Curves on one shortlist are likely to be each other's peers too, so the shortlists then
+serve as buckets in turn, until few peers improve any more.
 """
 
 import logging
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE
-from epiledger.models.curves import case_curves, draw_curves
-from epiledger.operators.ranking import top_per_group
+from epiledger.models.curves import case_curves, curve_matrix
+from epiledger.operators.ranking import top_per_group, with_position
 from epiledger.session import send_with_tasks
 from epiledger.storage import write_table
 from epiledger.warehouse.store import open_store
@@ -24,14 +25,8 @@ from epiledger.warehouse.store import open_store
 send_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-BLOCK_ROWS = 2048
-
-_BLOCKS_PER_TASK = 128
-_MAX_ANCHORS = 1024
-_ANCHORS_IN_KEY = 4
-_PANEL_SIZE = 400
-_QUERIES_AT_ONCE = 256
-_PEERS_SCHEMA = f"{CODE} string, peer_code string, distance double"
+_PLANES = 62
+_SHORTLIST_FACTOR = 3
 
 
 def approx_similar_curves(spark: SparkSession, store: str, count: int = 5) -> DataFrame:
@@ -42,106 +37,94 @@ def approx_similar_curves(spark: SparkSession, store: str, count: int = 5) -> Da
 def nearest_peers(
     curves: DataFrame,
     count: int,
-    recall: float = 0.96,
-    block_rows: int = BLOCK_ROWS,
-    max_sweeps: int = 500,
+    orderings: int = 8,
+    bucket_rows: int = 64,
+    settled_share: float = 0.98,
 ) -> DataFrame:
     """Give each curve ``count`` peers with their true Euclidean distance and ``position``.
 
-    The search stops once the share ``recall`` of the panel's peers are among their true nearest.
+    More ``orderings`` and larger buckets find more true peers at first, at a proportional cost. The
+    search stops after the first pass in which the ``settled_share`` of all peers was known before.
     """
-    curve_count = curves.count()
-    blocks = curve_count // block_rows
-    if blocks <= 1:
-        return _ranked(_search_blocks(curves.coalesce(1), count, block_rows), count)
-    radii = write_table(_true_radii(curves, count), "panel")
-    peers = None
-    for sweep in range(max_sweeps):
-        found = _search_blocks(_sorted_by_anchors(curves, blocks, sweep), count, block_rows)
-        candidates = found if peers is None else found.unionByName(peers.drop("position"))
-        peers = write_table(_ranked(candidates, count), "peers")
-        is_true_peer = (F.col("distance") <= F.col("radius") + 1e-12).cast("int")
-        measured = peers.join(radii, CODE).agg(F.avg(is_true_peer)).first()[0]
-        log.info("Sweep %d found %.1f%% of the panel's true peers.", sweep + 1, 100 * measured)
-        if measured >= recall and peers.count() == count * curve_count:
-            return peers
-    raise RuntimeError(f"Recall is {measured:.2f} after {max_sweeps} sweeps; try larger blocks.")
-
-
-def _ranked(candidates: DataFrame, count: int) -> DataFrame:
-    once = (
-        candidates.repartition(CODE)
-        .groupBy(CODE, "peer_code")
-        .agg(F.min("distance").alias("distance"))
-    )
-    best = top_per_group(once, [CODE], [F.asc("distance"), F.asc("peer_code")], count)
-    position = F.col("place").cast("bigint").alias("position")
-    return best.select(CODE, position, "peer_code", "distance")
-
-
-def _sorted_by_anchors(curves: DataFrame, blocks: int, seed: int) -> DataFrame:
-    anchors = draw_curves(curves, min(max(blocks, 2 * _ANCHORS_IN_KEY), _MAX_ANCHORS), seed)
-
-    @F.pandas_udf("bigint")
-    def nearest_anchors(curve: pd.Series) -> pd.Series:
-        nearest = np.argsort(_closeness_order(np.stack(curve), anchors))[:, :_ANCHORS_IN_KEY]
-        return pd.Series(np.ravel_multi_index(nearest.T, [len(anchors)] * nearest.shape[1]))
-
-    cores = curves.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(blocks, cores), blocks // _BLOCKS_PER_TASK)
-    order = [F.col("key"), F.xxhash64(F.lit(seed), CODE)]
-    keyed = curves.withColumn("key", nearest_anchors("curve"))
-    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("key")
-
-
-def _search_blocks(curves: DataFrame, count: int, block_rows: int) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None
+    listed = _SHORTLIST_FACTOR * count
+    buckets = _sorted_buckets(curves, orderings, max(bucket_rows, listed + 1))
+    shortlists = _shortlists(_nearest_in_buckets(buckets, curves, listed), listed)
+    while True:
+        members = F.array_append(F.collect_list("peer_code"), F.col(CODE))
+        buckets = shortlists.groupBy(CODE).agg(F.explode(members)).toDF("bucket", CODE)
+        known = shortlists.drop("position").withColumn("is_new", F.lit(False))
+        shortlists = _shortlists(known.union(_nearest_in_buckets(buckets, curves, count)), listed)
+        peers = shortlists.where(F.col("position") <= count)
+        new_share = peers.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0.0
+        log.info("A pass over the shortlists improved %.1f%% of the peers.", 100 * new_share)
+        if new_share <= 1 - settled_share:
+            return peers.select(CODE, F.col("position").cast("bigint"), "peer_code", "distance")
+
+
+def _sorted_buckets(curves: DataFrame, orderings: int, bucket_rows: int) -> DataFrame:
+    """Put every curve in one ``bucket`` per ordering; a remainder is spread over the buckets."""
+    weeks = curves.select(F.posexplode("curve")).groupBy("pos").agg(F.avg("col"), F.count("*"))
+    weeks = sorted(weeks.collect())
+    mean, curve_count = np.array([week[1] for week in weeks]), weeks[0][2] if weeks else 1
+    planes = np.random.default_rng(0).normal(size=(len(mean), orderings * _PLANES))
+
+    @F.arrow_udf("array<bigint>")
+    def sides(batch: pa.Array) -> pa.Array:
+        is_above = ((curve_matrix(batch) - mean) @ planes > 0).reshape(-1, _PLANES)
+        keys = is_above @ (1 << np.arange(_PLANES))
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * orderings, keys)
+
+    keyed = curves.select(CODE, F.posexplode_outer(sides("curve")).alias("ordering", "sides"))
+    order = [F.col("ordering"), F.col("sides"), F.xxhash64("ordering", CODE), F.col(CODE)]
+    per_ordering = max(curve_count // bucket_rows, 1)
+    bucket = F.expr(f"CAST(position AS decimal(19)) * {per_ordering} div {curve_count}")
+    return with_position(keyed, order, start=0).select(bucket.alias("bucket"), CODE)
+
+
+def _nearest_in_buckets(buckets: DataFrame, curves: DataFrame, count: int) -> DataFrame:
+    """Give each member of a bucket its nearest fellow members."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            waiting = pd.concat([waiting, batch])
-            # The last block takes the remainder too, so that none is too small to hold peers.
-            while len(waiting) >= 2 * block_rows:
-                block, waiting = waiting.iloc[:block_rows], waiting.iloc[block_rows:]
-                yield _nearest_among(block, block, count)
-        if waiting is not None:
-            yield _nearest_among(waiting, waiting, count)
-
-    return curves.mapInPandas(search, _PEERS_SCHEMA)
-
-
-def _true_radii(curves: DataFrame, count: int) -> DataFrame:
-    """Give each location of the panel the exact distance to the last of its true peers."""
-    panel = curves.orderBy(F.xxhash64(CODE)).limit(_PANEL_SIZE).toPandas()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _nearest_among(panel, batch, count)
-
-    found = curves.mapInPandas(search, _PEERS_SCHEMA)
-    nearest = top_per_group(found, [CODE], [F.asc("distance")], count)
-    return nearest.groupBy(CODE).agg(F.max("distance").alias("radius"))
+            codes, shapes = batch["members"].flatten().flatten()
+            sizes = batch["members"].value_lengths().to_numpy()
+            for own, peer, distance in _nearest_rows(curve_matrix(shapes), sizes, count):
+                found = {CODE: codes.take(own), "peer_code": codes.take(peer), "distance": distance}
+                yield pa.record_batch(found)
+
+    return (
+        buckets.join(curves, CODE)
+        .repartition("bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct(CODE, "curve"))).alias("members"))
+        .mapInArrow(search, f"{CODE} string, peer_code string, distance double")
+        .withColumn("is_new", F.lit(True))
+    )
 
 
-def _closeness_order(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Score targets so that a lower score is nearer; a query's own length does not matter."""
-    return np.sum(targets**2, axis=1) / 2 - queries @ targets.T
+def _nearest_rows(
+    curves: np.ndarray, sizes: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield rows, their peers' rows and distances, searching equally large buckets side by side."""
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 1]):
+        alike = starts[sizes == size, None] + np.arange(size)
+        for rows in np.array_split(alike, min(alike.size // 2048 + 1, len(alike))):
+            members = curves[rows] - curves[rows[:, :1]]
+            farness = np.sum(members**2, axis=2)[:, None] / 2 - members @ members.swapaxes(1, 2)
+            farness[:, np.arange(size), np.arange(size)] = np.inf
+            nearest = np.argsort(farness, kind="stable")[..., : min(count, size - 1)]
+            own, peer = np.repeat(rows, nearest.shape[2]), (rows[:, :1, None] + nearest).ravel()
+            yield own, peer, np.linalg.norm(curves[own] - curves[peer], axis=1)
 
 
-def _nearest_among(queries: pd.DataFrame, targets: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Return at least ``count`` nearest targets of each query, other than the query itself."""
-    asked, offered = np.stack(queries["curve"]), np.stack(targets["curve"])
-    taken = min(count + 1, len(offered))
-    chosen = np.vstack(
-        [
-            np.argpartition(_closeness_order(chunk, offered), taken - 1)[:, :taken].copy()
-            for chunk in np.array_split(asked, len(asked) // _QUERIES_AT_ONCE + 1)
-        ]
-    )
-    peers = pd.DataFrame(
-        {
-            CODE: np.repeat(queries[CODE].to_numpy(), taken),
-            "peer_code": targets[CODE].to_numpy()[chosen].ravel(),
-            "distance": np.linalg.norm(offered[chosen] - asked[:, None], axis=2).ravel(),
-        }
+def _shortlists(candidates: DataFrame, count: int) -> DataFrame:
+    once = (
+        candidates.repartition(CODE)
+        .groupBy(CODE, "peer_code")
+        .agg(F.min("distance").alias("distance"), F.bool_and("is_new").alias("is_new"))
     )
-    return peers[peers[CODE] != peers["peer_code"]]
+    # An equally near newcomer displaces nobody, or all copies of a curve would flock to a few.
+    best = top_per_group(once, [CODE], ["distance", "is_new", "peer_code"], count).drop("place")
+    ranked = top_per_group(best, [CODE], ["distance", "peer_code"], count)
+    return write_table(ranked.withColumnRenamed("place", "position"), "shortlists")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,13 @@ def smooth_case_trend(
     is what the steps before it predicted.
     """
 
-    @F.pandas_udf("expected array<double>, level array<double>, trend array<double>")
-    def smooth(series: pd.Series) -> pd.DataFrame:
-        smoothed = [holt(values, level_weight, trend_weight) for values in series]
-        return pd.DataFrame(smoothed, columns=["expected", "level", "trend"])
+    @F.arrow_udf("expected array<double>, level array<double>, trend array<double>")
+    def smooth(series: pa.Array) -> pa.Array:
+        offsets = np.append(0, np.cumsum(series.value_lengths())).astype(np.int32)
+        smoothed = holt(series.flatten().to_numpy(), offsets, level_weight, trend_weight)
+        flat = [pa.array(values, mask=np.isnan(values)) for values in smoothed]
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in flat]
+        return pa.StructArray.from_arrays(lists, ["expected", "level", "trend"])
 
     cases = open_store(spark, store).cases().where(F.isnotnull("new_cases"))
     packed = pack_series(cases, DATE, "new_cases").withColumn("holt", smooth("new_cases"))
@@ -44,17 +48,22 @@ def monotone_totals(spark: SparkSession, store: str) -> DataFrame:
     return unpack_series(packed, DATE, "total_cases", repair("total_cases").alias("repaired_total"))
 
 
-def holt(values: np.ndarray, level_weight: float, trend_weight: float) -> tuple[list, list, list]:
-    """Return each step's prediction, level and trend, starting flat at the first value."""
-    level, trend = float(values[0]), 0.0
-    predictions, levels, trends = [None], [level], [trend]
-    for value in values[1:].tolist():
-        predictions.append(level + trend)
-        level = level_weight * value + (1 - level_weight) * predictions[-1]
-        trend = trend_weight * (level - levels[-1]) + (1 - trend_weight) * trend
-        levels.append(level)
-        trends.append(trend)
-    return predictions, levels, trends
+def holt(
+    values: np.ndarray, offsets: np.ndarray, level_weight: float, trend_weight: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the predictions, levels and trends of series that lie end to end between offsets.
+
+    Each starts flat at its first value, and all take their steps side by side.
+    """
+    expected, level, trend = np.full(len(values), np.nan), values.copy(), np.zeros(len(values))
+    at, ends = offsets[:-1] + 1, offsets[1:]
+    while (is_running := at < ends).any():
+        at, ends = at[is_running], ends[is_running]
+        expected[at] = level[at - 1] + trend[at - 1]
+        level[at] = level_weight * values[at] + (1 - level_weight) * expected[at]
+        trend[at] = trend_weight * (level[at] - level[at - 1]) + (1 - trend_weight) * trend[at - 1]
+        at += 1
+    return expected, level, trend
 
 
 def isotonic(values: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The S-shaped curve along which a location's population gets vaccinated."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -13,9 +14,11 @@ from epiledger.models.least_squares import fit_curves, padded_groups
 from epiledger.models.packing import pack_series
 from epiledger.operators.locations import populated_only
 from epiledger.session import send_with_tasks
+from epiledger.storage import write_table
 from epiledger.warehouse.store import open_store
 
 send_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 CAMPAIGN_START = date(2021, 1, 1)
 
@@ -31,7 +34,8 @@ def uptake_curve_fit(
 ) -> DataFrame:
     """Fit a logistic curve to each location's coverage, for its plateau, midpoint and speed.
 
-    Coverage on day t is ``plateau_pct / (1 + exp(-(t - midpoint_day) / scale_days))``.
+    Coverage on day t is ``plateau_pct / (1 + exp(-(t - midpoint_day) / scale_days))``. Fits that
+    had not converged are returned as far as they came, and counted in the log.
     """
     star = open_store(spark, store)
     reports = populated_only(star.vax_state().where(F.isnotnull("fully_vaccinated")), star.states())
@@ -40,25 +44,31 @@ def uptake_curve_fit(
         F.datediff(DATE, F.lit(day_zero)).alias("day"),
         per_capita("fully_vaccinated", 100).alias("coverage"),
     )
-    fit = F.pandas_udf(fit_logistics, ", ".join(f"{name} double" for name in _FIT_COLUMNS))
-    return (
+    fields = ", ".join(f"{name} double" for name in _FIT_COLUMNS)
+    fit = F.pandas_udf(fit_logistics, f"{fields}, converged boolean")
+    fits = (
         pack_series(points, "day", "coverage")
         .withColumn("point_count", F.size("day").cast("bigint"))
         .where(F.col("point_count") >= min_points)
         .withColumn("fit", fit("day", "coverage"))
         .select(CODE, "point_count", "fit.*")
     )
+    fits = write_table(fits, "uptake_fits")
+    unsettled, example = fits.where("NOT converged").agg(F.count("*"), F.min(CODE)).first()
+    if unsettled:
+        log.warning("%d uptake fits did not converge, such as that of %r.", unsettled, example)
+    return fits.drop("converged")
 
 
 def fit_logistics(days: pd.Series, coverages: pd.Series) -> pd.DataFrame:
     """Fit one logistic curve to each pair of arrays."""
-    fits = np.empty((len(days), len(_FIT_COLUMNS)))
+    fits, converged = np.empty((len(days), len(_FIT_COLUMNS))), np.empty(len(days), bool)
     for rows, mask, times, values in padded_groups(days, coverages):
         points = (times, values, mask)
-        bounds = (LOWER_BOUNDS, UPPER_BOUNDS)
-        parameters, errors = fit_curves(_logistic, _best_of_grid(*points), bounds, points)
+        start, bounds = _best_of_grid(*points), (LOWER_BOUNDS, UPPER_BOUNDS)
+        parameters, errors, converged[rows] = fit_curves(_logistic, start, bounds, points)
         fits[rows] = np.column_stack([parameters, np.sqrt(errors / mask.sum(axis=1))])
-    return pd.DataFrame(fits, columns=_FIT_COLUMNS)
+    return pd.DataFrame(fits, columns=_FIT_COLUMNS).assign(converged=converged)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

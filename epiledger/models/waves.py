@@ -2,7 +2,8 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE, DATE
@@ -19,55 +20,43 @@ send_with_tasks(__name__)
 MIN_WIDTH_DAYS = 7.0
 MAX_WIDTH_DAYS = 120.0
 
-_SEGMENT_DAYS = 730
-_OVERLAP_DAYS = 180
+# A week's variance grows with its cases, from this share of the mean. Were all weeks trusted alike,
+# the noise on top of a wave would pass for a second one.
+_BASE_VARIANCE = 0.25
+# The cost of a joint fit soars with its waves, and distant ones hardly affect each other.
+_WAVES_AT_ONCE = 8
+# A trial wave is matched against this many weeks on either side, beyond which it has died out.
+_TRIAL_WEEKS = 24
 _TRIAL_WIDTHS = (10.0, 20.0, 40.0)
-_FIT_TYPE = "background double, rmse double, waves array<array<double>>"
+_FIT_TYPE = "background double, rmse double, converged boolean, waves array<array<double>>"
 
 
 def wave_decomposition(spark: SparkSession, store: str) -> DataFrame:
     """Split each location's case history into Gaussian waves, numbered in order of their peaks.
 
     A wave adds ``height`` cases a day on its ``peak_date``, and ``width_days`` is its standard
-    deviation. ``background`` and ``rmse``, both in cases a day, describe the fit that it is part
-    of. Waves are added for as long as the Bayesian information criterion improves; a location
-    whose cases are flat has none, and no rows.
+    deviation. ``background`` and ``rmse``, both in cases a day, and ``converged`` describe the fit
+    of the whole history. Waves are added for as long as the Bayesian information criterion
+    improves. A location whose cases are flat has none, and one row whose ``wave_no`` is 0.
     """
-    weeks = _in_segments(weekly_pace(open_store(spark, store).cases()))
-    segments = pack_series(weeks, "day", "pace", keys=[CODE, "history", "segment"])
+    series = pack_series(weekly_pace(open_store(spark, store).cases()), "day", "pace")
     peak_day, width, height = (F.col("wave")[n] for n in range(3))
     return (
-        segments.withColumn("fit", F.pandas_udf(fit_waves, _FIT_TYPE)("day", "pace"))
-        .withColumn("wave", F.explode_outer("fit.waves"))
-        .where(F.isnotnull("wave") & (_segment_of(peak_day) == F.col("segment")))
+        series.withColumn("fit", F.pandas_udf(fit_waves, _FIT_TYPE)("day", "pace"))
+        .select("*", F.posexplode_outer(F.sort_array("fit.waves")).alias("place", "wave"))
         .select(
             CODE,
-            F.row_number().over(Window.partitionBy(CODE).orderBy("wave")).alias("wave_no"),
+            F.zeroifnull(F.col("place") + 1).alias("wave_no"),
             F.date_from_unix_date(F.rint(peak_day).cast("int")).alias("peak_date"),
             width.alias("width_days"),
             height.alias("height"),
             "fit.background",
             "fit.rmse",
+            "fit.converged",
         )
     )
 
 
-def _in_segments(weeks: DataFrame) -> DataFrame:
-    """Cut long histories into overlapping segments, since a fit's cost soars with its waves.
-
-    A segment reports only the waves that peak within it; the overlap lets it see their flanks.
-    """
-    location = Window.partitionBy(CODE)
-    history = F.array(F.min("day").over(location), F.max("day").over(location))
-    reach = (_segment_of(F.col("day") + days) for days in (-_OVERLAP_DAYS, _OVERLAP_DAYS))
-    return weeks.withColumn("history", history).withColumn("segment", F.explode(F.sequence(*reach)))
-
-
-def _segment_of(day: Column) -> Column:
-    first, last = F.col("history")[0], F.col("history")[1]
-    return F.floor((F.least(F.greatest(day, first), last) - first) / _SEGMENT_DAYS)
-
-
 def weekly_pace(cases: DataFrame) -> DataFrame:
     """Give each location and week its cases per day, at the middle of the days they cover.
 
@@ -91,37 +80,57 @@ def fit_waves(days: pd.Series, paces: pd.Series) -> pd.DataFrame:
     """Decompose each pair of arrays; a wave is its peak day, width and height."""
     fits = [None] * len(days)
     for rows, mask, times, values in padded_groups(days, paces):
-        sizes = mask.sum(axis=1)
-        means = np.maximum(values.sum(axis=1) / sizes, 1e-12)
-        parameters, errors = _add_waves(times, values / means[:, None], mask)
-        for row, mean, fit, error in zip(rows, means, parameters, errors / sizes):
+        means = np.maximum(values.sum(axis=1) / mask.sum(axis=1), 1e-12)
+        values = values / means[:, None]
+        found = _add_waves(times, values, mask / (values + _BASE_VARIANCE))
+        for at, (row, mean, (fit, converged)) in enumerate(zip(rows, means, found)):
+            errors = (values[at] - _waves(fit[None], times[[at]])[0][0])[mask[at]]
             waves = fit[1:].reshape(-1, 3) * (1, 1, mean)
-            fits[row] = (fit[0] * mean, np.sqrt(error) * mean, waves[waves[:, 2] > 0].tolist())
-    return pd.DataFrame(fits, columns=["background", "rmse", "waves"])
+            rmse = np.sqrt(np.mean(errors**2)) * mean
+            fits[row] = (fit[0] * mean, rmse, converged, waves[waves[:, 2] > 0].tolist())
+    return pd.DataFrame(fits, columns=["background", "rmse", "converged", "waves"])
 
 
 def _add_waves(
-    times: np.ndarray, values: np.ndarray, mask: np.ndarray
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Give series with a mean of 1 one more wave at a time, refitting all their waves each time."""
-    sizes = mask.sum(axis=1)
-    current = (values.sum(axis=1) / sizes)[:, None]
-    errors = np.sum(mask * (values - current) ** 2, axis=1)
-    accepted = list(current)
+    times: np.ndarray, values: np.ndarray, weights: np.ndarray
+) -> list[tuple[np.ndarray, bool]]:
+    """Give series with a mean of 1 one more wave at a time; return each one's last useful fit."""
+    sizes = np.count_nonzero(weights, axis=1)
+    current = np.average(values, axis=1, weights=weights, keepdims=True)
+    errors = np.sum(weights * (values - current) ** 2, axis=1)
+    accepted = [(fit, True) for fit in current]
     rows = np.arange(len(times))
     while len(rows):
-        points = (times[rows], values[rows], mask[rows])
+        points = (times[rows], values[rows], weights[rows])
         start = np.hstack([current, _likeliest_wave(current, *points)])
-        bounds = _bounds(start.shape[1] // 3, *points)
-        trial, trial_errors = fit_curves(_waves, start, bounds, points, tolerance=1e-3)
+        trial, trial_errors, converged = _refit(start, *points)
         penalty = sizes[rows] ** (3 / sizes[rows])
         pays = (trial_errors + 1e-9) * penalty < errors[rows]
-        pays &= 2 * start.shape[1] <= sizes[rows]
+        pays &= 2 * trial.shape[1] <= sizes[rows]
         rows, current = rows[pays], trial[pays]
         errors[rows] = trial_errors[pays]
-        for row, fit in zip(rows, current):
+        for row, *fit in zip(rows, current, converged[pays]):
             accepted[row] = fit
-    return accepted, errors
+    return accepted
+
+
+def _refit(
+    parameters: np.ndarray, times: np.ndarray, values: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit the background with one group of neighbouring waves after another, on all weeks."""
+    waves = parameters[:, 1:].reshape(len(times), -1, 3)
+    by_peak = np.take_along_axis(waves, np.argsort(waves[..., :1], axis=1), axis=1)
+    parameters = np.hstack([parameters[:, :1], by_peak.reshape(len(times), -1)])
+    converged = np.ones(len(times), bool)
+    for first in range(1, parameters.shape[1], 3 * _WAVES_AT_ONCE):
+        free = np.r_[0, first : min(first + 3 * _WAVES_AT_ONCE, parameters.shape[1])]
+        others = _waves(parameters, times)[0] - _waves(parameters[:, free], times)[0]
+        bounds = _bounds(len(free) // 3, times, values, weights > 0)
+        points = (times, values - others, weights)
+        fitted, errors, settled = fit_curves(_waves, parameters[:, free], bounds, points, 1e-3)
+        parameters[:, free] = fitted
+        converged &= settled
+    return parameters, errors, converged
 
 
 def _waves(parameters: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,18 +145,22 @@ def _waves(parameters: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _likeliest_wave(
-    parameters: np.ndarray, times: np.ndarray, values: np.ndarray, mask: np.ndarray
+    parameters: np.ndarray, times: np.ndarray, values: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """Find the bell, centred on some week, that matches most of what the fit leaves over."""
-    left_over = (values - _waves(parameters, times)[0]) * mask
-    candidates, matches = [], []
-    for peak in np.where(mask, times, times[:, :1]).T[::2]:
-        for width in _TRIAL_WIDTHS:
-            bell = np.exp(-np.minimum(((times - peak[:, None]) / width) ** 2 / 2, 50)) * mask
-            overlap, energy = np.sum(bell * left_over, axis=1), np.sum(bell**2, axis=1)
-            candidates.append(np.column_stack([peak, np.full_like(peak, width), overlap / energy]))
-            matches.append(overlap / np.sqrt(energy))
-    return np.array(candidates)[np.argmax(matches, axis=0), np.arange(len(times))]
+    left_over = values - _waves(parameters, times)[0]
+    padded = np.pad([times, left_over, weights], ((0, 0), (0, 0), (_TRIAL_WEEKS, _TRIAL_WEEKS)))
+    around = sliding_window_view(padded, 2 * _TRIAL_WEEKS + 1, axis=2)[:, :, ::2]
+    near_times, near_left_over, near_weights = around
+    peaks, candidates, matches = times[:, ::2], [], []
+    for width in _TRIAL_WIDTHS:
+        offset = (near_times - peaks[..., None]) / width
+        bell = np.exp(-np.minimum(offset**2 / 2, 50))
+        overlap = np.sum(near_weights * bell * near_left_over, axis=2)
+        energy = np.sum(near_weights * bell**2, axis=2) + 1e-12
+        candidates.append(np.dstack([peaks, np.full_like(peaks, width), overlap / energy]))
+        matches.append(np.where(weights[:, ::2] > 0, overlap / np.sqrt(energy), -np.inf))
+    return np.hstack(candidates)[np.arange(len(times)), np.hstack(matches).argmax(axis=1)]
 
 
 def _bounds(

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from epiledger.models.least_squares import fit_curves
 from epiledger.models.regression import death_lag_fit
 from epiledger.models.smoothing import isotonic, monotone_totals
 from epiledger.models.uptake import LOWER_BOUNDS, UPPER_BOUNDS, fit_logistics, uptake_curve_fit
@@ -80,7 +81,7 @@ def test_uptake_fits_recover_a_known_curve_beside_degenerate_ones():
     days = [np.arange(0, 300, 7), np.arange(10), np.arange(2000)]
     coverages = [64 / (1 + np.exp(-(days[0] - 130) / 28)), np.zeros(10), np.full(2000, 40.0)]
     fits = fit_logistics(pd.Series(days), pd.Series(coverages))
-    assert fits.iloc[0].tolist() == pytest.approx([64, 130, 28, 0], abs=1e-4)
+    assert fits.iloc[0].tolist() == pytest.approx([64, 130, 28, 0, True], abs=1e-4)
     assert fits.rmse.max() < 1e-3
 
 
@@ -95,7 +96,10 @@ def test_overlapping_waves_are_told_apart_despite_noise_and_weekends(spark, tmp_
         "ZERO": [0] * 100,
         "ONCE": [9],
     }
-    found = sorted_rows(wave_decomposition(spark, store_of(tmp_path, series)))
+    rows = sorted_rows(wave_decomposition(spark, store_of(tmp_path, series)))
+    flat, found = [(*row[:3], row.background) for row in rows[:2] + rows[-1:]], rows[2:-1]
+    assert flat == [("FLAT", 0, None, 5), ("ONCE", 0, None, 9), ("ZERO", 0, None, 0)]
+    assert all(row.converged for row in rows)
     assert [wave[:2] for wave in found] == [("WAVY", 1), ("WAVY", 2), ("WAVY", 3)]
     for wave, (peak, width, height) in zip(found, waves):
         assert abs((wave.peak_date - day(peak)).days) <= 2
@@ -110,6 +114,24 @@ def test_each_wave_of_a_long_history_is_found_once(spark, tmp_path):
     assert [wave.peak_date for wave in found if wave.height > 1] == [day(peak) for peak in peaks]
 
 
+def test_a_noisy_wave_after_two_years_is_found_once_for_every_code(spark, tmp_path):
+    random, days = np.random.default_rng(0), np.arange(1000)
+    bells = {f"C{n:02}": np.exp(-(((days - 722 - n / 5) / 20) ** 2) / 2) for n in range(80)}
+    series = {code: random.poisson(20 + 500 * bell).tolist() for code, bell in bells.items()}
+    found = sorted_rows(wave_decomposition(spark, store_of(tmp_path, series)).where("height > 50"))
+    assert [wave.state_code for wave in found] == list(series)
+    assert [wave.height for wave in found] == pytest.approx([500] * 80, rel=0.1)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so():
+    def line(slopes, times):
+        return slopes * times, times[:, None].copy()
+
+    points = np.array([[1.0, 2.0]]), np.array([[3.0, 7.0]]), np.ones((1, 2))
+    fits = (fit_curves(line, np.zeros((1, 1)), (0, 9), points, max_steps=n) for n in (1, 100))
+    assert [converged[0] for *_, converged in fits] == [False, True]
+
+
 def test_a_known_lag_of_deaths_is_recovered(spark, tmp_path):
     cases = np.random.default_rng(0).integers(1, 500, 100).tolist()
     deaths = [None] * 12 + [0.02 * count for count in cases]

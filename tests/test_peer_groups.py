@@ -7,6 +7,7 @@ import pytest
 from epiledger.models.clusters import cluster_curves, curve_clusters
 from epiledger.models.peers import approx_similar_curves, nearest_peers
 from tests.comparing import assert_same, run_sql
+from tests.conftest import sample_tables
 
 
 def exact_curves(folder) -> pd.DataFrame:
@@ -39,24 +40,29 @@ def recall_of(peers, curves: pd.DataFrame) -> float:
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_peers_within_one_block_are_exact(spark, request, tables):
+def test_peers_within_one_bucket_are_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
     assert recall_of(approx_similar_curves(spark, folder), exact_curves(folder)) == 1
 
 
+def test_peers_of_a_thousand_locations_are_nearly_exact(spark):
+    folder = sample_tables("sf0.1")
+    assert recall_of(approx_similar_curves(spark, folder), exact_curves(folder)) >= 0.95
+
+
 def test_with_few_locations_all_others_are_peers(spark):
     curves = pd.DataFrame([[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]], index=["A", "B", "C"])
     assert recall_of(nearest_peers(as_table(spark, curves), 5), curves) == 1
     assert nearest_peers(as_table(spark, curves[:1]), 5).isEmpty()
 
 
-def test_peers_across_blocks_are_nearly_exact_though_a_third_of_curves_are_copies(spark):
+def test_peers_across_buckets_are_nearly_exact_though_a_third_of_curves_are_copies(spark):
     random = np.random.default_rng(0)
     peaks = random.uniform(0, 30, (900, 1))
     counts = random.poisson(1 + 200 * np.exp(-(((np.arange(30) - peaks) / 3) ** 2)))
     counts[:300] = counts[0]
     curves = pd.DataFrame(counts / counts.sum(axis=1, keepdims=True)).rename(index=str)
-    assert recall_of(nearest_peers(as_table(spark, curves), 5, block_rows=100), curves) >= 0.93
+    assert recall_of(nearest_peers(as_table(spark, curves), 5), curves) >= 0.93
 
 
 def test_clusters_are_tight_settled_and_truly_described(spark, medium_dir):
@@ -85,3 +91,9 @@ def test_every_different_curve_gets_a_cluster_while_there_are_enough(spark, diff
     found = cluster_curves(as_table(spark, curves), 5).toPandas()
     assert set(found.cluster_id) == set(range(different))
     assert found.distance.max() == pytest.approx(0)
+
+
+def test_one_remote_curve_among_thousands_becomes_a_seed(spark):
+    shares = [*np.random.default_rng(0).uniform(0, 1e-4, 5000), 1.0]
+    curves = pd.DataFrame([[share, 1 - share] for share in shares]).rename(index=str)
+    assert cluster_curves(as_table(spark, curves), 2).where("cluster_size = 1").count() == 1

@@ -44,6 +44,13 @@ def test_a_constant_series_is_forecast_to_stay_constant(spark, tmp_path, days):
     assert column(forecast, "predicted_cases") == pytest.approx([70, 70])
 
 
+def test_steady_growth_is_learnt_from_one_short_series(spark, tmp_path):
+    rows = [("A", day(n), None, 10 * 1.02**n, None, None) for n in range(266)]
+    forecast = weekly_case_forecast(spark, write_tables(tmp_path, stored_cases=numbered(rows)))
+    actual = column(forecast, "actual_cases")
+    assert column(forecast, "predicted_cases") == pytest.approx(actual, rel=0.01)
+
+
 def test_the_nowcast_beats_the_first_reports(spark, medium_dir):
     rows = nowcast_final_cases(spark, medium_dir).toPandas()
     assert rows.report_date.nunique() == 56
