@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, DATE, MONTH
@@ -161,22 +161,37 @@ def weekly_incidence(spark: SparkSession, store: str) -> DataFrame:
 def case_growth_rates(spark: SparkSession, store: str) -> DataFrame:
     """Tell for every report how fast the location's cases grow, from its last two weeks.
 
-    ``daily_growth`` is the exponential rate per day from one week's sum to the next, and null if
-    either has no cases. ``doubling_days`` is the time to double or, if negative, to halve.
+    A report covers the days since the one before it, and a week's pace is its cases per covered
+    day, so neither missing figures nor weekly reporting look like change. ``daily_growth`` is the
+    exponential rate per day between the two paces, and null unless both are positive and the
+    history spans both weeks. ``doubling_days`` is the time to double or, if negative, to halve.
     """
     week = trailing_days(7)
-    growth = F.log(F.try_divide("cases_7d", "cases_week_before")) / 7
+    earlier_week = week.rangeBetween(-13, -7)
+    days = F.when(F.isnotnull("new_cases"), F.datediff(DATE, F.lag(DATE).over(in_date_order())))
+
+    def per_day(amount: Column, span: WindowSpec) -> Column:
+        total = F.sum(F.when(F.isnotnull("days"), amount)).over(span)
+        return total / F.sum("days").over(span)
+
+    day_numbers = F.col("days") * (F.unix_date(DATE) - F.col("days") / 2)
+    days_apart = per_day(day_numbers, week) - per_day(day_numbers, earlier_week)
+    is_covered = F.datediff(DATE, F.min(DATE).over(in_date_order())) >= 14
+    growth = F.log(F.try_divide("pace", "pace_week_before")) / F.col("days_apart")
     return (
         open_store(spark, store)
         .cases()
+        .withColumn("days", days)
         .select(
             CODE,
             DATE,
-            F.sum("new_cases").over(week).alias("cases_7d"),
-            F.sum("new_cases").over(week.rangeBetween(-13, -7)).alias("cases_week_before"),
+            per_day(F.col("new_cases"), week).alias("pace"),
+            per_day(F.col("new_cases"), earlier_week).alias("pace_week_before"),
+            F.when(is_covered, days_apart).alias("days_apart"),
         )
         .withColumn("daily_growth", growth)
         .withColumn("doubling_days", F.try_divide(F.lit(math.log(2)), "daily_growth"))
+        .drop("days_apart")
     )
 
 

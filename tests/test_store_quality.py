@@ -41,7 +41,18 @@ def test_a_backlog_is_flagged_and_spread_over_the_reports_before_it(spark, tmp_p
 
 def test_a_known_doubling_time_is_recovered(spark, tmp_path):
     rates = case_growth_rates(spark, store_of(tmp_path, [2 ** (n / 5) for n in range(20)]))
-    assert column(rates.orderBy("report_date"), "doubling_days")[13:] == pytest.approx([5] * 7)
+    doubling = column(rates.orderBy("report_date"), "doubling_days")
+    assert doubling == pytest.approx([None] * 14 + [5] * 6)
+
+
+def test_a_constant_pace_is_no_growth_however_it_is_reported(spark, tmp_path):
+    reports = [("DAILY", n, None if n == 20 else 10) for n in range(40)]
+    reports += [("WEEKLY", n, 70) for n in range(0, 40, 7)]
+    reports += [("WEEKDAYS", n, 10 if n % 7 else 30) for n in range(40) if n % 7 < 5]
+    rows = [(code, day(n), None, cases, None, None) for code, n, cases in reports]
+    rates = case_growth_rates(spark, write_tables(tmp_path, stored_cases=numbered(rows)))
+    expected = [0 if n >= 14 else None for _, n, _ in sorted(reports)]
+    assert [row.daily_growth for row in sorted_rows(rates)] == expected
 
 
 @pytest.mark.parametrize(
