@@ -4,24 +4,17 @@ A group is cut into blocks of consecutive rows. Each block is worked on by itsel
 summary row per block is carried along the whole group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 65_536
 
-# Beyond this many, blocks grow instead, which keeps the expression that finds them small.
-_MAX_QUANTILE_BLOCKS = 4096
 
-
-def quantile_blocks(rows: DataFrame, column: str, blocks: int) -> Column:
-    """Give the number of a row's block, for about equally large ranges of a unique integer."""
-    blocks = min(blocks, _MAX_QUANTILE_BLOCKS)
-    if blocks < 2:
-        return F.lit(0)
-    quantiles = F.percentile_approx(column, [n / blocks for n in range(1, blocks)], 10 * blocks)
-    return F.expr(_bisect(column, rows.agg(quantiles).first()[0]))
+def block_of(index: str, block_rows: int) -> Column:
+    """Give the number of a row's block. If no index repeats, none has over ``block_rows`` rows."""
+    return F.expr(f"`{index}` div {block_rows} - int(`{index}` < 0)")
 
 
 def with_sums_before(
@@ -36,7 +29,7 @@ def with_sums_before(
     The index counts a key's rows, perhaps with gaps, so a range of indexes bounds a block.
     """
     block = [key, "block"]
-    blocked = rows.withColumn("block", F.expr(f"`{index}` div {block_rows}"))
+    blocked = rows.withColumn("block", block_of(index, block_rows))
     along_key = Window.partitionBy(key).orderBy("block")
     carried = (
         blocked.groupBy(block)
@@ -53,21 +46,17 @@ def number_newest_first(
 ) -> DataFrame:
     """Add ``position`` from 0: latest day first, no day last, then by a unique integer.
 
-    Unlike ``ranking.with_position`` this writes nothing down, which suits a whole feed. Only the
-    sizes of the blocks meet in one task, and the calendar bounds their number.
+    Unlike ``ranking.with_position`` this writes nothing down, which suits a whole feed. The sizes
+    of a day's blocks add up within the day, and only one total per day meets the others.
     """
     block = ["age", "block"]
-    blocked = rows.withColumns(
-        {
-            "age": F.coalesce(-F.unix_date(day), F.lit(2**31 - 1)),
-            "block": quantile_blocks(rows, tie_breaker, rows.count() // block_rows + 1),
-        }
-    )
-    starts = (
-        blocked.groupBy(block)
-        .count()
-        .select(*block, _sum_before("count", Window.orderBy(block)).alias("start"))
-    )
+    age = F.coalesce(-F.unix_date(day), F.lit(2**31 - 1))
+    blocked = rows.withColumns({"age": age, "block": block_of(tie_breaker, block_rows)})
+    sizes = blocked.groupBy(block).count()
+    days = sizes.groupBy("age").agg(F.sum("count").alias("count"))
+    days = days.select("age", _sum_before("count", Window.orderBy("age")).alias("newer"))
+    start = F.col("newer") + _sum_before("count", Window.partitionBy("age").orderBy("block"))
+    starts = sizes.join(days, "age").select(*block, start.alias("start"))
     place = F.row_number().over(Window.partitionBy(block).orderBy(tie_breaker)) - 1
     position = F.col("start") + place
     return blocked.join(starts, block).select(*rows.columns, position.alias("position"))
@@ -75,13 +64,3 @@ def number_newest_first(
 
 def _sum_before(amount: Column | str, order: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, -1)))
-
-
-def _bisect(column: str, cuts: Sequence[int], first: int = 0) -> str:
-    """Return SQL that counts the sorted cuts below the column's value by binary search."""
-    if not cuts:
-        return str(first)
-    half = len(cuts) // 2
-    below = _bisect(column, cuts[:half], first)
-    above = _bisect(column, cuts[half + 1 :], first + half + 1)
-    return f"IF(`{column}` <= {cuts[half]}, {below}, {above})"

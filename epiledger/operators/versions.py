@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.operators.blocks import BLOCK_ROWS, quantile_blocks
+from epiledger.operators.blocks import BLOCK_ROWS, block_of
 from epiledger.storage import write_table
 
 
@@ -51,13 +51,10 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], max_block_rows: int) -> D
     # Once written, the crowded keys have a known size, by which Spark decides to broadcast them.
     counts = rows.groupBy(*keys).count()
     crowded = write_table(counts.where(F.col("count") > max_block_rows), "crowded_keys")
-    crowded_rows = crowded.agg(F.sum("count")).first()[0]
-    if not crowded_rows:
-        return rows.withColumn("block", F.lit(None).cast("int"))
-    marked = rows.join(crowded, list(keys), "left")
-    is_crowded = F.col("count").isNotNull()
-    block = quantile_blocks(marked.where(is_crowded), "seq", crowded_rows // max_block_rows + 1)
-    return marked.withColumn("block", F.when(is_crowded, block)).drop("count")
+    if crowded.isEmpty():
+        return rows.withColumn("block", F.lit(None).cast("bigint"))
+    block = F.when(F.isnotnull("count"), block_of("seq", max_block_rows))
+    return rows.join(crowded, list(keys), "left").withColumn("block", block).drop("count")
 
 
 def _seams(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
