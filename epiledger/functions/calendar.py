@@ -58,5 +58,13 @@ def collect_days(day: Column) -> Column:
 
 
 def is_one_of_days(day: str, days: Sequence[str]) -> Column:
-    """Test a date column against days written as YYYY-MM-DD, in a form that scans can prune by."""
-    return F.col(day).isin([F.expr(f"DATE '{text}'") for text in days])
+    """Test a date column against days written as YYYY-MM-DD, in a form that scans can prune by.
+
+    A date that is pushed into a scan moves if it is one of the ten that the calendar skipped in
+    1582. So the days are compared as numbers, and only a range with that margin is pushed.
+    """
+    if not days:
+        return F.lit(False)
+    numbers = ", ".join(f"unix_date(DATE '{text}')" for text in days)
+    span = f"`{day}` BETWEEN DATE '{min(days)}' - 10 AND DATE '{max(days)}'"
+    return F.expr(f"{span} AND unix_date(`{day}`) IN ({numbers})")

@@ -1,24 +1,31 @@
-"""Loading the whole star schema: end to end, on top of history, after a stop and on a schedule."""
+"""Loading the whole star schema: end to end, on top of history, after a stop and on a schedule.
+
+A refused load leaves the tables as they were. A job logs the refusal and reports the store all the
+same, or raises ``LoadRefusedError`` if it is ``strict``.
+"""
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, FEEDS, VAX_STATE, Feed
+from epiledger.feeds import FEEDS, VAX_STATE, Feed
 from epiledger.functions.calendar import arrived_before
 from epiledger.operators.shaping import union_labelled
 from epiledger.plans.cleaning import clean_all
+from epiledger.session import run_together
 from epiledger.sources.extraction import READING_ORDER, Extraction, extract
 from epiledger.sources.landing import Landing
-from epiledger.storage import scratch_path
+from epiledger.storage import OwnFolder, scratch_path
 from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.controls import control_totals
+from epiledger.warehouse.schema import FACT_VAX_STATE
 from epiledger.warehouse.store import LoadRefusedError, Snapshot, Warehouse
-from epiledger.warehouse.table import UpsertResult
+from epiledger.warehouse.table import Table, UpsertResult
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +33,17 @@ log = logging.getLogger(__name__)
 RERUN_CUTOFFS = (date(2021, 12, 1), date(2022, 4, 1), None)
 
 
-def etl_end_to_end(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+def etl_end_to_end(
+    spark: SparkSession, landing: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Extract the three feeds, clean them and load the warehouse at ``output``; safe to repeat.
 
-    Returns every stored row. A refused load is logged and leaves the warehouse as it was.
+    Returns every stored row.
     """
     tables = Landing(spark, landing)
     warehouse = _warehouse(spark, output)
     extraction = extract(tables.sources(), tables.pages(), f"{warehouse.root}/extraction")
-    with refusal_logged():
+    with refusal_logged(strict):
         load_extraction(extraction, tables.locations(), warehouse)
     return warehouse.all_rows()
 
@@ -47,34 +56,45 @@ def load_extraction(
     return warehouse.load(clean_all(raw, locations, READING_ORDER))
 
 
-def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_star(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Upsert the cleaned feeds into a warehouse that starts from the snapshot's history.
 
-    Returns every stored row. A refused load is logged and leaves the warehouse as it was.
+    Returns every stored row.
     """
     warehouse = _warehouse(spark, output)
-    warehouse.seed(Snapshot(spark, data_dir))
-    with refusal_logged():
-        warehouse.load(clean_landed(Landing(spark, data_dir)))
+    load_onto_history(warehouse, data_dir, strict)
     return warehouse.all_rows()
 
 
-def load_star_restart(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop a load in the middle of a write, then run it again.
+def load_onto_history(warehouse: Warehouse, data_dir: str, strict: bool) -> None:
+    """Copy the folder's snapshot while its feeds are cleaned, and then load those."""
+    spark = warehouse.spark
+    jobs = {
+        "history": partial(warehouse.seed, Snapshot(spark, data_dir)),
+        "cleaned": partial(clean_landed, Landing(spark, data_dir)),
+    }
+    with refusal_logged(strict):
+        warehouse.load(run_together(spark, jobs)["cleaned"])
+
+
+def load_star_restart(
+    spark: SparkSession, landing: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Rehearse recovery: stop a load in the middle of a write, then run it again from the start.
 
-    The first run stores the dimension and the cases, and abandons the vaccinations after writing
-    their files. The returned control totals must equal those of an unbroken load.
+    The first run dies with the dimension and the cases stored and the vaccinations written but not
+    published. The second shares nothing with it but the folder. The returned control totals must
+    equal those of an unbroken load.
     """
-    stopped = _warehouse(spark, output)
-    restarted = Warehouse(spark, stopped.root)
-    cleaned = clean_landed(Landing(spark, landing))
-    with refusal_logged():
-        batches = stopped.check(cleaned)
-        for table in (stopped.dimension, stopped.facts[CASES]):
-            table.upsert(batches[table])
-        abandoned = stopped.facts[VAX_STATE].stage(cleaned[VAX_STATE])
-        log.info("Stopped before publishing %s; starting again.", abandoned.path)
-        restarted.load(cleaned)
+    doomed = _warehouse(spark, output)
+    doomed.facts[VAX_STATE] = _DyingTable(spark, doomed.root, FACT_VAX_STATE)
+    restarted = Warehouse(spark, doomed.root)
+    with refusal_logged(strict):
+        with suppress(InterruptedError):
+            doomed.load(clean_landed(Landing(spark, landing)))
+        restarted.load(clean_landed(Landing(spark, landing)))
     return control_totals(restarted.tables.values())
 
 
@@ -83,32 +103,39 @@ def scheduled_reruns(
     landing: str,
     output: str | None = None,
     cutoffs: Sequence[date | None] = RERUN_CUTOFFS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rerun the load as of several days, and log what each run inserted, changed or refused.
 
     A run cleans afresh all that had arrived before its cutoff, or everything for None, and so
-    absorbs late and corrected reports.
+    absorbs late and corrected reports. It also makes up for a refused run before it, so only the
+    refusal of the last one can fail the job.
     """
     tables = Landing(spark, landing)
     warehouse = _warehouse(spark, output)
     run_log = BatchLog(spark, f"{warehouse.root}/load_log")
     for run_no, cutoff in enumerate(cutoffs, start=1):
-        run_log.write(logged_load(warehouse, clean_landed(tables, cutoff), run_no), run_no)
+        with refusal_logged(strict and run_no == len(cutoffs)):
+            logged_load(warehouse, clean_landed(tables, cutoff), run_log, run_no)
     return run_log.read()
 
 
-def logged_load(warehouse: Warehouse, cleaned: Mapping[Feed, DataFrame], run_no: int) -> DataFrame:
-    """Attempt a load and describe it in one row per table.
-
-    The codes behind a refusal are written to the warehouse's ``refused_codes`` folder.
-    """
+def logged_load(
+    warehouse: Warehouse, cleaned: Mapping[Feed, DataFrame], run_log: BatchLog, run_no: int
+) -> None:
+    """Attempt a load and, even if it is refused, log it in one row per table."""
     try:
-        status, results = "loaded", warehouse.load(cleaned)
+        results = warehouse.load(cleaned)
     except LoadRefusedError as refusal:
-        log.error("Run %d: %s", run_no, refusal)
-        BatchLog(warehouse.spark, f"{warehouse.root}/refused_codes").write(refusal.orphans, run_no)
-        status = "refused"
-        results = {name: UpsertResult(rows) for name, rows in refusal.batch_rows.items()}
+        offered = {name: UpsertResult(rows) for name, rows in refusal.batch_rows.items()}
+        run_log.write(_run_report(warehouse, run_no, "refused", offered), run_no)
+        raise
+    run_log.write(_run_report(warehouse, run_no, "loaded", results), run_no)
+
+
+def _run_report(
+    warehouse: Warehouse, run_no: int, status: str, results: Mapping[str, UpsertResult]
+) -> DataFrame:
     counts = {
         name: warehouse.tables[name].read().agg(
             *(F.lit(value).cast("bigint").alias(field) for field, value in vars(result).items()),
@@ -140,9 +167,19 @@ def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 
 
 @contextmanager
-def refusal_logged() -> Iterator[None]:
-    """Log a refused load instead of raising, for a job that goes on to report the store."""
+def refusal_logged(strict: bool = False) -> Iterator[None]:
+    """Unless strict, log a refused load instead of raising, so that the job can go on."""
     try:
         yield
     except LoadRefusedError as refusal:
+        if strict:
+            raise
         log.error("%s", refusal)
+
+
+class _DyingTable(Table):
+    """A table whose writer stops after writing its files and before publishing them."""
+
+    def publish(self, staged: OwnFolder, *moves: Sequence[str] | None) -> None:
+        log.info("Stopping before %s is published.", staged.path)
+        raise InterruptedError(staged.path)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, CODE, DATE
+from epiledger.feeds import CASES, CODE, DATE, VAX_STATE
 from epiledger.functions.calendar import in_date_range
 from epiledger.functions.measures import (
     COVERAGE_TARGET_PCT,
@@ -24,7 +24,7 @@ from epiledger.operators.locations import allowed_only, with_population, without
 from epiledger.operators.profiles import summary_statistics
 from epiledger.operators.ranking import top_k, with_position
 from epiledger.operators.shaping import structs_to_rows, union_by_name, union_labelled
-from epiledger.operators.snapshots import earliest_date, latest_date, on_latest_date
+from epiledger.operators.snapshots import earliest_date, latest_date
 from epiledger.session import run_together
 from epiledger.sources.landing import Landing
 from epiledger.storage import scratch_path, write_table
@@ -145,7 +145,7 @@ def state_summary(
         )
         for statistic in columns["new_cases"]
     }
-    series = state_series(spark, store, code, start, end)
+    series = open_store(spark, store).reported(CASES, start, end).where(F.col(CODE) == code)
     return structs_to_rows(series, [], "statistic", statistics)
 
 
@@ -217,12 +217,21 @@ def publish_named_reports(
     output = output or scratch_path(spark, "reports")
 
     def publish(name: str) -> DataFrame:
-        return _cells(write_table(run_report(spark, name, store), name, output))
+        return as_cells(write_table(run_report(spark, name, store), name, output).drop("position"))
 
     published = run_together(spark, {name: partial(publish, name) for name in names})
     return union_labelled("report_name", published)
 
 
+def as_cells(report: DataFrame) -> DataFrame:
+    """Give each figure a row, keyed by its code, statistic or date, or else by 'all'."""
+    keys = [F.col(name) for name in (CODE, "statistic", DATE) if name in report.columns]
+    row_key = keys[0].cast("string") if keys else F.lit("all")
+    figures = [name for name, kind in report.dtypes if kind in ("double", "bigint")]
+    keyed = report.select(row_key.alias("row_key"), *(F.col(n).cast("double") for n in figures))
+    return keyed.unpivot("row_key", figures, "column_name", "cell_value")
+
+
 def peak_totals(cases: DataFrame) -> DataFrame:
     """Give each location the greatest value of each running total."""
     return cases.groupBy(CODE).agg(*(F.max(total).alias(total) for total in CASES.totals))
@@ -230,24 +239,15 @@ def peak_totals(cases: DataFrame) -> DataFrame:
 
 def peaks_and_vaccinated(star: Store) -> DataFrame:
     """Give each location its peak totals, latest ``fully_vaccinated`` and population."""
-    vaccinated = on_latest_date(star.vax_state()).select(CODE, "fully_vaccinated")
+    vaccinated = star.latest(VAX_STATE).select(CODE, "fully_vaccinated")
     peaks = peak_totals(without_rollup(star.cases()))
     return with_population(peaks.join(vaccinated, CODE, "left"), star.states())
 
 
 def _latest_coverage(star: Store) -> DataFrame:
-    covered = with_coverage(allowed_only(on_latest_date(star.vax_state()), star.states()))
+    covered = with_coverage(allowed_only(star.latest(VAX_STATE), star.states()))
     return covered.select(CODE, "pct_fully_vaccinated", "fully_vaccinated", "population")
 
 
 def _ranked_by(measure: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc(CODE)]
-
-
-def _cells(report: DataFrame) -> DataFrame:
-    row_key = F.col(CODE if CODE in report.columns else DATE).cast("string")
-    figures = [
-        name for name, kind in report.drop("position").dtypes if kind in ("double", "bigint")
-    ]
-    keyed = report.select(row_key.alias("row_key"), *(F.col(n).cast("double") for n in figures))
-    return keyed.unpivot("row_key", figures, "column_name", "cell_value")

@@ -1,9 +1,10 @@
 """Maintaining single tables: upserts, a backfill, an incremental refresh and a clustered copy."""
 
+import json
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, VAX_STATE
@@ -72,15 +73,25 @@ def backfill_case_totals(
 def incremental_case_refresh(
     spark: SparkSession, landing: str, output: str | None = None, cutoff: date = REFRESH_CUTOFF
 ) -> DataFrame:
-    """Refresh the cleaned cases with what arrived from the cutoff on; return only what changed.
+    """Refresh the cleaned cases with what has newly arrived, and return only what changed.
 
-    That includes days without a new submission whose imputed value, fill or average moved.
+    That includes days without a new submission whose imputed value, fill or average moved. A new
+    ``output`` starts from what arrived before the cutoff. Each refresh notes the last arrival that
+    it saw and the next goes on from there, so without new arrivals no row changes or is returned.
     """
     tables = Landing(spark, landing)
     raw = tables.raw(CASES)
     cleaned = CleanCaseTable(spark, output or scratch_path(spark, "refresh"), tables.locations())
-    cleaned.absorb(raw.where(arrived_before(cutoff)), batch_id=0)
-    changes = cleaned.absorb(raw.where(~arrived_before(cutoff)), batch_id=1)
+    if batch_id := cleaned.changes.next_id():
+        # The run before may have stopped between writing its changes down and applying them.
+        cleaned.absorb(raw.limit(0), batch_id - 1)
+    else:
+        cleaned.absorb(raw.where(arrived_before(cutoff)), batch_id)
+        batch_id += 1
+    seen = cleaned.changes.note(batch_id - 1)
+    arrivals = raw.where(_arrived_after(*json.loads(seen)) if seen else ~arrived_before(cutoff))
+    last = list(raw.agg(F.max("seq"), F.max("received_at").cast("string")).first())
+    changes = cleaned.absorb(arrivals, batch_id, seen if None in last else json.dumps(last))
     values = [name for name in CLEAN_CASES.columns if name not in CASES.keys]
     return changes.select(*CASES.keys, "outcome", *values)
 
@@ -100,6 +111,10 @@ def clustered_fact_write(spark: SparkSession, store: str, output: str | None = N
     return control_totals(copies, with_dates=True)
 
 
+def _arrived_after(seq: int, time: str) -> Column:
+    return (F.col("seq") > seq) | (F.col("received_at") > F.lit(time).cast("timestamp_ntz"))
+
+
 def _upsert_copy(
     spec: TableSpec,
     stored: DataFrame,

@@ -55,6 +55,14 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, target: Folder) -> None:
+        """Move a file to the same relative path in another folder, unless that was done before."""
+        source, destination = self._entry(name), target._entry(name)
+        if self._files.exists(source):
+            self._files.mkdirs(destination.getParent())
+            if not self._files.rename(source, destination):
+                raise OSError(f"Could not move {self.path}/{name} to {target.path}.")
+
     def _entry(self, name: str):
         return self._hadoop_path.suffix(f"/{name}")
 

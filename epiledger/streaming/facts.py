@@ -54,10 +54,10 @@ class FactUpserts(StreamJob):
         winners = allowed_only(final_submissions(batch, self.feed), self.locations)
         checked = self.table.check(self.hold(winners))
         self.table.upsert(checked, higher_seq_wins)
-        self.after_upsert(checked.months, batch_id)
+        self.after_upsert(checked.days, batch_id)
 
-    def after_upsert(self, months: Sequence[str], batch_id: int) -> None:
-        """Let a subclass refresh what depends on the months that a batch touched."""
+    def after_upsert(self, days: Sequence[str], batch_id: int) -> None:
+        """Let a subclass refresh what depends on the report dates that a batch touched."""
 
     def result(self) -> DataFrame:
         return self.table.read()

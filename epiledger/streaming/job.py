@@ -58,8 +58,8 @@ class StreamJob(ABC):
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files that appear in or below a folder, with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

@@ -20,7 +20,7 @@ class NationalCases(FactUpserts):
     """Keeps national daily counts in which a revision replaces the location's earlier figure.
 
     A running sum could not take a figure back. So the locations' current figures are stored, and
-    the months that a batch touches are summed again.
+    the days that a batch touches are summed again.
     """
 
     def __init__(self, locations: DataFrame, output: str | None = None):
@@ -30,10 +30,10 @@ class NationalCases(FactUpserts):
     def transform(self, stream: DataFrame) -> DataFrame:
         return without_rollup(super().transform(stream))
 
-    def after_upsert(self, months: Sequence[str], batch_id: int) -> None:
+    def after_upsert(self, days: Sequence[str], batch_id: int) -> None:
         sums = (F.sum(name).alias(name) for name in CASES.daily_measures)
-        days = self.table.read_months(months).groupBy(DATE)
-        self.updates.write(days.agg(F.count("*").alias("location_count"), *sums), batch_id)
+        by_day = self.table.read_days(days).groupBy(DATE)
+        self.updates.write(by_day.agg(F.count("*").alias("location_count"), *sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.updates.current([DATE])

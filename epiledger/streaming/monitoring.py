@@ -11,6 +11,7 @@ from epiledger.functions.series import running_total
 from epiledger.operators.locations import allowed_only, stream_with_is_allowed
 from epiledger.operators.submissions import has_key, with_typed_fields
 from epiledger.sources.landing import Landing
+from epiledger.storage import write_table
 from epiledger.streaming.job import StreamJob
 from epiledger.streaming.replay import feed_history, replay
 from epiledger.warehouse.batch_log import BatchLog
@@ -19,16 +20,13 @@ from epiledger.warehouse.table import Table, TableSpec
 # A location that is silent for longer than this has had an outage.
 MAX_SILENCE = timedelta(hours=72)
 
+_RUN = "first_received_at: timestamp_ntz, last_received_at: timestamp_ntz, submissions: bigint"
+
+# Runs lie days apart, so the calendar bounds how many a location's row holds.
 REPORTING_RUNS = TableSpec(
     "reporting_runs",
-    {
-        CODE: "string",
-        "first_received_at": "timestamp_ntz",
-        "last_received_at": "timestamp_ntz",
-        "submissions": "bigint",
-        "batch_id": "bigint",
-    },
-    keys=(CODE, "first_received_at"),
+    {CODE: "string", "runs": f"array<struct<{_RUN}>>", "batch_id": "bigint"},
+    keys=[CODE],
 )
 
 
@@ -75,7 +73,7 @@ class ReportingRuns(StreamJob):
 
     Unlike a session window, this shows a run while it is still open and lets a late row bridge
     two runs. A batch is first reduced to one span per location and day, so a location that floods
-    the feed weighs no more than any other.
+    the feed weighs no more than any other. Only the runs of the batch's own locations are merged.
     """
 
     def __init__(self, locations: DataFrame, output: str | None = None):
@@ -96,12 +94,15 @@ class ReportingRuns(StreamJob):
             F.max("received_at").alias("last_received_at"),
             F.count("*").alias("submissions"),
         )
-        runs = stored.drop("batch_id")
-        merged = merge_spans(runs.union(allowed_only(days, self.locations).select(runs.columns)))
-        self.table.publish(self.table.stage(merged.withColumn("batch_id", F.lit(batch_id))))
+        spans = write_table(allowed_only(days, self.locations), "current_spans", self.root)
+        earlier = stored.join(spans, CODE, "left_semi").select(CODE, F.inline("runs"))
+        merged = merge_spans(earlier.union(spans.select(earlier.columns)))
+        runs = F.sort_array(F.collect_list(F.struct(*merged.drop(CODE).columns)))
+        batch = merged.groupBy(CODE).agg(runs.alias("runs"), F.lit(batch_id).alias("batch_id"))
+        self.table.upsert(self.hold(batch))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.table.read().select(CODE, F.inline("runs"))
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

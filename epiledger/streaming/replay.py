@@ -1,7 +1,6 @@
 """Feeding landed history through a streaming job, to build its tables or to try a change."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from epiledger.feeds import Feed
 from epiledger.operators.submissions import require_columns
 from epiledger.sources.landing import Landing
-from epiledger.storage import Folder
 from epiledger.streaming.job import StreamJob, read_inbox
+from epiledger.warehouse.batch_log import BatchLog
 
 DELIVERIES = 3
 
@@ -24,15 +23,22 @@ class History:
     schema: str
     arrival: str
 
-    def spans(self, count: int) -> list[Column]:
-        """Cut the arrivals into equally long spans, which together hold every row once."""
-        first, last = self.rows.agg(F.min(self.arrival), F.max(self.arrival)).first()
-        if first is None:
-            return [F.lit(True)] * count
-        kind = self.rows.schema[self.arrival].dataType
-        cuts = [F.lit(str(first + (last - first) * n // count)).cast(kind) for n in range(1, count)]
-        is_after = [F.lit(True), *(F.col(self.arrival) > cut for cut in cuts), F.lit(False)]
-        return [start & ~end for start, end in pairwise(is_after)]
+    def deliver_next(self, inbox: BatchLog, deliveries: int) -> None:
+        """Add the next of so many equally long spans of arrivals, or after those all the rest.
+
+        A delivery notes where it ends and the next begins there, so no row is delivered twice.
+        """
+        number = inbox.next_id()
+        delivered = inbox.note(number - 1)
+        waiting = self.rows.where(self._is_after(delivered)) if delivered else self.rows
+        first, last = waiting.agg(F.min(self.arrival), F.max(self.arrival)).first()
+        if first is not None:
+            delivered = str(first + (last - first) // max(deliveries - number, 1))
+            waiting = waiting.where(~self._is_after(delivered))
+        inbox.write(waiting, number, delivered)
+
+    def _is_after(self, arrival: str) -> Column:
+        return F.col(self.arrival) > F.lit(arrival).cast(self.rows.schema[self.arrival].dataType)
 
 
 def feed_history(tables: Landing, feed: Feed) -> History:
@@ -45,19 +51,14 @@ def replay(job: StreamJob, *histories: History, deliveries: int = DELIVERIES) ->
     """Deliver each history to the job's inbox in order of arrival, and return the job's result.
 
     The job is started for each delivery and stops after it, so every delivery but the first
-    resumes from the checkpoint, just as a scheduled run does.
-
-    Raises:
-        FileExistsError: If the job already has an inbox, whose rows would all count twice.
+    resumes from the checkpoint, just as a scheduled run does. A replay into the same folder goes
+    on where the one before stopped, and takes in whatever has arrived later.
     """
-    inbox = Folder(job.spark, f"{job.root}/inbox")
-    if inbox.exists():
-        raise FileExistsError(f"{inbox.path} exists; replay into a new output folder.")
-    for spans in zip(*(history.spans(deliveries) for history in histories)):
+    inboxes = [BatchLog(job.spark, f"{job.root}/inbox/{history.name}") for history in histories]
+    for _ in range(max(deliveries - min(inbox.next_id() for inbox in inboxes), 1)):
         streams = []
-        for history, span in zip(histories, spans):
-            folder = f"{inbox.path}/{history.name}"
-            history.rows.where(span).write.mode("append").parquet(folder)
-            streams.append(read_inbox(job.spark, folder, history.schema))
+        for history, inbox in zip(histories, inboxes):
+            history.deliver_next(inbox, deliveries)
+            streams.append(read_inbox(job.spark, inbox.folder.path, history.schema))
         job.start(*streams).awaitTermination()
     return job.result()

@@ -4,23 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epiledger.storage import Folder
 
 _COMPLETE = "_COMPLETE"
+_NOTE = "_NOTE"
+_PREFIX = "batch_id="
 
 
 class BatchLog:
     """A Parquet table with one folder per numbered batch, readable once it has a batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch over any earlier attempt at it, and return it as read back."""
+    def write(self, rows: DataFrame, batch_id: int, note: str = "") -> DataFrame:
+        """Write a batch over any earlier attempt at it, and return it as read back.
+
+        The ``note`` is kept with it, for example to say how far its source had been read.
+        """
         batch = self._batch_folder(batch_id)
-        rows.write.mode("overwrite").parquet(batch.path)
+        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(batch.path)
+        if note:
+            batch.write_text(_NOTE, note)
         batch.write_text(_COMPLETE)
         return self.spark.read.schema(rows.schema).parquet(batch.path)
 
@@ -29,9 +38,19 @@ class BatchLog:
         batch = self._batch_folder(batch_id)
         return self.spark.read.parquet(batch.path) if batch.holds(_COMPLETE) else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read all batches, or those before a given one."""
-        rows = self.spark.read.parquet(self.folder.path)
+    def note(self, batch_id: int) -> str:
+        batch = self._batch_folder(batch_id)
+        return batch.read_text(_NOTE) if batch.holds(_NOTE) else ""
+
+    def next_id(self) -> int:
+        """Return the number after that of the last complete batch; 0 if there is none."""
+        names = (name for name in self.folder.names() if name.startswith(_PREFIX))
+        newest_first = sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
+        return next((n + 1 for n in newest_first if self._batch_folder(n).holds(_COMPLETE)), 0)
+
+    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """Read all batches, or those before a given one; a log without files needs a schema."""
+        rows = self.spark.read.load(self.folder.path, "parquet", schema)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
@@ -43,4 +62,4 @@ class BatchLog:
         return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
     def _batch_folder(self, batch_id: int) -> Folder:
-        return self.folder / f"batch_id={batch_id}"
+        return self.folder / f"{_PREFIX}{batch_id}"

@@ -1,14 +1,14 @@
 """Keeping the cleaned case table current without cleaning its whole history again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import CASES, CODE, DATE
+from epiledger.feeds import CASES, CODE, DATE, MONTH
+from epiledger.functions.calendar import collect_days, is_one_of_days, month_start
 from epiledger.functions.series import AVERAGE_ROWS, in_date_order
 from epiledger.operators.cleaning import clean_series
 from epiledger.operators.locations import allowed_only
 from epiledger.operators.merging import with_outcome
-from epiledger.operators.snapshots import earliest_date
 from epiledger.operators.submissions import ARRIVAL_ORDER, latest_submissions, usable_submissions
 from epiledger.storage import write_table
 from epiledger.warehouse.batch_log import BatchLog
@@ -18,94 +18,82 @@ from epiledger.warehouse.table import Table, TableSpec
 CLEAN_CASES = TableSpec(
     "clean_cases", {**FACT_CASES.columns, "population": "bigint"}, CASES.keys, monthly=True
 )
-
-# Sorting out the history pays once it is as large as this many batches.
-_LONG_HISTORY_BATCHES = 20
-
-# Long enough for a location that reports weekly to have seven earlier dates in it.
-_RECENT_DAYS = 63
+_REPORTED_DATES = TableSpec("reported_dates", {CODE: "string", "dates": "array<date>"}, [CODE])
 
 
 class CleanCaseTable:
     """A table that, after each batch, equals a full cleaning of all submissions so far.
 
-    Beside it lie the submissions that can still influence a repair, and each batch's changes for
-    consumers downstream.
+    Beside it lie each batch's changes for consumers downstream, the submissions that can still
+    influence a repair, by month, and each location's reported dates. Those dates tell which
+    months a batch needs, so no others are opened.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame):
         self.root = root
         self.locations = locations
         self.table = Table(spark, root, CLEAN_CASES)
-        self.submissions = BatchLog(spark, f"{root}/submissions")
         self.changes = BatchLog(spark, f"{root}/changes")
+        self._submissions = BatchLog(spark, f"{root}/submissions", partition_by=[MONTH])
+        self._reported_dates = Table(spark, root, _REPORTED_DATES)
 
-    def absorb(self, raw: DataFrame, batch_id: int) -> DataFrame:
+    def absorb(self, raw: DataFrame, batch_id: int, note: str = "") -> DataFrame:
         """Take in newly arrived raw rows; return the cleaned rows 'inserted' or 'changed'.
 
-        Batches are numbered consecutively. The changes are written down before they are applied,
-        so a retry of the last batch applies them again, instead of finding that nothing differs
-        any more and losing them.
+        Batches are numbered consecutively. The changes are written down, with the ``note``, before
+        they are applied. So a retry of the last batch applies them again, instead of finding that
+        nothing differs any more and losing them.
         """
         self.table.open_for_writing()
         changes = self.changes.completed(batch_id)
         if changes is None:
             latest = latest_submissions(usable_submissions(raw, CASES), CASES)
-            arrivals = self.submissions.write(latest, batch_id)
-            fresh = reclean(self._history_for(arrivals), arrivals, self.locations)
-            stored = self.table.read(start=earliest_date(arrivals))
-            differing = with_outcome(fresh, stored, CASES.keys).where("outcome != 'unchanged'")
-            changes = self.changes.write(differing, batch_id)
-        if self.changes.completed(batch_id + 1) is None:
+            arrivals = self._submissions.write(latest.withColumn(MONTH, month_start()), batch_id)
+            reach = write_table(self._reach(arrivals), "current_reach", self.root)
+            self._reported_dates.upsert(reach)
+            changes = self.changes.write(self._differing_rows(arrivals, reach), batch_id, note)
+        if self.changes.next_id() == batch_id + 1:
             self.table.upsert(changes)
         return changes
 
-    def _history_for(self, arrivals: DataFrame) -> DataFrame:
-        """Read the submissions that cleaning the arrivals may need, and few others.
+    def _reach(self, arrivals: DataFrame) -> DataFrame:
+        """Give each location with arrivals all its dates, the first touched and the first needed.
 
-        For nearly all locations the recent weeks are enough. Older submissions are kept just for
-        the stragglers, so what a batch shuffles does not grow with the history.
+        Cleaning only looks back, so earlier rows cannot change. Of those it needs seven reported
+        dates: six for the first average, and one more from which the oldest of these was imputed.
         """
-        arrived = arrivals.count()
-        if not arrived:
-            return arrivals
-        submissions = self.submissions.read()
-        if submissions.count() < _LONG_HISTORY_BATCHES * arrived:
-            return submissions
-        reach = _first_touched(arrivals)
-        usual_day = reach.agg(F.percentile_approx(F.unix_date("touched_from"), 0.05)).first()[0]
-        is_recent = F.col(DATE) >= F.date_from_unix_date(F.lit(usual_day - _RECENT_DAYS))
-        recent = submissions.where(is_recent)
-        served = (
-            recent.join(reach, CODE)
-            .where(F.col(DATE) < F.col("touched_from"))
-            .groupBy(CODE)
-            .agg(F.count_distinct(DATE).alias("earlier_dates"))
-            .where(F.col("earlier_dates") >= AVERAGE_ROWS)
+        known = F.coalesce("dates", "arrived")
+        first_needed = F.array_position("dates", F.col("touched_from")) - AVERAGE_ROWS
+        return (
+            arrivals.groupBy(CODE)
+            .agg(F.collect_set(DATE).alias("arrived"), F.min(DATE).alias("touched_from"))
+            .join(self._reported_dates.open_for_writing().read(), CODE, "left")
+            .withColumn("dates", F.sort_array(F.array_union(known, "arrived")))
+            .withColumn("needed_from", F.get("dates", F.greatest(first_needed - 1, F.lit(0))))
+            .drop("arrived")
         )
-        stragglers = write_table(reach.join(served, CODE, "anti"), "stragglers", self.root)
-        return recent.unionByName(submissions.where(~is_recent).join(stragglers, CODE, "semi"))
-
 
-def reclean(submissions: DataFrame, arrivals: DataFrame, locations: DataFrame) -> DataFrame:
-    """Clean each location that has arrivals, from the earliest date that they touch onwards.
-
-    Cleaning only looks back, so earlier rows cannot change. Of those it needs seven reported
-    dates: six for the first average, and one more from which the oldest of these was imputed.
-    """
-    is_touched = F.col(DATE) >= F.col("touched_from")
-    touched_no = F.min(F.when(is_touched, F.col("date_no"))).over(Window.partitionBy(CODE))
-    # A submission that was delivered in two batches must not act as its own previous row.
-    is_copy = F.lag("seq").over(in_date_order(ties=ARRIVAL_ORDER)).eqNullSafe(F.col("seq"))
-    needed = (
-        allowed_only(submissions.join(_first_touched(arrivals), CODE), locations)
-        .withColumns({"date_no": F.dense_rank().over(in_date_order()), "is_copy": is_copy})
-        .withColumn("dates_back", touched_no - F.col("date_no"))
-        .where(~F.col("is_copy") & (F.col("dates_back") <= AVERAGE_ROWS))
-    )
-    cleaned = clean_series(needed, CASES, extra_columns=["touched_from"])
-    return cleaned.where(is_touched).drop("touched_from")
-
-
-def _first_touched(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(CODE).agg(F.min(DATE).alias("touched_from"))
+    def _differing_rows(self, arrivals: DataFrame, reach: DataFrame) -> DataFrame:
+        """Clean each location from its first touched date on, and compare with the table."""
+        is_needed = F.col(DATE) >= F.col("needed_from")
+        is_touched = F.col(DATE) >= F.col("touched_from")
+        needed_months, touched_days = (
+            reach.withColumn(DATE, F.explode("dates"))
+            .where(is_needed)
+            .agg(collect_days(month_start()), collect_days(F.when(is_touched, F.col(DATE))))
+            .first()
+        )
+        # A submission that was delivered in two batches must not act as its own previous row.
+        is_copy = F.lag("seq").over(in_date_order(ties=ARRIVAL_ORDER)).eqNullSafe(F.col("seq"))
+        history = (
+            self._submissions.read(schema=arrivals.schema)
+            .where(is_one_of_days(MONTH, needed_months))
+            .join(allowed_only(reach.drop("dates"), self.locations), CODE)
+            .where(is_needed)
+            .withColumn("is_copy", is_copy)
+            .where("NOT is_copy")
+        )
+        cleaned = clean_series(history, CASES, extra_columns=["touched_from"])
+        fresh = cleaned.where(is_touched).drop("touched_from")
+        stored = self.table.read_days(touched_days)
+        return with_outcome(fresh, stored, CASES.keys).where("outcome != 'unchanged'")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiledger.feeds import CASES, CODE, DATE, FEEDS, VAX_NATIONAL, VAX_STATE, Feed
 from epiledger.functions.calendar import in_date_range
 from epiledger.operators.cleaning import with_case_averages, with_daily_doses
 from epiledger.operators.constraints import orphan_keys
 from epiledger.operators.shaping import union_labelled
+from epiledger.operators.snapshots import on_latest_date
 from epiledger.session import run_together
 from epiledger.storage import Folder, write_table
+from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.schema import DIM_STATE, FACTS, reported_facts
 from epiledger.warehouse.table import CheckedBatch, Table, UpsertResult
 
-_CODES_IN_MESSAGE = 50
-
 
 class StoreNotFoundError(FileNotFoundError):
     """A location holds neither a warehouse nor a snapshot."""
@@ -29,41 +31,76 @@ class LoadRefusedError(ValueError):
     """A load would have left vaccinations whose code is not in the dimension.
 
     Attributes:
-        orphans: All such codes; the message names the first few.
+        orphans: All such codes, as written to the folder that the message names.
         batch_rows: The number of rows that were offered to each table.
     """
 
-    def __init__(self, examples: list[str], orphans: DataFrame, batch_rows: Mapping[str, int]):
-        super().__init__(f"Load refused: vaccinations without cases, for codes like {examples}.")
+    def __init__(self, orphans: DataFrame, folder: str, batch_rows: Mapping[str, int]):
+        count, example = orphans.agg(F.count("*"), F.min(CODE)).first()
+        super().__init__(
+            f"Load refused: {count} codes, such as {example!r}, have vaccinations but no cases. "
+            f"All are listed in {folder}."
+        )
         self.orphans = orphans
         self.batch_rows = batch_rows
 
 
-class Warehouse:
-    """The four tables of the star schema under one root folder."""
+class Store(ABC):
+    """What reports read.
+
+    Averages and daily doses are derived on the fly, and only if a query uses them. Those that a
+    load stored will not do: they are null in older history and know nothing of it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.dimension = Table(spark, root, DIM_STATE)
-        self.facts = {feed: Table(spark, root, spec) for feed, spec in FACTS.items()}
-        self.tables = {table.spec.name: table for table in (self.dimension, *self.facts.values())}
 
+    @abstractmethod
     def states(self) -> DataFrame:
-        return self.dimension.read()
+        """Read each code with its population."""
+
+    @abstractmethod
+    def reported(self, feed: Feed, start: date | None = None, end: date | None = None) -> DataFrame:
+        """Read a feed's facts without derived columns, optionally in a range of report dates."""
 
-    def reported(self, feed: Feed) -> DataFrame:
-        """Read a feed's facts without their derived columns."""
-        return self.facts[feed].read().select(*reported_facts(feed).columns)
+    def latest(self, feed: Feed) -> DataFrame:
+        """Read the reported facts of the table's latest date."""
+        return on_latest_date(self.reported(feed))
 
     def cases(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        return self.facts[CASES].read(start, end)
+        # Averages look back, so only the end of the range can be applied before them.
+        return with_case_averages(self.reported(CASES, end=end)).where(in_date_range(start, None))
 
     def vax_state(self) -> DataFrame:
-        return self.facts[VAX_STATE].read()
+        return self.reported(VAX_STATE)
 
     def vax_national(self) -> DataFrame:
-        return self.facts[VAX_NATIONAL].read()
+        return with_daily_doses(self.reported(VAX_NATIONAL))
+
+
+class Warehouse(Store):
+    """The four tables of the star schema under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.dimension = Table(spark, root, DIM_STATE)
+        self.facts = {feed: Table(spark, root, spec) for feed, spec in FACTS.items()}
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {table.spec.name: table for table in (self.dimension, *self.facts.values())}
+
+    def states(self) -> DataFrame:
+        return self.dimension.read()
+
+    def reported(self, feed: Feed, start: date | None = None, end: date | None = None) -> DataFrame:
+        return self.facts[feed].read(start, end).select(*reported_facts(feed).columns)
+
+    def latest(self, feed: Feed) -> DataFrame:
+        table = self.facts[feed]
+        newest = table.read_last_month() if table.spec.monthly else table.read()
+        return on_latest_date(newest.select(*reported_facts(feed).columns))
 
     def all_rows(self) -> DataFrame:
         """Read all four tables as one, told apart by ``table_name``."""
@@ -85,7 +122,8 @@ class Warehouse:
     def check(self, cleaned: Mapping[Feed, DataFrame]) -> dict[Table, CheckedBatch]:
         """Create absent tables and verify all keys of a load, without writing a row.
 
-        The dimension grows from the case feed alone, so only vaccinations can be orphaned.
+        The dimension grows from the case feed alone, so only vaccinations can be orphaned. Each
+        refusal adds a batch with all its codes to the folder ``refused_codes``.
 
         Raises:
             KeyViolationError: If a key is null or repeated.
@@ -97,12 +135,12 @@ class Warehouse:
         offered = {self.dimension: states} | {self.facts[feed]: cleaned[feed] for feed in FEEDS}
         orphans = orphan_keys(cleaned[VAX_STATE], states.unionByName(self.states()), CODE)
         checks = {table: partial(table.check, rows) for table, rows in offered.items()}
-        checks["orphans"] = partial(orphans.orderBy(CODE).take, _CODES_IN_MESSAGE)
-        batches = run_together(self.spark, checks)
-        examples = [row[CODE] for row in batches.pop("orphans")]
-        if examples:
+        batches = run_together(self.spark, checks | {"orphans": orphans.count})
+        if batches.pop("orphans"):
+            refusals = BatchLog(self.spark, f"{self.root}/refused_codes")
+            recorded = refusals.write(orphans, refusals.next_id())
             counts = {table.spec.name: batch.row_count for table, batch in batches.items()}
-            raise LoadRefusedError(examples, orphans, counts)
+            raise LoadRefusedError(recorded, refusals.folder.path, counts)
         return batches
 
     def load(self, cleaned: Mapping[Feed, DataFrame]) -> dict[str, UpsertResult]:
@@ -116,40 +154,19 @@ class Warehouse:
         return results | run_together(self.spark, upserts)
 
 
-class Snapshot:
-    """A read-only export of a warehouse: ``stored_*.parquet`` with reported measures only.
-
-    It is read like a warehouse. Averages are derived on the fly, and only if a query uses them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+class Snapshot(Store):
+    """A read-only export of a warehouse: ``stored_*.parquet`` with reported measures only."""
 
     def states(self) -> DataFrame:
         return self._read("states", DIM_STATE.schema)
 
-    def reported(self, feed: Feed) -> DataFrame:
-        return self._read(feed.name, reported_facts(feed).schema)
-
-    def cases(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        # Averages look back, so only the end of the range can be applied before them.
-        history = self.reported(CASES).where(in_date_range(None, end))
-        return with_case_averages(history).where(in_date_range(start, None))
-
-    def vax_state(self) -> DataFrame:
-        return self.reported(VAX_STATE)
-
-    def vax_national(self) -> DataFrame:
-        return with_daily_doses(self.reported(VAX_NATIONAL))
+    def reported(self, feed: Feed, start: date | None = None, end: date | None = None) -> DataFrame:
+        return self._read(feed.name, reported_facts(feed).schema).where(in_date_range(start, end))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/stored_{name}.parquet")
 
 
-Store = Warehouse | Snapshot
-
-
 def open_store(spark: SparkSession, location: str) -> Store:
     """Open the warehouse or snapshot at a location for reading.
 

@@ -1,13 +1,14 @@
 """Keyed Parquet tables that take repeatable upserts.
 
-An upsert merges only the months that its batch touches, and overwrites only those in which a row
-changed. The merged months are staged first, since overwriting is not atomic: should the
-application die in the middle of it, the next writer finishes from the staged copy. A table has
-one writer at a time.
+An upsert rewrites only the files that hold a key of its batch, so its cost follows the batch and
+not the table. The merged rows are written once, aside, and then published by moving files. Should
+the application die between two moves, the next writer finishes them. Replaced files go to
+``root/_replaced`` and are never deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.feeds import MONTH
+from epiledger.feeds import CODE, DATE, MONTH
 from epiledger.functions.calendar import collect_days, in_date_range, is_one_of_days, month_start
 from epiledger.operators.constraints import count_keys
 from epiledger.operators.merging import Resolver, batch_wins, merge_rows, stored_wins
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 _ROWS_PER_PAGE = 2000
 
 _SCHEMA_FILE = "schema.txt"
+_MOVES_FILE = "moves.json"
 _READY = "ready"
 _RECOVERED = "recovered"
 
@@ -45,13 +47,15 @@ class SchemaMismatchError(ValueError):
 class TableSpec:
     """A table's name, its columns with their SQL types, and its key.
 
-    A monthly table has one folder per month of its report date.
+    A monthly table has one folder per month of its report date. ``file_rows`` bounds a file, and
+    with it what one changed row costs to rewrite.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: Sequence[str]
     monthly: bool = False
+    file_rows: int = 2_000_000
 
     @property
     def schema(self) -> str:
@@ -63,11 +67,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class CheckedBatch:
-    """Rows in a table's layout whose keys are known to be sound, and the months they touch."""
+    """Rows in a table's layout whose keys are known to be sound.
+
+    ``days`` are their report dates if the table is monthly, and ``codes`` their least and greatest
+    code if it has any. Scans skip whatever lies outside both.
+    """
 
     rows: DataFrame
     row_count: int
-    months: Sequence[str]
+    days: Sequence[str]
+    codes: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -87,6 +96,7 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
         self._meta = Folder(spark, f"{root}/_meta/{spec.name}")
+        self._replaced = Folder(spark, f"{root}/_replaced/{spec.name}")
         self._partitioning = [MONTH] if spec.monthly else []
         self._sort_order = [*self._partitioning, *spec.keys]
 
@@ -104,22 +114,27 @@ class Table:
         for staged in (self._meta / name for name in entries if name != _SCHEMA_FILE):
             if staged.holds(_READY) and not staged.holds(_RECOVERED):
                 log.warning("Finishing the interrupted write in %s", staged.path)
-                self._overwrite(self._scan(f"{staged.path}/rows"))
+                self._move_files(staged)
                 staged.write_text(_RECOVERED)
         return self
 
     def read(self, start: date | Column | None = None, end: date | None = None) -> DataFrame:
         """Read the table, or a range of report dates without opening other months."""
-        rows = self._scan(self.folder.path).where(in_date_range(start, end))
+        rows = self._scan().where(in_date_range(start, end))
         if self.spec.monthly and start is not None:
             rows = rows.where(F.col(MONTH) >= month_start(F.lit(start)))
         if self.spec.monthly and end is not None:
             rows = rows.where(F.col(MONTH) <= end)
         return rows.select(*self.spec.columns)
 
-    def read_months(self, months: Sequence[str]) -> DataFrame:
-        """Read the months that start on the given YYYY-MM-DD; a table without any is read whole."""
-        return self._only(months, self._scan(self.folder.path)).select(*self.spec.columns)
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """Read a monthly table's rows on the given YYYY-MM-DD, without opening other months."""
+        return self._scan().where(_on_days(days)).select(*self.spec.columns)
+
+    def read_last_month(self) -> DataFrame:
+        """Read a monthly table's newest folder, which holds its latest date."""
+        last = [name.removeprefix(f"{MONTH}=") for name in _data_entries(self.folder)[-1:]]
+        return self._scan().where(is_one_of_days(MONTH, last)).select(*self.spec.columns)
 
     def check(self, batch: DataFrame) -> CheckedBatch:
         """Align a batch to the table's columns and verify its keys, without writing anything.
@@ -129,13 +144,15 @@ class Table:
         """
         rows = self._in_layout(batch)
         example = F.when(F.col("violation").isNotNull(), F.struct("violation", *self.spec.keys))
+        codes = [F.min(CODE), F.max(CODE)] if CODE in self.spec.keys else []
         found = (
             count_keys(rows, self.spec.keys)
             .agg(
                 F.count("*").alias("row_count"),
                 F.count("violation").alias("violations"),
                 F.min(example).alias("example"),
-                (collect_days(month_start()) if self.spec.monthly else F.array()).alias("months"),
+                (collect_days(F.col(DATE)) if self.spec.monthly else F.array()).alias("days"),
+                F.array(*codes).alias("codes"),
             )
             .first()
         )
@@ -144,7 +161,7 @@ class Table:
                 f"The batch for {self.spec.name} has {found.violations} unsound keys, "
                 f"such as {found.example.asDict()}."
             )
-        return CheckedBatch(rows, found.row_count, sorted(found.months))
+        return CheckedBatch(rows, found.row_count, sorted(found.days), found.codes)
 
     def upsert(
         self, batch: DataFrame | CheckedBatch, resolve: Resolver = batch_wins
@@ -158,10 +175,10 @@ class Table:
         self.open_for_writing()
         if not batch.row_count:
             result = UpsertResult(0)
-        elif self._holds_rows_of(batch.months):
-            result = self._merge(batch, resolve)
+        elif touched := self._files_with_keys_of(batch):
+            result = self._merge(batch, touched, resolve)
         else:
-            self._overwrite(batch.rows.repartitionByRange(*self._sort_order))
+            self._append(batch.rows)
             result = UpsertResult(batch.row_count, inserted=batch.row_count)
         log.info("%s: %s", self.spec.name, result)
         return result
@@ -169,72 +186,102 @@ class Table:
     def seed(self, rows: DataFrame, resolve: Resolver = stored_wins) -> None:
         """Fill a table with history that is unique by key, such as a copy of another table.
 
-        By default the rows that the table already holds win, so seeding again completes an
-        interrupted copy and undoes no later upsert.
+        By default the rows that the table already holds win, so seeding again undoes no upsert.
         """
         self.open_for_writing()
-        if self._data_entries():
+        if _data_entries(self.folder):
             self.upsert(rows, resolve)
         else:
-            self._overwrite(self._in_layout(rows).repartitionByRange(*self._sort_order))
+            self._append(self._in_layout(rows))
 
     def stage(self, rows: DataFrame) -> OwnFolder:
-        """Write rows aside. Readers do not see them, and they are void until published."""
+        """Write rows aside as the table's files. They are unseen and void until published."""
         staged = OwnFolder(self._meta, "staged")
-        self._in_layout(rows).write.parquet(f"{staged.path}/rows")
+        (
+            self._in_layout(rows)
+            .sortWithinPartitions(*self._sort_order)
+            .write.option("maxRecordsPerFile", self.spec.file_rows)
+            .option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+            .partitionBy(*self._partitioning)
+            .parquet(f"{staged.path}/rows")
+        )
         return staged
 
-    def publish(self, staged: OwnFolder, months: Sequence[str] | None = None) -> None:
-        """Replace the table, or the given months of a monthly one, with the staged rows."""
+    def publish(
+        self, staged: OwnFolder, replaced: Sequence[str] = (), months: Sequence[str] | None = None
+    ) -> None:
+        """Put the staged files in place of the ``replaced`` ones, in all months or those given."""
+        folders = ("",) if months is None else tuple(f"{MONTH}={month}/" for month in months)
+        moves = {
+            "out": [name for name in replaced if name.startswith(folders)],
+            "in": [name for name in self._files_in(staged / "rows") if name.startswith(folders)],
+        }
+        staged.write_text(_MOVES_FILE, json.dumps(moves))
         staged.write_text(_READY)
-        self._overwrite(self._only(months, self._scan(f"{staged.path}/rows")))
+        self._move_files(staged)
         staged.remove(first=_READY)
 
-    def _merge(self, batch: CheckedBatch, resolve: Resolver) -> UpsertResult:
-        stored = self._only(batch.months, self._scan(self.folder.path))
+    def _append(self, rows: DataFrame) -> None:
+        self.publish(self.stage(rows.repartitionByRange(*self._sort_order)))
+
+    def _merge(self, batch: CheckedBatch, touched: list[str], resolve: Resolver) -> UpsertResult:
         outcome = F.col("merge_outcome")
         inserted, changed = outcome == "inserted", outcome == "changed"
         figures = [F.count_if(inserted).alias("inserted"), F.count_if(changed).alias("changed")]
         if self.spec.monthly:
             figures.append(collect_days(F.when(inserted | changed, F.col(MONTH))).alias("months"))
         observation = Observation()
-        merged = merge_rows(stored, batch.rows, self._sort_order, resolve)
+        merged = merge_rows(self._scan(touched), batch.rows, self._sort_order, resolve)
         staged = self.stage(merged.observe(observation, *figures))
         seen = observation.get
         if seen["inserted"] or seen["changed"]:
-            self.publish(staged, seen.get("months"))
+            self.publish(staged, touched, seen.get("months"))
         else:
             staged.remove(first=_READY)
         return UpsertResult(batch.row_count, seen["inserted"], seen["changed"])
 
+    def _files_with_keys_of(self, batch: CheckedBatch) -> list[str]:
+        """Look the batch's keys up, reading only key columns and only where they can be."""
+        if not _data_entries(self.folder):
+            return []
+        keys = list(self.spec.keys)
+        stored = self._scan()
+        if batch.days:
+            stored = stored.where(_on_days(batch.days))
+        if batch.codes:
+            stored = stored.where(F.col(CODE).between(*batch.codes))
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(self._partitioning))
+        matches = stored.select(*keys, name.alias("file")).join(batch.rows, keys, "left_semi")
+        return matches.agg(F.collect_set("file")).first()[0]
+
+    def _move_files(self, staged: Folder) -> None:
+        moves, rows = json.loads(staged.read_text(_MOVES_FILE)), staged / "rows"
+        for name in moves["out"]:
+            self.folder.move(name, self._replaced)
+        for name in moves["in"]:
+            rows.move(name, self.folder)
+
+    def _files_in(self, folder: Folder) -> list[str]:
+        entries = _data_entries(folder)
+        if not self.spec.monthly:
+            return entries
+        return [f"{month}/{name}" for month in entries for name in _data_entries(folder / month)]
+
     def _in_layout(self, rows: DataFrame) -> DataFrame:
         aligned = align(rows, self.spec.columns)
         return aligned.withColumn(MONTH, month_start()) if self.spec.monthly else aligned
 
-    def _only(self, months: Sequence[str] | None, rows: DataFrame) -> DataFrame:
-        if months is None or not self.spec.monthly:
-            return rows
-        return rows.where(is_one_of_days(MONTH, months))
+    def _scan(self, files: Sequence[str] = ("",)) -> DataFrame:
+        partition = f", {MONTH} date" if self.spec.monthly else ""
+        reader = self.spark.read.schema(self.spec.schema + partition)
+        paths = [f"{self.folder.path}/{name}" for name in files]
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def _data_entries(self) -> set[str]:
-        return {name for name in self.folder.names() if not name.startswith(("_", "."))}
 
-    def _holds_rows_of(self, months: Sequence[str]) -> bool:
-        entries = self._data_entries()
-        if self.spec.monthly:
-            entries &= {f"{MONTH}={month}" for month in months}
-        return bool(entries)
+def _data_entries(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
-    def _scan(self, path: str) -> DataFrame:
-        partition = f", {MONTH} date" if self.spec.monthly else ""
-        return self.spark.read.schema(self.spec.schema + partition).parquet(path)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        (
-            rows.sortWithinPartitions(*self._sort_order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-            .partitionBy(*self._partitioning)
-            .parquet(self.folder.path)
-        )
+def _on_days(days: Sequence[str]) -> Column:
+    months = sorted({f"{day[:-2]}01" for day in days})
+    return is_one_of_days(MONTH, months) & is_one_of_days(DATE, days)

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from epiledger import CASES, VAX_STATE, Landing, Warehouse
+from epiledger import CASES, VAX_STATE, Landing, Warehouse, clean_feed
 from epiledger.plans import deliveries, loading, upserts
+from epiledger.warehouse.incremental import CLEAN_CASES
 from epiledger.warehouse.store import LoadRefusedError
-from epiledger.warehouse.table import UpsertResult
+from epiledger.warehouse.table import Table, UpsertResult
 from tests.comparing import assert_same, column, sorted_rows
-from tests.tables import data_files, write_tables
+from tests.tables import data_files, day, submitted, write_tables
 from tests.worked_example import RAW_CASES, RAW_VAX_STATE, TABLES, stamp
 
 # VI sends vaccinations in February, and its first cases only in April.
@@ -40,6 +41,17 @@ def test_an_orphan_code_refuses_the_load_before_any_row_is_written(spark, tmp_pa
     assert warehouse.all_rows().isEmpty()
 
 
+def test_a_refusal_records_all_its_codes(spark, tmp_path):
+    codes = [f"C{n:02}" for n in range(70)]
+    data_dir = write_tables(
+        tmp_path / "landing",
+        locations=[(code, 1) for code in codes],
+        raw_vax_state=submitted([(stamp(1), code, *["1"] * 6) for code in codes]),
+    )
+    assert loading.load_star(spark, data_dir, str(tmp_path)).isEmpty()
+    assert sorted(column(spark.read.parquet(f"{tmp_path}/refused_codes"), "state_code")) == codes
+
+
 @pytest.mark.parametrize(("stored_code", "rows_after"), [("VI", 36), ("PR", 1)])
 def test_only_a_stored_code_may_vaccinate_without_cases(spark, tmp_path, stored_code, rows_after):
     data_dir = write_tables(tmp_path, **WITH_ORPHAN, stored_states=[(stored_code, 5)])
@@ -86,7 +98,6 @@ def test_a_load_whose_tasks_fail_can_be_run_again(spark, example_dir, example_wa
         upserts.upsert_case_facts,
         upserts.backfill_case_totals,
         upserts.clustered_fact_write,
-        upserts.incremental_case_refresh,
         deliveries.export_fallback_csv,
     ],
 )
@@ -94,3 +105,29 @@ def test_running_a_job_again_on_its_output_changes_nothing(spark, odd_dir, tmp_p
     first = job(spark, odd_dir, str(tmp_path)).toArrow()
     assert first.num_rows
     assert_same(job(spark, odd_dir, str(tmp_path)), first)
+
+
+def test_each_refresh_takes_in_what_arrived_since_the_last(spark, tmp_path, monkeypatch):
+    landing, output = tmp_path / "landing", str(tmp_path / "refresh")
+    upsert = Table.upsert
+
+    def refresh(arrived: int) -> list[tuple]:
+        landed = TABLES | {"raw_cases": RAW_CASES[:arrived]}
+        tables = Landing(spark, write_tables(landing, **landed))
+        changes = upserts.incremental_case_refresh(spark, tables.root, output, cutoff=day(1))
+        expected = clean_feed(tables.raw(CASES), CASES, tables.locations())
+        assert_same(Table(spark, output, CLEAN_CASES).read(), expected)
+        return [row[1:3] for row in sorted_rows(changes)]
+
+    def die_before_applying(table, *arguments):
+        if table.spec == CLEAN_CASES and not arguments[0].isEmpty():
+            raise InterruptedError
+        return upsert(table, *arguments)
+
+    assert refresh(4) == [(day(n), "inserted") for n in range(1, 5)]
+    assert refresh(6) == [(day(4), "changed"), (day(5), "inserted")]
+    assert refresh(6) == []
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", die_before_applying)
+        refresh(7)
+    assert refresh(8) == [(day(7), "inserted")]

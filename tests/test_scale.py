@@ -9,8 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from epiledger import CASES, VAX_STATE, Landing, clean_feed
-from epiledger.operators.blocks import number_newest_first, quantile_blocks, with_sums_before
+from epiledger import CASES, VAX_STATE, Landing, Warehouse, clean_feed
+from epiledger.operators.blocks import block_of, number_newest_first, with_sums_before
 from epiledger.operators.locations import stream_with_is_allowed, with_is_allowed
 from epiledger.operators.ranking import with_position
 from epiledger.operators.submissions import with_typed_fields
@@ -24,6 +24,14 @@ from tests.plans import physical_plan, shuffle_count
 from tests.tables import day, frame, submitted
 
 
+def spoil(folder: Path, month: str) -> None:
+    """Corrupt a month's files on purpose, so that any scan of them fails."""
+    files = list(folder.rglob(f"report_month={month}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt")
+
+
 @pytest.mark.parametrize("feed", [CASES, VAX_STATE], ids=lambda feed: feed.name)
 def test_cleaning_thins_out_a_hot_location_before_any_shuffle(spark, configure, small_dir, feed):
     tables = Landing(spark, small_dir)
@@ -57,7 +65,17 @@ def test_the_drill_down_filters_in_the_scan(spark, configure, example_warehouse)
     plan = physical_plan(reports.state_series(spark, example_warehouse))
     assert "EqualTo(state_code,CA)" in plan
     assert "PartitionFilters: [isnotnull(report_month" in plan
-    assert "total_cases" not in plan and "Window" not in plan
+    assert "total_cases" not in plan
+    summary = physical_plan(reports.state_summary(spark, example_warehouse))
+    assert "Window" not in summary and "rangepartitioning" not in summary
+
+
+def test_the_latest_date_is_sought_in_the_newest_month_only(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [("A", day(5)), ("A", day(36)), ("B", day(37))]
+    warehouse.facts[VAX_STATE].seed(frame(spark, "state_code string, report_date date", rows))
+    spoil(tmp_path, "2021-01-01")
+    assert column(warehouse.latest(VAX_STATE), "state_code") == ["B"]
 
 
 def test_positions_run_on_across_partitions(spark, configure):
@@ -67,10 +85,11 @@ def test_positions_run_on_across_partitions(spark, configure):
     assert sorted_rows(numbered) == [(n + 1, 999 - n) for n in range(1000)]
 
 
-def test_blocks_are_even_however_the_values_are_spread(spark):
-    rows = spark.range(10_000).select((F.col("id") * F.col("id") * F.col("id")).alias("seq"))
-    sizes = column(rows.groupBy(quantile_blocks(rows, "seq", 20)).count(), "count")
-    assert len(sizes) == 20 and max(sizes) < 650
+def test_blocks_are_bounded_and_in_order_however_the_values_are_spread(spark):
+    values = sorted({*range(-200, 200), *(n**3 for n in range(-999, 999)), -(2**63), 2**63 - 1})
+    rows = frame(spark, "seq bigint", list(zip(values)))
+    blocks = column(rows.select(block_of("seq", 20).alias("block")), "block")
+    assert blocks == sorted(blocks) and max(map(blocks.count, blocks)) == 20
 
 
 def test_a_hot_day_is_numbered_in_blocks(spark):
@@ -109,7 +128,7 @@ def test_versions_are_the_same_in_blocks_of_any_size(spark, max_block_rows):
     assert sorted_rows(versions) == sorted(expected)
 
 
-def test_a_small_batch_takes_old_history_only_for_the_locations_that_need_it(spark, tmp_path):
+def test_a_batch_opens_only_the_months_that_its_locations_need(spark, tmp_path):
     reported = {"DAILY": range(200), "WEEKLY": range(3, 200, 7), "BACK": [*range(20), 190, 191]}
     history = [(code, number) for code in reported for number in reported[code]]
     arriving = [(code, 200) for code in (*reported, "NEW")]
@@ -119,10 +138,10 @@ def test_a_small_batch_takes_old_history_only_for_the_locations_that_need_it(spa
 
     cleaned = CleanCaseTable(spark, str(tmp_path), locations)
     cleaned.absorb(raw.where(F.col("seq") <= len(history)), 0)
+    for month in (2, 3, 4):
+        spoil(tmp_path / "submissions", f"2021-0{month}-01")
     cleaned.absorb(raw.where(F.col("seq") > len(history)), 1)
     assert_same(cleaned.table.read(), clean_feed(raw, CASES, locations))
-    stragglers = spark.read.parquet(str(tmp_path / "stragglers"))
-    assert sorted(column(stragglers, "state_code")) == ["BACK", "NEW"]
 
 
 def test_locations_too_large_to_broadcast_are_joined_by_salt(spark, odd_dir):

@@ -22,7 +22,7 @@ from epiledger.streaming.job import read_inbox
 from epiledger.streaming.live_figures import LatestCoverage, NationalCases
 from epiledger.streaming.monitoring import FeedHealth, ReportingRuns, stream_feed_health
 from tests.comparing import assert_same, column, run_sql, sorted_rows
-from tests.tables import frame
+from tests.tables import data_files, frame
 
 JOBS = {
     "stream_validate_cases": (CaseValidation, [CASES]),
@@ -109,14 +109,35 @@ def test_the_cleaned_table_is_right_after_every_batch(spark, example_dir, tmp_pa
         query.stop()
 
 
-def test_the_quarantine_keeps_raw_text_and_a_replay_needs_a_new_folder(
-    spark, example_dir, tmp_path
+def test_a_stopped_replay_resumes_and_the_quarantine_keeps_raw_text(
+    spark, example_dir, tmp_path, monkeypatch
 ):
-    stream_validate_cases(spark, example_dir, str(tmp_path))
+    absorb = CaseValidation.absorb
+
+    def absorb_and_die_in_the_second(job, batch, batch_id):
+        absorb(job, batch, batch_id)
+        if batch_id == 1:
+            raise InterruptedError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(CaseValidation, "absorb", absorb_and_die_in_the_second)
+        stream_validate_cases(spark, example_dir, str(tmp_path))
+    expected = run_sql(example_dir, load_spec("stream_validate_cases"))
+    for _ in range(2):
+        assert_same(stream_validate_cases(spark, example_dir, str(tmp_path)), expected)
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert column(quarantine.where("status = 'bad_date'"), "submission_date") == ["garbage"]
-    with pytest.raises(FileExistsError):
-        stream_validate_cases(spark, example_dir, str(tmp_path))
+
+
+def test_a_batch_leaves_the_runs_of_other_locations_alone(spark, example_dir, tmp_path):
+    job = ReportingRuns(Landing(spark, example_dir).locations(), str(tmp_path))
+    files = []
+    for batch_id, code in enumerate(["GU", "WY", "WY"]):
+        rows = [(code, datetime(2021, 3, 12))]
+        job.absorb(frame(spark, "state_code string, received_at timestamp_ntz", rows), batch_id)
+        files.append(data_files(tmp_path / "reporting_runs"))
+    assert files[0] < files[2]
+    assert column(job.result().orderBy("state_code"), "submissions") == [1, 2]
 
 
 def test_a_run_survives_exactly_72_hours_and_a_late_row_bridges_an_outage(spark, example_dir):

@@ -1,11 +1,13 @@
 """Keyed tables: upserts, their layout on disk and recovery from interrupted writes."""
 
 from dataclasses import replace
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from epiledger.operators.merging import higher_seq_wins
+from epiledger.storage import Folder
 from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.table import (
     KeyViolationError,
@@ -56,6 +58,23 @@ def test_only_months_with_a_change_are_rewritten(spark, table, tmp_path):
     assert files and data_files(january) == files
 
 
+def test_one_row_rewrites_one_file_and_a_new_key_none(spark, tmp_path):
+    rows = [(f"C{n:02}", FEBRUARY, n, 1) for n in range(40)]
+    table = Table(spark, str(tmp_path), replace(SPEC, file_rows=5))
+    table.upsert(frame(spark, SPEC.schema, rows))
+    files = data_files(tmp_path / "facts")
+    assert len(files) == 8
+
+    rows.append(("C07", day(37), 0, 2))
+    table.upsert(frame(spark, SPEC.schema, rows[-1:]))
+    assert files < data_files(tmp_path / "facts")
+    rows[21] = ("C21", FEBRUARY, 99, 3)
+    table.upsert(frame(spark, SPEC.schema, [rows[21]]))
+    (gone,) = files - data_files(tmp_path / "facts")
+    assert [path.name for path in data_files(tmp_path / "_replaced")] == [gone.name]
+    assert sorted_rows(table.read()) == sorted(rows)
+
+
 def test_a_batch_is_aligned_by_column_name(spark, table):
     batch = frame(spark, "note string, report_date date, state_code string", [("x", MARCH, "C")])
     table.upsert(batch)
@@ -88,16 +107,18 @@ def test_a_table_keeps_the_schema_it_was_created_with(spark, table, tmp_path):
         Table(spark, str(tmp_path), table.spec.with_columns(deaths="double")).open_for_writing()
 
 
-def test_an_overwrite_that_dies_halfway_is_finished_by_the_next_writer(
-    spark, table, tmp_path, monkeypatch
+@pytest.mark.parametrize("moves_made", [0, 1])
+def test_a_write_that_dies_halfway_is_finished_by_the_next_writer(
+    spark, table, tmp_path, monkeypatch, moves_made
 ):
-    def lose_the_old_files_and_die(rows):
-        folder = "facts/report_month=2021-02-01" if table.spec.monthly else "facts"
-        for path in data_files(tmp_path / folder):
-            path.unlink()
-        raise InterruptedError
+    moves, move = count(), Folder.move
+
+    def move_or_die(*arguments):
+        if next(moves) == moves_made:
+            raise InterruptedError
+        move(*arguments)
 
-    monkeypatch.setattr(table, "_overwrite", lose_the_old_files_and_die)
+    monkeypatch.setattr(Folder, "move", move_or_die)
     with pytest.raises(InterruptedError):
         table.upsert(frame(spark, SPEC.schema, [("A", FEBRUARY, 9, 11)]))
 
@@ -133,4 +154,4 @@ def test_a_batch_log_holds_a_repeated_batch_once(spark, tmp_path):
     assert batches.read().count() == 3
     assert batches.read(before=1).count() == 2
     assert sorted_rows(batches.current(["key"])) == [("a", None), ("b", 1)]
-    assert batches.completed(2) is None
+    assert batches.completed(2) is None and batches.next_id() == 2
