@@ -7,6 +7,8 @@ from epiledger.sql_specs import has_spec, load_spec
 from tests.comparing import assert_same, run_sql
 
 JOBS = all_jobs()
+# Compared with the SQL of the jobs that it combines, in a test of its own.
+COMBINED = "load_and_serve_dashboard"
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
@@ -16,7 +18,7 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert_same(JOBS[name](spark, folder), run_sql(folder, load_spec(name)))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not has_spec(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_spec(name) and name != COMBINED])
 def test_estimate_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, name):
     odd, empty = JOBS[name](spark, odd_dir), JOBS[name](spark, empty_dir)
     assert odd.collect()
