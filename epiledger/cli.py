@@ -11,46 +11,48 @@ from pyspark.sql import SparkSession
 
 from epiledger.catalog import all_jobs
 from epiledger.feeds import FEEDS, Feed
+from epiledger.operators.submissions import MissingColumnsError
 from epiledger.plans.loading import load_extraction
 from epiledger.session import build_session
-from epiledger.sources.extraction import extract_endpoints
+from epiledger.sources.extraction import FeedUnavailableError, extract_endpoints
 from epiledger.sources.landing import LOCATIONS_SCHEMA
-from epiledger.sources.us_locations import us_locations
-from epiledger.warehouse.store import Warehouse
+from epiledger.warehouse.store import LoadRefusedError, StoreNotFoundError, Warehouse
 
 _ROWS_SHOWN = 40
+_REFUSALS = (LoadRefusedError, MissingColumnsError, FeedUnavailableError, StoreNotFoundError)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the live load, or any job by name; a job's options are its function's parameters."""
+    """Run the live load, or any job by name; a job's options are its function's parameters.
+
+    A job that refuses its input ends with the reason and status 1, for a scheduler to see.
+    """
     jobs = all_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("epiledger").setLevel(logging.INFO)
     command = arguments.pop("command")
     spark = build_session(f"epiledger {command}")
-    if command == "etl":
-        etl(spark, **arguments)
-        return
     save = arguments.pop("save", None)
-    result = jobs[command](spark, **arguments)
+    try:
+        result = (jobs | {"etl": etl})[command](spark, **arguments)
+    except _REFUSALS as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if save:
         result.write.parquet(save)
-    else:
+    elif result is not None:
         result.show(_ROWS_SHOWN)
 
 
 def etl(
     spark: SparkSession,
     warehouse: str,
+    locations: str,
     endpoint: Sequence[tuple[Feed, str]] = (),
     fallback: Sequence[tuple[Feed, str]] = (),
-    locations: str | None = None,
 ) -> None:
     """Fetch the three feeds, or read their CSV fallbacks, and load them into a warehouse."""
-    allowed = (
-        spark.read.schema(LOCATIONS_SCHEMA).parquet(locations) if locations else us_locations(spark)
-    )
+    allowed = spark.read.schema(LOCATIONS_SCHEMA).parquet(locations)
     extraction = extract_endpoints(spark, dict(endpoint), dict(fallback), f"{warehouse}/extraction")
     load_extraction(extraction, allowed, Warehouse(spark, warehouse))
 
@@ -69,7 +71,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     live.add_argument("warehouse")
     live.add_argument("--endpoint", action="append", type=_for_feed, metavar="FEED=URL")
     live.add_argument("--fallback", action="append", type=_for_feed, metavar="FEED=CSV_PATH")
-    live.add_argument("--locations", help="Parquet table of allowed codes; default: the US")
+    live.add_argument("--locations", required=True, help="Parquet table of codes and populations")
     for name, job in jobs.items():
         _add_options(add_command(name, job), job)
     return parser
@@ -80,8 +82,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument(folder.name, help="input folder")
     command.add_argument("--save", help="write the result to this new folder instead of showing it")
     for option in options:
-        flag = f"--{option.name.replace('_', '-')}"
-        command.add_argument(flag, help=f"default: {option.default}", **_parsing(option.annotation))
+        flag, parsing = f"--{option.name.replace('_', '-')}", _parsing(option.annotation)
+        if option.name == "strict":
+            command.set_defaults(strict=True)
+        elif option.name == "output":
+            command.add_argument(flag, required=True, help="folder for the job's tables")
+        else:
+            command.add_argument(flag, help=f"default: {option.default}", **parsing)
 
 
 def _parsing(kind: type) -> dict:

@@ -27,6 +27,7 @@ def clean_feed(
     feed: Feed,
     locations: DataFrame | None = None,
     order: Sequence[str] = ARRIVAL_ORDER,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Validate and repair a feed, keep each day's last submission and add the derived columns.
 
@@ -35,15 +36,16 @@ def clean_feed(
         feed: Which feed it is.
         locations: The allowed codes and their populations; the national feed needs none.
         order: Columns that together tell the order of arrival, without ties.
+        extra_columns: Further columns to keep, as they stand in each day's last submission.
 
     Raises:
         MissingColumnsError: If a key, a running total or an order column is absent.
     """
     require_columns(raw, feed, order)
-    submissions = latest_submissions(usable_submissions(raw, feed), feed, order)
+    submissions = latest_submissions(usable_submissions(raw, feed), feed, order, extra_columns)
     if feed.code_field:
         submissions = allowed_only(submissions, locations)
-    return clean_series(submissions, feed, order)
+    return clean_series(submissions, feed, order, extra_columns)
 
 
 def clean_series(

@@ -91,7 +91,7 @@ def latest_submissions(
     however often its location submits.
     """
     measures = present_measures(submissions, feed)
-    narrow = submissions.select(*feed.keys, *order, *measures, *extra_columns)
+    narrow = submissions.select(*dict.fromkeys([*feed.keys, *order, *measures, *extra_columns]))
     newest_first = [F.desc(name) for name in order]
     return top_per_group(narrow, feed.keys, newest_first, feed.fill_limit + 1).drop("place")
 

@@ -43,7 +43,8 @@ def export_fallback_csv(spark: SparkSession, store: str, output: str | None = No
     output = output or scratch_path(spark, "fallback")
 
     def export(feed: Feed) -> DataFrame:
-        return read_feed_csv(spark, write_feed_csv(star.reported(feed), feed, output), feed)
+        path = write_feed_csv(star.reported(feed), feed, output)
+        return read_feed_csv(spark, path, feed).select(feed.fields)
 
     exports = {feed.name: partial(export, feed) for feed in FEEDS}
     return union_labelled("feed", run_together(spark, exports))

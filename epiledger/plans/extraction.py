@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from epiledger.feeds import CASES, CODE, DATE, FEEDS, VAX_STATE
 from epiledger.functions.text import readable_date, readable_number
 from epiledger.sources.csv_text import csv_record_count
-from epiledger.sources.extraction import extract, fallback_records, own_fields_only
+from epiledger.sources.extraction import extract, extract_live, fallback_records, own_fields_only
 from epiledger.sources.landing import Landing
-from epiledger.sources.pages import parse_pages, walk_outcomes, walk_pages
+from epiledger.sources.pages import (
+    JSON_STRING,
+    measure_pages,
+    parse_pages,
+    walk_outcomes,
+    walk_pages,
+)
 from epiledger.storage import write_table
 
 
@@ -18,6 +24,22 @@ def extract_feeds(spark: SparkSession, landing: str, output: str | None = None)
     return extract(tables.sources(), tables.pages(), output).records
 
 
+def extract_live_api(
+    spark: SparkSession, landing: str, output: str | None = None, url_pattern: str | None = None
+) -> DataFrame:
+    """Land every source's raw records from its live endpoint or, on any failure, its fallback file.
+
+    A source's address is its ``url`` in the table of sources, or else ``url_pattern`` with
+    ``{source_id}`` and ``{feed}`` filled in. A source with neither goes straight to its fallback.
+    A request waits 30 seconds and asks for 50,000 records, or all that the source serves at once.
+    """
+    url = F.lit(url_pattern).cast("string")
+    for name in ("source_id", "feed"):
+        url = F.replace(url, F.lit(f"{{{name}}}"), F.col(name).cast("string"))
+    sources = Landing(spark, landing).endpoints().withColumn("url", F.coalesce("url", url))
+    return extract_live(sources, output).records
+
+
 def extract_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """Tell for each source whether pages or the fallback file serve, why, and with how many rows.
 
@@ -25,7 +47,8 @@ def extract_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """
     tables = Landing(spark, landing)
     sources = tables.sources()
-    outcomes = walk_outcomes(sources, walk_pages(sources, tables.pages()))
+    measured = write_table(measure_pages(tables.pages()), "page_sizes")
+    outcomes = walk_outcomes(sources, walk_pages(sources, measured))
     files = sources.select("source_id", csv_record_count(F.col("fallback_csv")).alias("lines"))
     record_count = F.when(F.col("origin") == "api", F.col("page_records")).otherwise(F.col("lines"))
     return outcomes.join(files, "source_id").withColumn("record_count", record_count).drop("lines")
@@ -54,8 +77,7 @@ def page_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     Every readable page with records counts, also one that no walk reaches.
     """
     tables = Landing(spark, landing)
-    pages = tables.pages().join(tables.sources().select("source_id", "feed"), "source_id")
-    usage = write_table(_field_usage(pages), "field_usage")
+    usage = write_table(_field_usage(tables.pages(), tables.sources()), "field_usage")
     feed_fields = F.coalesce(*(F.when(F.col("feed") == f.name, F.lit(f.fields)) for f in FEEDS))
     totals = usage.where(F.isnull("field_name")).select(
         "feed", F.col("records_with").alias("records"), F.col("pages_with").alias("pages")
@@ -79,23 +101,26 @@ def page_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _field_usage(pages: DataFrame) -> DataFrame:
+def _field_usage(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Count each top-level key's use per feed. A null name stands for the record itself."""
-    name = F.col("field_name")
-    names = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
-    per_page = (
-        parse_pages(pages, "map<string, variant>")
-        .select("feed", "page_id", F.explode_outer("records").alias("record"))
-        .select("*", F.explode(names).alias("field_name"))
-        .withColumn("kind", F.schema_of_variant(F.try_element_at("record", name)))
-        .groupBy("feed", "field_name", "page_id")
+    # Every value is read as text, so keys and strings first get a mark that no other value has.
+    marked = pages.withColumn("body", F.regexp_replace("body", JSON_STRING, '"#$1"'))
+    keys = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
+    counts = ("records_with", "null_values", "non_text_values")
+    return (
+        parse_pages(marked, "map<string, string>")
+        .select("source_id", "page_id", F.explode_outer("records").alias("record"))
+        .select("*", F.explode(keys).alias("key"))
+        .withColumn("value", F.try_element_at("record", "key"))
+        .groupBy("source_id", "page_id", F.substr("key", F.lit(2)).alias("field_name"))
         .agg(
             F.count("*").alias("records_with"),
-            F.count_if(F.col("kind") == "VOID").alias("null_values"),
-            F.count_if(~F.col("kind").isin("VOID", "STRING")).alias("non_text_values"),
+            F.count_if(F.isnull("value")).alias("null_values"),
+            F.count_if(~F.col("value").startswith("#")).alias("non_text_values"),
         )
-    )
-    counts = ("records_with", "null_values", "non_text_values")
-    return per_page.groupBy("feed", "field_name").agg(
-        F.count("*").alias("pages_with"), *(F.sum(count).alias(count) for count in counts)
+        .groupBy("source_id", "field_name")
+        .agg(F.count("*").alias("pages_with"), *(F.sum(count).alias(count) for count in counts))
+        .join(sources, "source_id")
+        .groupBy("feed", "field_name")
+        .agg(*(F.sum(count).alias(count) for count in ("pages_with", *counts)))
     )

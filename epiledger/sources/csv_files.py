@@ -1,12 +1,18 @@
 """A feed as CSV files with a header, in its raw layout."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from itertools import accumulate
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE, DATE, Feed
 from epiledger.functions.text import feed_date_text, whole_number_text
-from epiledger.operators.ranking import with_position
-from epiledger.operators.shaping import align
+from epiledger.operators.shaping import align, union_by_name
+from epiledger.operators.submissions import MissingColumnsError
 
 # Quotes are doubled inside a quoted field, and spaces belong to the field.
 _DIALECT = {
@@ -27,28 +33,59 @@ def write_feed_csv(facts: DataFrame, feed: Feed, root: str) -> str:
     return path
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
-    """Read a feed's fields as text, by header name, from files that share one header.
+def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed's fields as text from a file or a folder, each file by its own header.
+
+    ``split`` and then ``position`` order the records by file name and line; both have gaps. A large
+    file is read by many tasks, unless it has line breaks inside quoted fields.
 
-    Quoted fields may hold line breaks, so each file is read by one task. Turn ``multiline`` off for
-    huge files that are known to have none, and Spark splits them.
+    Raises:
+        MissingColumnsError: If there is no header at all, or one lacks a key or a running total.
     """
-    return align(_scan(spark, path, multiline), dict.fromkeys(feed.fields, "string"))
+    files = _survey(spark, path)
+    if not files:
+        raise MissingColumnsError(f"Feed '{feed.name}' has no header in {path}.")
+    alike = defaultdict(list)
+    for file in files:
+        alike[file.header, file.is_multiline].append(unquote(file.path))
+    records = union_by_name(
+        _read_alike(spark, paths, feed, is_multiline) for (_, is_multiline), paths in alike.items()
+    )
+    # One row per file, of which Spark's own listing holds as many.
+    sizes = [file.size for file in files[:-1]]
+    starts = {"path": [file.path for file in files], "start": list(accumulate(sizes, initial=0))}
+    return records.join(F.broadcast(spark.createDataFrame(pa.table(starts))), "path").select(
+        (F.col("start") + F.col("split")).alias("split"), "position", *feed.fields
+    )
 
 
-def read_feed_csv_in_order(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool = True
-) -> DataFrame:
-    """Read like ``read_feed_csv`` and add ``position``, from 0 by file name and line."""
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "split": F.col("_metadata.file_block_start"),
-        "line": F.monotonically_increasing_id(),
-    }
-    lines = _scan(spark, path, multiline).withColumns(place)
-    numbered = with_position(lines, [F.col(name) for name in place], start=0)
-    return align(numbered, {"position": "bigint"} | dict.fromkeys(feed.fields, "string"))
+def _survey(spark: SparkSession, path: str) -> list[Row]:
+    """List the files by name, with their size, a hash of their header and their kind of lines."""
+    line = F.col("value")
+    is_near_top = (F.col("_metadata.file_block_start") == 0) & (line != "")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.when(is_near_top, F.monotonically_increasing_id()).alias("place"),
+        line,
+    )
+    files = lines.groupBy("path", "size").agg(
+        F.min_by(F.xxhash64(line), "place").alias("header"),
+        F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1).alias("is_multiline"),
+    )
+    return sorted(files.collect())
 
 
-def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+def _read_alike(spark: SparkSession, paths: list[str], feed: Feed, is_multiline: bool) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, multiLine=is_multiline)
+    lines = reader.csv([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    if missing := [name for name in feed.required_fields if name not in lines.columns]:
+        raise MissingColumnsError(f"Feed '{feed.name}' lacks {missing} in {paths[0]}.")
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        *(name for name in feed.fields if name in lines.columns),
+    )
+    place = {"path": "string", "split": "bigint", "position": "bigint"}
+    return align(placed, place | dict.fromkeys(feed.fields, "string"))

@@ -16,39 +16,58 @@ _LINE = rf"({_FIELD}(?:,{_FIELD})*+)\n"
 
 def csv_lines(text: Column) -> Column:
     """Split a file into its non-empty lines, the header first; null text has none."""
-    content = F.concat_ws("", F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
-    lines = F.regexp_extract_all(content, F.lit(_LINE))
+    lines = F.regexp_extract_all(_content(text), F.lit(_LINE))
     return F.array_remove(F.array_remove(lines, ""), "\r")
 
 
+def csv_header(text: Column) -> Column:
+    """Give the names in a file's first line, without splitting the others."""
+    return _cells(F.regexp_extract(_content(text), rf"\A(?:\r?\n)*+{_LINE}", 1))
+
+
 def csv_record_count(text: Column) -> Column:
     return F.greatest(F.array_size(csv_lines(text)) - 1, F.lit(0)).cast("bigint")
 
 
-def csv_records(files: DataFrame, text_column: str, fields: Sequence[str]) -> DataFrame:
+def csv_records(
+    files: DataFrame, text_column: str, fields: Sequence[str], keep_others: bool = False
+) -> DataFrame:
     """Replace each file with its records: ``position`` from 0 and the named fields as text.
 
-    A field is null if it is empty, absent from the header or beyond the end of a short line.
-    Lines are spread over the cluster before they are split, so one huge file holds nothing up.
+    A field is null if it is empty, absent from the header or beyond the end of a short line. Of
+    repeated names the first counts. With ``keep_others``, the map ``other_fields`` holds all
+    further non-empty fields, in order of name. Lines are spread over the cluster before they are
+    split, so one huge file holds nothing up.
     """
+
+    def place_of(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
     kept = [name for name in files.columns if name != text_column]
-    places = F.transform(F.lit(list(fields)), lambda name: F.array_position("header", name) - 1)
+    wanted = F.lit(list(fields))
+    others = F.sort_array(F.array_except("header", wanted))
+    values = [f"nullif(get(cells, places[{n}]), '') AS `{name}`" for n, name in enumerate(fields)]
+    if keep_others:
+        other_cells = "transform_values(other_places, (name, place) -> get(cells, place))"
+        values.append(f"map_filter({other_cells}, (name, cell) -> cell != '') AS other_fields")
     return (
         files.select(*kept, csv_lines(F.col(text_column)).alias("lines"))
         .withColumn("header", _cells(F.get("lines", 0)))
-        .withColumn("places", places.cast("array<int>"))
-        .select(*kept, "places", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        .withColumn("places", F.transform(wanted, place_of))
+        .withColumn("other_places", F.map_from_arrays(others, F.transform(others, place_of)))
+        .select("*", F.posexplode_outer("lines").alias("number", "line"))
+        .drop("lines", "header")
+        .where(F.col("number") > 0)
         .hint("rebalance")
         .withColumn("cells", _cells(F.col("line")))
-        .selectExpr(
-            *kept,
-            "CAST(line_no - 1 AS bigint) AS position",
-            *(f"nullif(get(cells, places[{n}]), '') AS `{name}`" for n, name in enumerate(fields)),
-        )
+        .selectExpr(*kept, "CAST(number - 1 AS bigint) AS position", *values)
     )
 
 
+def _content(text: Column) -> Column:
+    return F.concat_ws("", F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
+
+
 def _cells(line: Column) -> Column:
     line = F.rtrim(line, F.lit("\r"))
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))

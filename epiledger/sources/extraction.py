@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 
 from epiledger.feeds import FEEDS, RAW_FIELDS, Feed
 from epiledger.operators.shaping import union_by_name, union_labelled
-from epiledger.sources.csv_files import read_feed_csv_in_order
+from epiledger.sources.csv_files import read_feed_csv
 from epiledger.sources.csv_text import csv_records
 from epiledger.sources.http import PAGE_LIMIT, Transport, http_get, record_pages
 from epiledger.sources.landing import SOURCES_SCHEMA
-from epiledger.sources.pages import page_records, walk_outcomes, walk_pages
+from epiledger.sources.pages import (
+    page_records,
+    page_sizes,
+    unpack_pages,
+    walk_outcomes,
+    walk_pages,
+)
 from epiledger.storage import scratch_path, write_table
 
 log = logging.getLogger(__name__)
 
-# The columns that stand in for the order of arrival among extracted records.
-READING_ORDER = ("source_id", "position")
+# The columns that stand in for the order of arrival among extracted records. Only files on disk
+# have more than one split.
+READING_ORDER = ("source_id", "split", "position")
 
 
 class FeedUnavailableError(RuntimeError):
@@ -31,11 +38,15 @@ class Extraction:
     """What was landed: each source's origin and failure, and the records of all feeds."""
 
     manifest: DataFrame
-    records: DataFrame
+    landed: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        return self.landed.drop("split")
 
     def raw(self, feed: Feed) -> DataFrame:
         """Read one feed's folder; a feed without records still has its columns."""
-        return self.records.where(F.col("feed") == feed.name).select(*READING_ORDER, *feed.fields)
+        return self.landed.where(F.col("feed") == feed.name).select(*READING_ORDER, *feed.fields)
 
 
 def own_fields_only(records: DataFrame) -> DataFrame:
@@ -52,32 +63,13 @@ def fallback_records(sources: DataFrame) -> DataFrame:
     return csv_records(files, "fallback_csv", RAW_FIELDS)
 
 
-def extract(
-    sources: DataFrame,
-    pages: DataFrame,
-    output: str | None = None,
-    read_fallback: Callable[[DataFrame], DataFrame] = fallback_records,
-) -> Extraction:
+def extract(sources: DataFrame, pages: DataFrame, output: str | None = None) -> Extraction:
     """Land every source's records in ``output/records/feed=<name>``, and ``output/manifest``.
 
     A source whose walk fails anywhere contributes its fallback file alone: pages and fallback
     are snapshots of different times and are never mixed.
     """
-    spark = sources.sparkSession
-    output = output or scratch_path(spark, "extraction")
-    walked = write_table(walk_pages(sources, pages), "walked_pages")
-    manifest = write_table(walk_outcomes(sources, walked), "manifest", output)
-    served = manifest.where(F.col("origin") == "api").select("source_id", "feed")
-    origins = {
-        "api": page_records(pages, walked.join(served, "source_id")),
-        "fallback": read_fallback(sources.join(served, "source_id", "left_anti")),
-    }
-    columns = ["source_id", "feed", "origin", "position", *RAW_FIELDS]
-    records = own_fields_only(union_labelled("origin", origins)).select(columns)
-    records.write.mode("overwrite").partitionBy("feed").parquet(f"{output}/records")
-    _log_origins(manifest, f"{output}/manifest")
-    landed = spark.read.schema(records.schema).parquet(f"{output}/records")
-    return Extraction(manifest, landed.select(columns))
+    return _land(sources, write_table(unpack_pages(pages), "pages"), output, fallback_records)
 
 
 def extract_live(
@@ -92,8 +84,8 @@ def extract_live(
     source without a URL goes straight to its fallback.
     """
     sources = sources.withColumn("page_limit", F.least("page_limit", F.lit(PAGE_LIMIT)))
-    pages = record_pages(sources.where(F.isnotnull("url")), transport)
-    return extract(sources, pages, output, read_fallback)
+    unpacked = record_pages(sources.where(F.isnotnull("url")), transport)
+    return _land(sources, unpacked, output, read_fallback)
 
 
 def extract_endpoints(
@@ -102,14 +94,12 @@ def extract_endpoints(
     fallback_paths: Mapping[Feed, str],
     output: str | None = None,
     transport: Transport = http_get,
-    multiline: bool = True,
 ) -> Extraction:
     """Land one endpoint per feed; a feed whose endpoint fails is read from its CSV files.
 
-    Turn ``multiline`` off if no field holds a line break, so that huge files can be split.
-
     Raises:
         FeedUnavailableError: If an endpoint fails and its feed has no fallback.
+        MissingColumnsError: If a fallback file that is needed lacks a key or a running total.
     """
 
     def read_files(failed: DataFrame) -> DataFrame:
@@ -119,8 +109,7 @@ def extract_endpoints(
             if feed not in fallback_paths:
                 raise FeedUnavailableError(f"Feed '{feed.name}' failed and has no fallback.")
             labels = {"source_id": F.lit(source.source_id), "feed": F.lit(feed.name)}
-            records = read_feed_csv_in_order(spark, fallback_paths[feed], feed, multiline)
-            batches.append(records.withColumns(labels))
+            batches.append(read_feed_csv(spark, fallback_paths[feed], feed).withColumns(labels))
         return union_by_name(batches)
 
     rows = [(n, feed.name, PAGE_LIMIT, None, urls.get(feed)) for n, feed in enumerate(FEEDS)]
@@ -128,6 +117,30 @@ def extract_endpoints(
     return extract_live(sources, output, transport, read_files)
 
 
+def _land(
+    sources: DataFrame,
+    unpacked: DataFrame,
+    output: str | None,
+    read_fallback: Callable[[DataFrame], DataFrame],
+) -> Extraction:
+    spark = sources.sparkSession
+    output = output or scratch_path(spark, "extraction")
+    walked = write_table(walk_pages(sources, page_sizes(unpacked)), "walked_pages")
+    manifest = write_table(walk_outcomes(sources, walked), "manifest", output)
+    served = manifest.where(F.col("origin") == "api").select("source_id", "feed")
+    paged = page_records(unpacked, walked.join(served, "source_id"))
+    origins = {
+        "api": paged.withColumn("split", F.lit(0).cast("bigint")),
+        "fallback": read_fallback(sources.join(served, "source_id", "left_anti")),
+    }
+    columns = ["source_id", "feed", "origin", "split", "position", *RAW_FIELDS]
+    records = own_fields_only(union_labelled("origin", origins)).fillna(0, "split").select(columns)
+    records.write.mode("overwrite").partitionBy("feed").parquet(f"{output}/records")
+    _log_origins(manifest, f"{output}/manifest")
+    landed = spark.read.schema(records.schema).parquet(f"{output}/records")
+    return Extraction(manifest, landed.select(columns))
+
+
 def _log_origins(manifest: DataFrame, path: str) -> None:
     """Log one line per feed and kind of outcome; the manifest names the sources."""
     for feed, failure, count in manifest.groupBy("feed", "failure").count().collect():

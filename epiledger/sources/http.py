@@ -1,8 +1,8 @@
 """Fetching pages from live endpoints, on the executors.
 
 How many pages a source has is not known beforehand, so they are requested in widening waves until
-every source has shown a short or a failed one. Each wave is written down as it arrives: parsing
-and retried tasks downstream then read the recording and never ask the endpoint again.
+every source has shown a short, failed or repeated one. Each wave is parsed and written down as it
+arrives: retried tasks downstream then read the recording and never ask the endpoint again.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epiledger.feeds import FEEDS, Feed
 from epiledger.session import send_with_tasks
-from epiledger.sources.pages import is_full_page, measure_pages
+from epiledger.sources.pages import is_full_page, page_sizes, unpack_pages
 from epiledger.storage import scratch_path
 
 send_with_tasks(__name__)
@@ -50,7 +50,10 @@ def record_pages(
     connections: int | None = None,
     max_wave: int = 1024,
 ) -> DataFrame:
-    """Fetch every source to its end and return the recorded responses.
+    """Fetch every source to its end and return the recorded responses, unpacked.
+
+    An endpoint that ignores the offset would never end. So a source is given up once it sends the
+    same full page twice, and its walk then fails on the first page that was not requested.
 
     Args:
         sources: One row per source, with ``source_id``, ``feed``, ``url`` and ``page_limit``.
@@ -62,18 +65,18 @@ def record_pages(
     spark = sources.sparkSession
     folder = scratch_path(spark, "responses")
     connections = connections or spark.sparkContext.defaultParallelism
-    unfinished = sources.select(*_SOURCE_COLUMNS)
+    unfinished = endpoints = sources.select(*_SOURCE_COLUMNS)
     first_page, wave = 0, min(_WAVE_GROWTH, max_wave)
     while True:
         requests = _requests(unfinished, first_page, wave).repartition(connections, "request")
         responses = _fetch(requests, transport, timeout)
-        path = f"{folder}/first_page={first_page}"
-        # A body takes megabytes, so Parquet has to weigh its buffers after every row.
-        responses.write.option("parquet.page.size.row.check.min", 1).parquet(path)
-        unfinished = _with_only_full_pages(spark.read.schema(responses.schema).parquet(path))
+        pages = responses.select("source_id", "page_offset", "http_status", "body")
+        unpacked = unpack_pages(pages.withColumn("digest", F.xxhash64("body")))
+        unpacked.write.parquet(f"{folder}/first_page={first_page}")
+        recorded = spark.read.schema(unpacked.schema).parquet(folder)
+        unfinished = _with_only_new_full_pages(endpoints, page_sizes(recorded))
         if unfinished.isEmpty():
-            recorded = spark.read.schema(responses.schema).parquet(folder)
-            return recorded.select("source_id", "page_offset", "http_status", "body")
+            return recorded
         first_page, wave = first_page + wave, min(wave * _WAVE_GROWTH, max_wave)
 
 
@@ -115,11 +118,12 @@ def _fetch(requests: DataFrame, transport: Transport, timeout: float) -> DataFra
     return requests.mapInArrow(fetch, f"{requests.schema.toDDL()}, http_status int, body string")
 
 
-def _with_only_full_pages(responses: DataFrame) -> DataFrame:
+def _with_only_new_full_pages(endpoints: DataFrame, measured: DataFrame) -> DataFrame:
+    all_differ = F.count_distinct("digest") == F.count("*")
     return (
-        measure_pages(responses)
+        measured.join(endpoints, "source_id")
         .groupBy(*_SOURCE_COLUMNS)
-        .agg(F.bool_and(is_full_page()).alias("goes_on"))
+        .agg((F.bool_and(is_full_page()) & all_differ).alias("goes_on"))
         .where("goes_on")
         .drop("goes_on")
     )

@@ -35,6 +35,11 @@ class Landing:
         """Read the paged sources, each with its feed, page size and fallback file."""
         return self.spark.read.schema(SOURCES_SCHEMA).parquet(self._path("feed_sources"))
 
+    def endpoints(self) -> DataFrame:
+        """Read the paged sources with their ``url``, which is null if the table has none."""
+        schema = f"{SOURCES_SCHEMA}, url string"
+        return self.spark.read.schema(schema).parquet(self._path("feed_sources"))
+
     def pages(self) -> DataFrame:
         """Read the recorded responses, at most one per source and offset."""
         return self.spark.read.schema(PAGES_SCHEMA).parquet(self._path("api_pages"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from epiledger.feeds import RAW_FIELDS
 from epiledger.operators.blocks import with_sums_before
-from epiledger.storage import write_table
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,6 +19,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# How the numbers begin that Spark would print in a way of its own, such as 1.50 as 1.5.
+_REWRITTEN = r"(?=-0|-?\d++[.eE])"
+
 
 def text_record(fields: Sequence[str]) -> str:
     """Give the type that reads a JSON object's named fields as text, bare numbers included."""
@@ -32,15 +37,21 @@ def parse_pages(pages: DataFrame, record_type: str) -> DataFrame:
     That is 'no_response', 'http_error' or, unless the body is a JSON array of objects, 'bad_body'.
     """
     # On its own, from_json accepts a lone object as an array and ignores text after the closing
-    # bracket. Inside an envelope, neither gets through.
+    # bracket. So the body goes between two keys made of its own hash, which it cannot contain. If
+    # exactly those two are read back, the body was one whole value.
+    opening = F.xxhash64("body").cast("string")
+    closing = F.concat(opening, F.lit("."))
+    text = [F.lit('{"page":{"'), opening, F.lit('":'), _quote_fractions(F.col("body"))]
     envelope = F.from_json(
-        F.concat(F.lit('{"records":'), "body", F.lit(',"closed":true}')),
-        f"records array<{record_type}>, closed boolean, corrupt string",
+        F.concat(*text, F.lit(',"'), closing, F.lit('":[]}}')),
+        f"page map<string, array<{record_type}>>, corrupt string",
         _STRICT_JSON,
     )
-    records = F.col("envelope.records")
+    records = F.get(F.map_values("envelope.page"), 0)
     is_sound = (
-        F.col("envelope.closed") & F.isnull("envelope.corrupt") & F.forall(records, F.isnotnull)
+        (F.map_keys("envelope.page") == F.array(opening, closing))
+        & F.isnull("envelope.corrupt")
+        & F.forall(records, F.isnotnull)
     )
     failure = (
         F.when(F.isnull("http_status"), "no_response")
@@ -61,20 +72,37 @@ def measure_pages(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("record_count", F.array_size("records")).drop("body", "records")
 
 
+def unpack_pages(pages: DataFrame) -> DataFrame:
+    """Measure each response and give it a row per record, with its ``place`` and raw fields.
+
+    A response without records keeps one row, whose place is null.
+    """
+    return (
+        parse_pages(pages, text_record(RAW_FIELDS))
+        .withColumn("record_count", F.array_size("records"))
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .select(*pages.drop("body").columns, "failure", "record_count", "place", "record.*")
+    )
+
+
+def page_sizes(unpacked: DataFrame) -> DataFrame:
+    """Reduce unpacked responses to one measured row each."""
+    return unpacked.where("place IS NULL OR place = 0").drop("place", *RAW_FIELDS)
+
+
 def is_full_page() -> Column:
     return (F.col("record_count") >= F.col("page_limit")).eqNullSafe(True)
 
 
-def walk_pages(sources: DataFrame, pages: DataFrame) -> DataFrame:
-    """Return the pages that each source's walk reaches, measured, with ``records_before``."""
-    measured = (
-        measure_pages(pages)
-        .join(sources.select("source_id", "page_limit"), "source_id")
+def walk_pages(sources: DataFrame, measured: DataFrame) -> DataFrame:
+    """Keep, of a written table of measured pages, those a walk reaches; add ``records_before``."""
+    numbered = (
+        measured.join(sources.select("source_id", "page_limit"), "source_id")
         .withColumn("page_no", F.expr("page_offset div page_limit"))
         .where("page_no >= 0 AND page_no * page_limit = page_offset")
     )
     amounts = {"full_before": is_full_page().cast("int"), "records_before": F.col("record_count")}
-    counted = with_sums_before(write_table(measured, "page_sizes"), "source_id", "page_no", amounts)
+    counted = with_sums_before(numbered, "source_id", "page_no", amounts)
     return counted.where(F.col("full_before") == F.col("page_no"))
 
 
@@ -103,13 +131,20 @@ def walk_outcomes(sources: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame, walked: DataFrame) -> DataFrame:
-    """Unpack walked pages that carry their ``feed`` into raw fields, numbered within the source."""
-    records = F.from_json("body", f"array<{text_record(RAW_FIELDS)}>")
+def page_records(unpacked: DataFrame, walked: DataFrame) -> DataFrame:
+    """Keep the records of walked pages that carry their ``feed``, numbered within the source."""
+    page = ["source_id", "page_offset"]
     return (
-        pages.select("source_id", "page_offset", "body")
-        .join(walked, ["source_id", "page_offset"])
-        .select("*", F.posexplode(records).alias("place", "record"))
+        unpacked.where(F.isnotnull("place"))
+        .select(*page, "place", *RAW_FIELDS)
+        .join(walked.select(*page, "feed", "records_before"), page)
         .withColumn("position", F.col("records_before") + F.col("place"))
-        .select("source_id", "feed", "position", "record.*")
+        .select("source_id", "feed", "position", *RAW_FIELDS)
     )
+
+
+def _quote_fractions(body: Column) -> Column:
+    """Turn the bare numbers that would not survive parsing into strings; leave strings alone."""
+    token = rf"{JSON_STRING}|(?<=:){_SPACE}{_REWRITTEN}({_NUMBER})(?={_SPACE}[,}}])"
+    may_hold_any = body.rlike(rf'"{_SPACE}:{_SPACE}{_REWRITTEN}')
+    return F.when(may_hold_any, F.regexp_replace(body, token, '"$1$2"')).otherwise(body)

@@ -33,7 +33,9 @@ class PageLanding(StreamJob):
         self.quarantine = BatchLog(self.spark, f"{self.root}/quarantine")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_pages(batch.join(self.case_sources, "source_id"), text_record(CASES.fields))
+        # Bodies are joined by page, so that those of one large source spread over all tasks.
+        wanted = batch.join(self.case_sources, "source_id").select("page_id")
+        parsed = parse_pages(batch.join(wanted, "page_id", "left_semi"), text_record(CASES.fields))
         is_broken = F.isnotnull("failure")
         with cached(parsed.withColumn("body", F.when(is_broken, F.col("body")))) as pages:
             records = (

@@ -2,11 +2,10 @@
 
 import pytest
 
-from epiledger import FEEDS, Snapshot, Warehouse, cli
+from epiledger import FEEDS, Landing, Snapshot, Warehouse, cli
 from epiledger.catalog import all_jobs
-from epiledger.sources.us_locations import us_locations
 from tests.comparing import assert_same, column
-from tests.tables import day
+from tests.tables import day, submitted, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -31,10 +30,27 @@ def test_a_jobs_parameters_are_options(spark, example_warehouse, tmp_path):
 def test_an_offline_load_rebuilds_what_was_exported(spark, small_dir, tmp_path):
     cli.main(["export_fallback_csv", small_dir, "--output", str(tmp_path)])
     fallbacks = [f"--fallback={feed.name}={tmp_path / feed.name}" for feed in FEEDS]
-    cli.main(["etl", str(tmp_path / "warehouse"), *fallbacks])
+    locations = f"--locations={small_dir}/locations.parquet"
+    cli.main(["etl", str(tmp_path / "warehouse"), locations, *fallbacks])
 
-    exported = Snapshot(spark, small_dir).cases().join(us_locations(spark), "state_code")
+    allowed = Landing(spark, small_dir).locations()
+    exported = Snapshot(spark, small_dir).cases().join(allowed, "state_code")
     expected = exported.select("state_code", "report_date", "new_cases").dropna()
     loaded = Warehouse(spark, str(tmp_path / "warehouse")).cases()
     assert loaded.count() == exported.count() > 0
     assert_same(loaded.select(expected.columns).intersect(expected), expected)
+
+
+@pytest.mark.parametrize(("job", "option"), [("load_star", "--output"), ("etl", "--locations")])
+def test_a_load_needs_somewhere_to_last_and_its_locations(capsys, job, option):
+    with pytest.raises(SystemExit):
+        cli.main([job, "folder"])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", [["load_star"], ["scheduled_reruns", "--cutoffs=2022-01-01"]])
+def test_a_refused_load_ends_with_a_failure(tmp_path, job):
+    vaccinations = submitted([("2021-01-01", "A", *["1"] * 6)])
+    landing = write_tables(tmp_path, locations=[("A", 9)], raw_vax_state=vaccinations)
+    with pytest.raises(SystemExit, match="Load refused"):
+        cli.main([*job, "--output", str(tmp_path / "warehouse"), landing])

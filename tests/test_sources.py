@@ -7,13 +7,16 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from epiledger import CASES, FEEDS, VAX_NATIONAL, VAX_STATE
+from epiledger.feeds import RAW_FIELDS
+from epiledger.operators.submissions import MissingColumnsError
+from epiledger.plans.extraction import extract_feeds, extract_live_api, page_schema_drift
 from epiledger.sources import http
-from epiledger.sources.csv_files import read_feed_csv_in_order
+from epiledger.sources.csv_files import read_feed_csv
 from epiledger.sources.csv_text import csv_records
 from epiledger.sources.extraction import FeedUnavailableError, extract_endpoints, extract_live
 from epiledger.sources.landing import SOURCES_SCHEMA
 from tests.comparing import column, sorted_rows
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 def portal(sizes: dict[str, int], failing_offsets: dict[str, int]):
@@ -48,7 +51,7 @@ def test_live_sources_are_paged_to_their_end_or_fall_back_whole(spark):
         *((1, n, str(n)) for n in range(8)),
         (3, 0, "old"),
     ]
-    assert landed.raw(VAX_STATE).columns == ["source_id", "position", *VAX_STATE.fields]
+    assert landed.raw(VAX_STATE).columns == ["source_id", "split", "position", *VAX_STATE.fields]
 
 
 def test_requests_name_the_fields_a_stable_order_and_the_page(spark, tmp_path):
@@ -56,7 +59,7 @@ def test_requests_name_the_fields_a_stable_order_and_the_page(spark, tmp_path):
         return 200, json.dumps([{"date": url, "booster_cum": timeout}])
 
     fallback = tmp_path / "fallback.csv"
-    fallback.write_text("location,state\nfrom,file\n")
+    fallback.write_text(",".join(RAW_FIELDS) + "\nfrom,file\n")
     urls = {VAX_NATIONAL: "https://portal.invalid/doses.json?region=all"}
     landed = extract_endpoints(spark, urls, dict.fromkeys(FEEDS, str(fallback)), transport=echo)
 
@@ -77,6 +80,51 @@ def test_a_failed_feed_without_a_fallback_stops_the_extraction(spark, tmp_path):
         extract_endpoints(spark, dict.fromkeys(FEEDS, (tmp_path / "absent").as_uri()), {})
 
 
+def test_an_endpoint_that_ignores_the_offset_is_given_up(spark):
+    rows = [(0, "cases", 1, "state\nold", "https://stuck.invalid/")]
+    sources = frame(spark, f"{SOURCES_SCHEMA}, url string", rows)
+    landed = extract_live(sources, transport=lambda url, timeout: (200, '[{"state": "again"}]'))
+    assert landed.records.select("origin", "state").collect() == [("fallback", "old")]
+
+
+def test_the_live_job_falls_back_without_an_answer_or_an_address(spark, tmp_path):
+    landing = write_tables(tmp_path, feed_sources=[(7, "cases", 2, "state\nold")])
+    unreachable = tmp_path.as_uri() + "/{feed}/{source_id}"
+    for pattern, failure in [(unreachable, "no_response"), (None, "missing_page")]:
+        records = extract_live_api(spark, landing, str(tmp_path / "landed"), pattern)
+        assert column(records, "state") == ["old"]
+        assert column(spark.read.parquet(f"{tmp_path}/landed/manifest"), "failure") == [failure]
+
+
+def landing_of(tmp_path, bodies: list[str]) -> str:
+    return write_tables(
+        tmp_path,
+        feed_sources=[(n, "cases", 9, "state\nold") for n in range(len(bodies))],
+        api_pages=[(n, n, 0, 200, body) for n, body in enumerate(bodies)],
+    )
+
+
+def test_bare_numbers_keep_their_text_and_strings_are_left_alone(spark, tmp_path):
+    texts = {number: number for number in ("1.50", "1e3", "12345678.0", "-0", "-1.0E+400", "17")}
+    texts |= {r'"\": 1.50, \\"': '": 1.50, \\', "true": "true", "null": None}
+    bodies = [f'[{{"tot_cases" :\n{token} ,"x":[2.0],"y":0.10}}]' for token in texts]
+    records = extract_feeds(spark, landing_of(tmp_path, bodies)).orderBy("source_id")
+    assert records.select("origin", "tot_cases").collect() == [("api", it) for it in texts.values()]
+
+
+def test_a_body_must_be_one_whole_array_for_landing_and_for_drift(spark, tmp_path):
+    endings = [',"x":1', ',"x":[]', "}}", '},"page":{"x":[]', ",[]", " 1.5"]
+    broken = ['[{"state":"A"}]' + ending for ending in endings] + ['[{"state":01.5}]', "[{1.5:1}]"]
+    sound = '[{"state":"A","n":{"k":1,"k":2}},{"n":null},{"n":"7"}]'
+    landing = landing_of(tmp_path, [sound, *broken])
+    landed = extract_feeds(spark, landing).orderBy("source_id", "position")
+    assert column(landed, "state") == ["A", None, None, *["old"] * len(broken)]
+    assert sorted_rows(page_schema_drift(spark, landing).where("records_with > 0")) == [
+        ("cases", "n", False, 3, 0, 1, 1, 0),
+        ("cases", "state", True, 1, 2, 0, 0, 0),
+    ]
+
+
 def test_a_request_returns_its_body(tmp_path):
     page = tmp_path / "page.json"
     page.write_text('["é"]', encoding="utf-8-sig")
@@ -119,17 +167,32 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert column(csv_records(frame(spark, "text string", [(text,)]), "text", "a"), "a") == [field]
 
 
+def in_file_order(spark, folder, name: str) -> list:
+    return column(read_feed_csv(spark, str(folder), CASES).orderBy("split", "position"), name)
+
+
 def test_csv_files_may_hold_line_breaks_blank_lines_and_short_lines(spark, tmp_path):
-    (tmp_path / "cases.csv").write_bytes(b'remark,state\r\n"two\r\nlines", A \r\n\r\nshort\r\n')
-    records = read_feed_csv_in_order(spark, str(tmp_path), CASES)
-    assert sorted_rows(records.select("position", "state")) == [(0, " A "), (1, None)]
+    header = b"remark,state,submission_date,tot_cases,tot_death\r\n"
+    (tmp_path / "cases.csv").write_bytes(header + b'"two\r\nlines", A \r\n\r\nshort\r\n')
+    assert in_file_order(spark, tmp_path, "state") == [" A ", None]
 
 
-@pytest.mark.parametrize("multiline", [True, False], ids=["whole", "split"])
-def test_csv_files_keep_their_order(spark, configure, tmp_path, multiline):
+def test_csv_files_with_any_headers_are_split_and_keep_their_order(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    for name, numbers in {"a.csv": range(300), "b.csv": range(300, 1500)}.items():
-        (tmp_path / name).write_text("x,tot_cases\n" + "".join(f"-,{n}\n" for n in numbers))
-    records = read_feed_csv_in_order(spark, str(tmp_path), CASES, multiline)
-    expected = [(n, str(n)) for n in range(1500)]
-    assert sorted_rows(records.select("position", "tot_cases")) == expected
+    files = {
+        "a [1].csv": ("x,tot_cases", "-,{}", range(300)),
+        "b.csv": ("tot_cases,x", '{},"two\nlines"', range(300, 600)),
+        "c.csv": ("x,tot_cases", "-,{}", range(600, 1500)),
+    }
+    for name, (header, line, numbers) in files.items():
+        lines = [f"{header},state,submission_date,tot_death", *map(line.format, numbers)]
+        (tmp_path / name).write_text("\n".join(lines))
+    assert in_file_order(spark, tmp_path, "tot_cases") == [str(n) for n in range(1500)]
+    assert len(set(in_file_order(spark, tmp_path, "split"))) > 2 * len(files)
+
+
+def test_a_fallback_file_without_a_total_is_rejected(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text(",".join(RAW_FIELDS))
+    (tmp_path / "partial.csv").write_text(",".join(RAW_FIELDS).replace("tot_death", "deaths"))
+    with pytest.raises(MissingColumnsError, match=r"tot_death.*partial\.csv"):
+        extract_endpoints(spark, {}, dict.fromkeys(FEEDS, str(tmp_path)))
