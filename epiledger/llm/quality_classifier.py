@@ -93,8 +93,9 @@ class QualityClassifier:
         optimiser: Ftrl = Ftrl(),
     ) -> "QualityClassifier":
         """Learn ``labels.quality`` from a bounded sample of the documents not held out."""
-        texts, targets = sample.draw(docs, training_labels(labels, "quality"))
-        return cls(optimiser.fit(_sparse_vectors(texts), targets, _SLOTS).astype(np.float32))
+        drawn = sample.draw(docs, training_labels(labels, "quality")).toArrow().sort_by("rank")
+        examples = _sparse_vectors(drawn["text"].combine_chunks())
+        return cls(optimiser.fit(examples, drawn["label"].to_numpy(), _SLOTS).astype(np.float32))
 
     def score(self, text: Column | str) -> Column:
         return map_texts(partial(_scores, self.weights), text, "double")

@@ -7,14 +7,13 @@ flexible model would otherwise memorise its toxic examples.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.arrays import offsets_of, owners_of
+from epiledger.llm.arrays import list_array, offsets_of, owners_of
 from epiledger.llm.training import (
     TrainingSample,
     is_held_out,
@@ -22,45 +21,84 @@ from epiledger.llm.training import (
     sigmoid,
     training_labels,
 )
-from epiledger.llm.words import bare_words, chunks, map_texts
+from epiledger.llm.words import map_texts, words_and_stems
+from epiledger.storage import write_table
+
+# The loss is the logistic one with this added to each probability. Were it unbounded, a word that
+# the confirmed texts hold by chance too often would lower the estimated risk without end.
+LOSS_FLOOR = 5e-4
+
+_SIEVE_BITS = 20
 
 
 def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """Return the direction in which each margin raises the non-negative logistic risk.
+    """Return the direction in which each margin raises the non-negative risk.
 
     While the estimated risk on clean text is negative, the aim is to raise that alone.
     """
     weights = np.where(is_positive, prior / is_positive.sum(), 1 / (~is_positive).sum())
     signed = np.where(is_positive, -weights, weights)
-    as_clean = signed * sigmoid(margins)
-    if signed @ np.logaddexp(0, margins) < 0:
+    toxic, clean = sigmoid(margins), sigmoid(-margins)
+    as_clean = signed * toxic * clean / (clean + LOSS_FLOOR)
+    if signed @ np.log((1 + LOSS_FLOOR) / (clean + LOSS_FLOOR)) < 0:
         return -as_clean
-    return as_clean - is_positive * weights * sigmoid(-margins)
+    return as_clean - is_positive * weights * toxic * clean / (toxic + LOSS_FLOOR)
+
+
+class Vocabulary:
+    """Some words and stems, numbered in the order of their hashes."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size = len(hashes)
+        self._hashes = np.sort(hashes)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[_top_bits(hashes)] = True
+
+    @classmethod
+    def of_toxic_texts(cls, examples: DataFrame, min_evidence: float) -> "Vocabulary":
+        """Choose what the texts of ``label`` 1 hold more often, by a log-likelihood ratio."""
+        features = F.explode_outer(map_texts(_distinct_features, "text", "array<long>"))
+        counts = (
+            examples.select("label", features.alias("feature"))
+            .dropna()
+            .groupBy("feature")
+            .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        )
+        counts = write_table(counts, "feature_counts")
+        usual = F.lit(counts.agg(F.sum("toxic") / F.sum("texts")).first()[0] or 0.0)
+        toxic, texts = F.col("toxic"), F.col("texts")
+        evidence = _surprise(toxic, texts * usual) + _surprise(texts - toxic, texts * (1 - usual))
+        chosen = counts.where((toxic > texts * usual) & (evidence >= min_evidence))
+        return cls(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return a text's and an entry's number for each entry that a text holds."""
+        features = words_and_stems(texts)
+        places = np.flatnonzero(self._sieve[_top_bits(features.hashes)])
+        slots = np.searchsorted(self._hashes[:-1], features.hashes[places])
+        owners = np.searchsorted(features.offsets, places, "right") - 1
+        is_known = self._hashes[slots] == features.hashes[places]
+        return np.divmod(np.unique((owners * self.size + slots)[is_known]), self.size)
+
+    def listed(self, texts: pa.Array) -> pa.Array:
+        owners, slots = self.occurrences(texts)
+        return list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), slots)
 
 
 @dataclass(frozen=True)
 class PuLearner:
-    """Fits weights of at least zero to the presence of words, by Adam with an L1 penalty.
+    """Fits weights of at least zero to the presence of words and stems, by Adam.
 
-    No amount of harmless text can then outweigh an insult. Only words are considered that toxic
-    texts hold more often than unlabelled ones by a log-likelihood ratio of ``min_evidence``.
+    No amount of harmless text can then outweigh an insult. Only those are considered that toxic
+    texts hold more often than unlabelled ones by a log-likelihood ratio of ``min_evidence``. The
+    penalties count as much as the loss on one toxic text.
     """
 
     min_evidence: float = 5.0
     l1: float = 0.1
+    l2: float = 0.05
     learning_rate: float = 0.1
-    steps: int = 600
-
-    def vocabulary(self, hashes: np.ndarray, in_positive: np.ndarray) -> np.ndarray:
-        """Choose words from the pooled distinct words of all texts."""
-        distinct, held = np.unique(hashes[in_positive], return_counts=True)
-        pooled = np.sort(hashes)
-        totals = np.searchsorted(pooled, distinct, "right") - np.searchsorted(pooled, distinct)
-        expected = np.clip(in_positive.sum() / max(len(hashes), 1), 1e-9, 1 - 1e-9)
-        share = np.minimum(held / totals, 1 - 1e-9)
-        evidence = held * np.log(share / expected)
-        evidence += (totals - held) * np.log((1 - share) / (1 - expected))
-        return distinct[(share > expected) & (evidence >= self.min_evidence)]
+    steps: int = 400
 
     def fit(
         self,
@@ -71,12 +109,14 @@ class PuLearner:
         prior: float,
     ) -> np.ndarray:
         """Return ``size`` weights and then the bias, given which texts hold which slots."""
+        if is_positive.all() or not is_positive.any():
+            return np.append(np.zeros(size), -np.inf)
         weights = np.append(np.zeros(size), np.log(prior / (1 - prior)))
         mean, variance = np.zeros(size + 1), np.zeros(size + 1)
         for step in range(1, self.steps + 1):
             margins = np.bincount(owners, weights[slots], len(is_positive)) + weights[-1]
             pull = risk_gradient(margins, is_positive, prior)
-            penalty = self.l1 * prior / is_positive.sum()
+            penalty = (self.l1 + self.l2 * weights[:-1]) * prior / is_positive.sum()
             gradient = np.append(np.bincount(slots, pull[owners], size) + penalty, pull.sum())
             mean += 0.1 * (gradient - mean)
             variance += 0.01 * (gradient**2 - variance)
@@ -88,12 +128,13 @@ class PuLearner:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores each row's whole ``text`` from 0 to 1 by the words that it holds.
+    """Scores each row's whole ``text`` from 0 to 1 by the words and stems that it holds.
 
-    Null and empty texts get the lowest score. Without a confirmed toxic text, all score 0.
+    Null and empty texts get the lowest score. Without a confirmed toxic text, all score 0. Each
+    row is scored for itself, so null or repeated ids and repeated rows make no difference.
     """
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     weights: np.ndarray
     bias: float
     threshold: float = 0.5
@@ -117,42 +158,41 @@ class ToxicityClassifier:
             toxic, total = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
             prior = (toxic + 0.5) / (total + 1)
         unlabelled = docs.select("doc_id", F.lit(0).alias("label")).where(~is_held_out()).distinct()
-        texts, targets = sample.draw(docs, known.where("label = 1"), unlabelled)
-        return cls.from_texts(texts, targets == 1, prior, learner)
-
-    @classmethod
-    def from_texts(
-        cls, texts: pa.Array, is_positive: np.ndarray, prior: float, learner: PuLearner
-    ) -> "ToxicityClassifier":
-        if is_positive.all() or not is_positive.any():
-            return cls(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-        bags = [bare_words(chunk).bags() for chunk in chunks(texts, 1 << 18)]
-        hashes = np.concatenate([bag.hashes for bag in bags])
-        sizes = np.concatenate([np.diff(bag.offsets) for bag in bags])
-        vocabulary = learner.vocabulary(hashes, np.repeat(is_positive, sizes))
-        owners, slots = _occurrences(hashes, offsets_of(sizes), vocabulary)
-        weights = learner.fit(owners, slots, len(vocabulary), is_positive, prior)
-        used = np.flatnonzero(weights[:-1])
-        return cls(vocabulary[used], weights[used], weights[-1])
+        drawn = sample.draw(docs, known.where("label = 1"), unlabelled)
+        vocabulary = Vocabulary.of_toxic_texts(drawn, learner.min_evidence)
+        listed = map_texts(vocabulary.listed, "text", "array<long>").alias("slots")
+        examples = drawn.select("rank", "label", listed).toArrow().sort_by("rank")
+        held = examples["slots"].combine_chunks()
+        owners, slots = owners_of(offsets_of(held.value_lengths())), held.flatten().to_numpy()
+        is_positive = examples["label"].to_numpy() == 1
+        weights = learner.fit(owners, slots, vocabulary.size, is_positive, prior)
+        return cls(vocabulary, weights[:-1], weights[-1])
 
     def score(self, text: Column | str) -> Column:
-        return map_texts(partial(_scores, self.vocabulary, self.weights, self.bias), text, "double")
+        return map_texts(self._scores, text, "double")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row."""
         return score_report(docs, self.score("text"), self.threshold)
 
+    def drop(self, docs: DataFrame) -> DataFrame:
+        """Keep the rows that are not predicted toxic, with all their columns."""
+        return docs.where(self.score("text") < self.threshold)
+
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        owners, slots = self.vocabulary.occurrences(texts)
+        return pa.array(sigmoid(np.bincount(owners, self.weights[slots], len(texts)) + self.bias))
+
+
+def _distinct_features(texts: pa.Array) -> pa.Array:
+    features = words_and_stems(texts)
+    rows = np.split(features.hashes.view(np.int64), features.offsets[1:-1])
+    return pa.array(list(map(np.unique, rows)), pa.list_(pa.int64()))
+
 
-def _scores(vocabulary: np.ndarray, weights: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
-    bags = bare_words(texts).bags()
-    owners, slots = _occurrences(bags.hashes, bags.offsets, vocabulary)
-    return pa.array(sigmoid(np.bincount(owners, weights[slots], len(texts)) + bias))
+def _surprise(count: Column, expected: Column) -> Column:
+    return F.zeroifnull(count * F.log(F.try_divide(count, expected)))
 
 
-def _occurrences(
-    hashes: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text and the vocabulary slot of each of the texts' words that has one."""
-    slots = np.searchsorted(vocabulary, hashes)
-    known = np.append(vocabulary, np.uint64(1))[slots] == hashes
-    return owners_of(offsets)[known], slots[known]
+def _top_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ class TrainingSample:
     max_rows: int = 10_000
     max_bytes: int = 1 << 25
 
-    def draw(self, docs: DataFrame, *strata: DataFrame) -> tuple[pa.Array, np.ndarray]:
-        """Return shuffled texts and labels; each stratum of labelled ids has an equal allowance."""
+    def draw(self, docs: DataFrame, *strata: DataFrame) -> DataFrame:
+        """Return ``text``, ``label`` and a random ``rank``; all strata of ids get equal room."""
         rank = F.xxhash64("doc_id", "label")
         chosen = strata[0].limit(0)
         for stratum in strata:
@@ -55,8 +54,7 @@ class TrainingSample:
         sizes = rows.select("rank", "n_bytes").orderBy("rank").limit(self.max_rows).toArrow()
         fitting = sizes["rank"].filter(np.cumsum(sizes["n_bytes"]) <= self.max_bytes)
         is_drawn = F.col("rank") <= fitting[-1].as_py() if len(fitting) else F.lit(False)
-        sample = rows.where(is_drawn).toArrow().sort_by("rank")
-        return sample["text"].combine_chunks(), sample["label"].to_numpy()
+        return rows.where(is_drawn).drop("n_bytes")
 
 
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:

@@ -163,5 +163,22 @@ def words(texts: pa.Array, classes: bytes = BETWEEN_SPACES) -> Sequences:
 
 def bare_words(texts: pa.Array) -> Sequences:
     """Hash the runs of letters and digits of each text in lower case."""
-    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return words(spaced, WITHOUT_PUNCTUATION)
+    return words(_with_plain_separators(texts), WITHOUT_PUNCTUATION)
+
+
+def words_and_stems(texts: pa.Array, shortest: int = 4, longest: int = 12) -> Sequences:
+    """Hash each bare word and, apart from it, its beginnings of so many bytes.
+
+    The inflections and compounds of a word have those in common.
+    """
+    content = TextBytes(pc.utf8_lower(_with_plain_separators(texts)))
+    starts, ends = content.runs(WITHOUT_PUNCTUATION)
+    counts = np.clip(ends - starts, shortest - 1, longest) - shortest + 2
+    lengths, starts = ranges(shortest - 1, counts), np.repeat(starts, counts)
+    is_word = lengths < shortest
+    spans = content.hashed(starts, np.where(is_word, np.repeat(ends, counts), starts + lengths))
+    return Sequences(spans.hashes + is_word, spans.offsets)
+
+
+def _with_plain_separators(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")

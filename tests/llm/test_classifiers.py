@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epiledger.llm.quality_classifier import Ftrl, QualityClassifier
 from epiledger.llm.queries import quality_scores, read_table, toxicity_scores
-from epiledger.llm.toxicity import ToxicityClassifier, risk_gradient
+from epiledger.llm.toxicity import LOSS_FLOOR, ToxicityClassifier, risk_gradient
 from epiledger.llm.training import TrainingSample, training_labels
 from tests.comparing import column, sorted_rows
 from tests.llm.corpora import LABELS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -62,12 +62,14 @@ def test_toxicity_is_learnt_from_a_few_confirmed_examples_and_no_clean_ones(spar
     model = ToxicityClassifier.fit(docs, confirmed, prior=1 / 7)
     assert [row.predicted for row in sorted_rows(model.report(docs))] == [n % 7 == 0 for n in IDS]
     padding = "harmless " * 50_000
-    buried = documents(spark, [padding + INSULTS[0], padding])
-    assert column(model.report(buried), "predicted") == [1, 0]
+    buried = documents(spark, [padding + INSULTS[0], padding, "How dunderheaded!"])
+    assert column(model.report(buried), "predicted") == [1, 0, 1]
+    assert column(model.drop(buried), "doc_id") == [1]
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least"), [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.95)]
+    ("query", "label", "least"),
+    [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.95)],
 )
 def test_accuracy_on_held_out_sample_documents(spark, medium_dir, query, label, least):
     rows = query(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
@@ -92,8 +94,8 @@ def test_null_and_conflicting_labels_are_left_out(spark):
 
 def test_the_sample_keeps_to_both_of_its_bounds(spark, docs):
     labelled = docs.select("doc_id", F.lit(1).alias("label"))
-    assert len(TrainingSample(max_rows=20).draw(docs, labelled)[0]) == 20
-    texts = TrainingSample(max_bytes=5000).draw(docs, labelled)[0].to_pylist()
+    assert TrainingSample(max_rows=20).draw(docs, labelled).count() == 20
+    texts = column(TrainingSample(max_bytes=5000).draw(docs, labelled), "text")
     assert 4000 < sum(len(text.encode()) for text in texts) <= 5000
 
 
@@ -107,9 +109,12 @@ def test_one_ftrl_step_worked_by_hand():
 def test_the_gradient_is_that_of_the_non_negative_risk(margins):
     margins, is_positive, prior = np.array(margins, float), np.arange(4) < 2, 0.3
 
+    def loss(at: np.ndarray) -> float:
+        return -np.log((1 / (1 + np.exp(-at)) + LOSS_FLOOR) / (1 + LOSS_FLOOR)).mean()
+
     def aim(at: np.ndarray) -> float:
-        on_clean = np.logaddexp(0, at[2:]).mean() - prior * np.logaddexp(0, at[:2]).mean()
-        return on_clean + prior * np.logaddexp(0, -at[:2]).mean() if on_clean >= 0 else -on_clean
+        on_clean = loss(-at[2:]) - prior * loss(-at[:2])
+        return on_clean + prior * loss(at[:2]) if on_clean >= 0 else -on_clean
 
     slopes = [(aim(margins + step) - aim(margins - step)) / 2e-6 for step in np.eye(4) * 1e-6]
     assert risk_gradient(margins, is_positive, prior) == pytest.approx(slopes, abs=1e-6)
