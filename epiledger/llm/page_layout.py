@@ -14,6 +14,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HUGE_REFERENCE = re.compile(r"&#\d{30,};?")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -35,10 +36,11 @@ _ENDS = {
 # Tags, and words in classes, ids and roles, by which pages mark what surrounds their content.
 _CHROME_TAGS = set("aside button dialog footer form label menu nav select svg template".split())
 _CHROME_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr "
+    "login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply respond share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 
 
@@ -129,13 +131,13 @@ class Layout:
         parent = self.branches[around]
         parent.style.append(tag)
         parent.has_headline |= tag == "h1"
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("id", "class", "role"))
-        names = re.findall("[a-z]+", labels)
+        names = [name.lower() for name in _NAME_PART.findall(labels)]
         is_chrome = (
             tag in _CHROME_TAGS
             or "hidden" in values
-            or "display:none" in values.get("style", "").replace(" ", "")
+            or "display:none" in values.get("style", "").lower().replace(" ", "")
             or (tag not in _HEADINGS and not _CHROME_WORDS.isdisjoint(names))
             or ("header" in (tag, *names) and not parent.in_article)
         )

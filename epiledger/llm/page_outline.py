@@ -19,7 +19,8 @@ class Outlined(NamedTuple):
     """A branch as a ``node`` of the style tree, with hashes of its style and its blocks.
 
     The ``prior`` is what its markup alone says: 0 for chrome and for what lies outside a marked
-    article, and otherwise the share of its text that is not links.
+    article, and otherwise the share of its text that is not links. ``closeness`` counts the
+    branches around it that hold the headline too.
     """
 
     node: int
@@ -28,6 +29,7 @@ class Outlined(NamedTuple):
     blocks: list[tuple[int, int]]
     chars: int
     prior: float
+    closeness: int
     is_article: bool
     in_article: bool
 
@@ -38,7 +40,7 @@ def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
     chars = [sum(map(len, branch.blocks)) for branch in branches]
     priors = _priors(branches, chars)
     siblings, outlined = Counter(), []
-    for branch, own_chars, prior in zip(branches, chars, priors):
+    for branch, own_chars, prior, closeness in zip(branches, chars, priors, _closeness(branches)):
         path = outlined[branch.parent].node if outlined else host, branch.tag, branch.names
         siblings[path] = min(siblings[path] + 1, _SIBLING_PLACES)
         blocks = {_hash(_DIGITS.sub("0", text)): len(text) for text in branch.blocks}
@@ -50,6 +52,7 @@ def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
                 list(blocks.items()),
                 own_chars,
                 prior,
+                closeness,
                 branch.tag in ("article", "main"),
                 branch.in_article,
             )
@@ -63,7 +66,8 @@ def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> l
 
     A branch's composite importance blends that of its presentation with that of its own content
     and its children, weighted by length. A branch below the threshold goes with all below it.
-    The branch with the most important text, and the way to it, always stay.
+    The branch with the most important text, and the way to it, always stay. The smallest branch
+    that holds both it and the headline is the article, so whatever is less close goes too.
     """
     content = [branch["prior"] * _content(branch, min_pages) for branch in branches]
     chars = [branch["chars"] if branch["prior"] else 0 for branch in branches]
@@ -85,7 +89,8 @@ def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> l
     pruned = []
     for at, branch in enumerate(branches):
         is_noise[at] |= at > 0 and is_noise[branch["parent"]]
-        is_dull = branch["prior"] * _blend(branch, _content(branch, min_pages)) < threshold
+        prior = branch["prior"] * (branch["closeness"] >= branches[anchor]["closeness"])
+        is_dull = prior * _blend(branch, _content(branch, min_pages)) < threshold
         if branch["chars"] and (is_noise[at] or is_dull) and not (at == anchor and stays):
             pruned.append(at)
     return pruned
@@ -126,6 +131,19 @@ def _priors(branches: list[Branch], chars: list[int]) -> list[float]:
     ]
 
 
+def _closeness(branches: list[Branch]) -> list[int]:
+    """Count alike siblings as one branch that goes on, and a marked article as one whole."""
+    headlines = _summed_upwards(branches, [branch.has_headline for branch in branches])
+    in_article = _inherited(branches, [branch.tag == "article" for branch in branches])
+    kinds = [(branch.parent, branch.tag, branch.names) for branch in branches]
+    holders = {kind for kind, count in zip(kinds, headlines) if count}
+    closeness = [0]
+    for branch, kind in zip(branches[1:], kinds[1:]):
+        is_closer = kind in holders and not in_article[branch.parent]
+        closeness.append(closeness[branch.parent] + is_closer)
+    return closeness
+
+
 def _holds_content(
     branches: list[Branch], prose: list[int], part: list[bool], whole: list[bool]
 ) -> bool:

@@ -25,7 +25,7 @@ from epiledger.storage import write_table
 
 _OUTLINE = """struct<fingerprint: long, branches: array<struct<
     node: long, parent: int, style: long, blocks: array<struct<block: long, length: long>>,
-    chars: long, prior: double, is_article: boolean, in_article: boolean>>>"""
+    chars: long, prior: double, closeness: int, is_article: boolean, in_article: boolean>>>"""
 _HOST = r"^(?:[^:/?#]+://|//)?(?:[^/?#@]*@)?([^:/?#]*)"
 _LONE_NODE = {"pages": 1, "styles": 1, "presentation": 1.0, "content": 1.0}
 
@@ -70,7 +70,7 @@ class MainTextExtractor:
             pruned = [pruned_branches(page.as_py(), threshold, min_pages) for page in pages]
             return pa.array(pruned, pa.list_(pa.int32()))
 
-        own = ["parent", "chars", "prior", "is_article", "in_article"]
+        own = ["parent", "chars", "prior", "closeness", "is_article", "in_article"]
         branches = outlines.select("row_key", F.posexplode("branches")).select(
             "row_key", "pos", "col.node", *(f"col.{name}" for name in own)
         )

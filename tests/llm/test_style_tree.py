@@ -63,6 +63,18 @@ def test_a_template_without_telling_markup_is_learnt_from_its_host(spark, withou
     assert alone.startswith("Welcome")
 
 
+def test_changing_text_outside_the_branch_of_the_headline_goes(spark):
+    def page(n: int) -> str:
+        return f"""<div class=q>{prose(n + 10, 9)}</div><div class=w>
+            <div class=k><h1>{prose(n, 4)}</h1><div class=t>{prose(n + 20, 60)}</div>
+            <div class=shareButtons>{prose(n + 30, 5)}</div></div>
+            <div class=k>{prose(n + 40, 9)}</div>
+            <div class=z><div>{prose(n + 50, 20)}</div><div>{prose(n + 60, 20)}</div></div></div>"""
+
+    found = extracted(spark, [(f"https://news.invalid/{n}", page(n)) for n in range(6)])
+    assert found == [f"{prose(n, 4)}\n{prose(n + 20, 60)}\n{prose(n + 40, 9)}" for n in range(6)]
+
+
 def test_markup_prunes_what_changes_on_every_page_and_odd_pages_survive(spark):
     def page(n: int) -> str:
         noise = prose(n, 30)
