@@ -41,7 +41,7 @@ def test_notices_count_as_whole_lines_or_paragraphs_anywhere_in_a_text(spark):
 
 
 def test_odd_rows_with_a_callers_own_licence_and_no_python(spark, without_broadcasts):
-    own = [("Own-B", "Do as you like."), ("Own-A", "do as you like"), ("Blank", "..."), (None, None)]
+    own = [("Own-B", "Do as you like."), ("Own-A", "do as you like"), ("Dots", ".."), (None, None)]
     known = known_licenses(spark).union(frame(spark, "license string, text string", own))
     texts = ["DO AS YOU LIKE!"] * 2 + ODD_TEXTS
     docs = with_clashing_columns(documents(spark, texts, [None, None, *[1] * len(ODD_TEXTS)]))

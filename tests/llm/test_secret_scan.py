@@ -16,13 +16,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.plans import physical_plan
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 12
+ASSIGN = r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
+PRIVATE_KEY = f"-----BEGIN EC PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END EC PRIVATE KEY-----"
 BASE = {
-    "assign": (r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 2, 8),
+    "assign": (ASSIGN, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
 OTHERS = {
-    "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END EC PRIVATE KEY-----",
+    "private_key": PRIVATE_KEY,
     "github": "ghp_" + "X" * 36,
     "slack": "xoxb-" + "X" * 12,
     "google": "AIza" + "X" * 35,

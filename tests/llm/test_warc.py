@@ -70,7 +70,8 @@ def test_odd_pages_come_back_and_copies_revisit_the_first(spark, tmp_path, witho
     folder = tmp_path / "with space 100%"
     files = write_warc(with_clashing_columns(frame(spark, PAGES, rows)), str(folder))
     assert sum(column(files, "records")) == len(rows)
-    assert all(gzip.decompress(one.read_bytes()).startswith(b"WARC/1.1") for one in folder.iterdir())
+    for file in folder.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1")
 
     expected, stored = [], []
     for page_id, _, text in sorted(rows, key=lambda row: -1 if row[0] is None else row[0]):
