@@ -3,8 +3,10 @@
 1. Equal texts collapse into one node, however many copies there are.
 2. Nodes that agree on a band of their signatures share a bucket.
 3. Every member of a bucket is verified against one pivot, which settles most buckets.
-4. Where a bucket still spans several classes, members that cannot reach the threshold with any
-   other class are ruled out, and those outside its largest class are verified against the rest.
+4. Where a bucket still spans several classes, members with too many shingles of their own to
+   reach the threshold are ruled out, and the rest are verified against the one with the fewest.
+   That settles texts filled into one template, however many there are, in linear time.
+5. Of what is left, members outside a bucket's largest class are verified against all others.
 
 No bucket is capped, so two alike texts that share a band always end up in one class.
 """
@@ -20,7 +22,7 @@ from epiledger.llm.arrays import list_array
 from epiledger.llm.bag_minhash import band_keys, signatures
 from epiledger.llm.components import connected_components
 from epiledger.llm.joins import content_key, join_findings, row_key, with_group_totals
-from epiledger.llm.overlap import Likeness, mostly_shared, verified_links
+from epiledger.llm.overlap import Likeness, shared_shingles, verified_links
 from epiledger.llm.words import map_texts, readable
 from epiledger.storage import write_table
 
@@ -91,23 +93,39 @@ class NearDuplicates:
         )
 
     def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        around_pivots = members.select(
-            F.col("pivot").alias("group"),
-            "node",
-            F.col("node").alias("root"),
-            (F.col("node") == F.col("pivot")).alias("is_probe"),
-        )
-        roots = connected_components(self._verify(around_pivots, texts))
+        def links(groups: DataFrame) -> DataFrame:
+            return verified_links(groups.distinct(), texts, self.likeness, self.block_bytes)
+
+        apart = members.withColumn("root", F.col("node"))
+        roots = connected_components(links(_around_pivots(apart)))
+        hopeful = self._hopeful(_unsettled(members, roots), texts)
+        if hopeful.isEmpty():
+            return roots
+        roots = connected_components(links(_around_pivots(hopeful)).union(roots))
+        rest = _unsettled(hopeful, roots)
+        if rest.isEmpty():
+            return roots
+        last_links = links(_around_largest_classes(rest))
+        return connected_components(last_links.union(roots))
+
+    def _hopeful(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Keep the members that could be alike to one of another class, with a new ``pivot``.
+
+        Two such texts have at most the shared shingles in common, and differ in the own of both.
+        """
 
-        others = _with_root(members.where("node != pivot").select("bucket", "node"), roots)
-        unsettled = write_table(_in_mixed_buckets(others), "unsettled")
-        doubtful = texts.join(unsettled.select("node", "root").distinct(), "node")
-        hopeful = unsettled.join(mostly_shared(doubtful, self.likeness), "node", "left_semi")
-        links = self._verify(_around_largest_classes(write_table(hopeful, "hopeful")), texts)
-        return connected_components(roots.toDF("a", "b").union(links))
+        def can_reach(partners_own: Column | int) -> Column:
+            union = F.col("shared") + F.col("own") + partners_own
+            return F.col("shared") / union >= self.likeness.threshold
 
-    def _verify(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        return verified_links(groups.distinct(), texts, self.likeness, self.block_bytes)
+        doubtful = texts.join(members.select("node", "root").distinct(), "node")
+        counted = members.join(shared_shingles(doubtful, self.likeness).where(can_reach(0)), "node")
+        plainest = F.min(F.struct("own", "node"))
+        pivoted = _in_mixed_buckets(
+            write_table(counted, "counted"), least_own=plainest["own"], pivot=plainest["node"]
+        )
+        is_hopeful = can_reach(F.col("least_own")) | (F.col("node") == F.col("pivot"))
+        return write_table(pivoted.where(is_hopeful), "hopeful")
 
 
 def _buckets(likeness: Likeness, bands: int, band_rows: int) -> Column:
@@ -136,6 +154,12 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Leave out the pivots, and the buckets whose other members are all of one class."""
+    others = members.where("node != pivot").select("bucket", "node")
+    return write_table(_in_mixed_buckets(_with_root(others, roots)), "unsettled")
+
+
 def _in_mixed_buckets(members: DataFrame, **totals: Column) -> DataFrame:
     is_mixed = F.min("root") != F.max("root")
     return with_group_totals(
@@ -143,6 +167,11 @@ def _in_mixed_buckets(members: DataFrame, **totals: Column) -> DataFrame:
     ).drop("is_mixed")
 
 
+def _around_pivots(members: DataFrame) -> DataFrame:
+    is_probe = F.col("node") == F.col("pivot")
+    return members.select(F.col("pivot").alias("group"), "node", "root", is_probe.alias("is_probe"))
+
+
 def _around_largest_classes(members: DataFrame) -> DataFrame:
     """Pool the buckets that have the same largest class, whose own members need no comparing."""
     weighed = with_group_totals(members, ["root"], "node", weight=F.count("*"))

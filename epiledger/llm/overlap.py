@@ -37,12 +37,16 @@ def verified_links(
     and a task holds one pair of blocks at a time. It returns a spanning forest ``(a, b)``, never
     every pair.
     """
+
+    def block_count(is_counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_counted, F.col("n_bytes") + 1).otherwise(0)) / block_bytes)
+
     sized = with_group_totals(
         groups.join(texts.select("node", "n_bytes"), "node"),
         ["group"],
         "node",
-        probe_blocks=_block_count(F.col("is_probe"), block_bytes),
-        other_blocks=_block_count(~F.col("is_probe"), block_bytes),
+        probe_blocks=block_count(F.col("is_probe")),
+        other_blocks=block_count(~F.col("is_probe")),
     )
     probes, others, draw = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("node")
     block = F.when(F.col("is_probe"), F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
@@ -73,29 +77,25 @@ def verified_links(
     )
 
 
-def mostly_shared(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Return the nodes that share enough shingles with other classes to be alike to any of them.
+def shared_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Count each node's shingles that are ``shared`` with another class, and the rest as ``own``.
 
-    Texts that merely have a stock passage in common fail this test, in linear time.
+    A node that shares none has no row.
     """
 
-    def shares(chunk: pa.Array) -> pa.Array:
+    def entries(chunk: pa.Array) -> pa.Array:
         bags = likeness.bags(chunk)
-        totals = np.repeat(row_sums(bags.counts, bags.offsets), np.diff(bags.offsets))
-        entries = struct_array(shingle=bags.hashes.view(np.int64), share=bags.counts / totals)
-        return list_array(bags.offsets, entries)
+        sizes = np.repeat(row_sums(bags.counts, bags.offsets), np.diff(bags.offsets))
+        listed = struct_array(shingle=bags.hashes.view(np.int64), times=bags.counts, size=sizes)
+        return list_array(bags.offsets, listed)
 
-    bag = map_texts(shares, "text", "array<struct<shingle: long, share: double>>")
+    bag = map_texts(entries, "text", "array<struct<shingle: long, times: long, size: long>>")
     shingles = texts.select("node", "root", F.inline_outer(bag))
     shared = with_group_totals(
         shingles, ["shingle"], "node", F.col("is_mixed"), is_mixed=F.min("root") != F.max("root")
     )
-    enough = F.col("share") >= likeness.threshold - 1e-9
-    return shared.groupBy("node").agg(F.sum("share").alias("share")).where(enough).select("node")
-
-
-def _block_count(is_counted: Column, block_bytes: int) -> Column:
-    return F.ceil(F.sum(F.when(is_counted, F.col("n_bytes") + 1).otherwise(0)) / block_bytes)
+    times = F.sum("times")
+    return shared.groupBy("node").agg(times.alias("shared"), (F.max("size") - times).alias("own"))
 
 
 class _Seat(NamedTuple):

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiledger.llm import near_duplicates
 from epiledger.llm.arrays import mix, offsets_of
 from epiledger.llm.bag_minhash import signatures
 from epiledger.llm.near_duplicates import NearDuplicates
-from epiledger.llm.overlap import Likeness, mostly_shared
+from epiledger.llm.overlap import Likeness, shared_shingles
 from epiledger.llm.words import Bags
 from tests.comparing import column, sorted_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -74,10 +75,21 @@ def test_classes_equal_those_of_all_pairs_in_small_blocks(spark, without_broadca
     assert found == [(n, own, expected.count(own), n == own) for n, own in enumerate(expected)]
 
 
-def test_texts_that_only_share_a_stock_passage_are_ruled_out_without_pairing(spark):
-    texts = [f"{prose(3, 100)} {prose(100 + n, own)}" for n, own in enumerate([5, 24, 25, 60])]
-    nodes = documents(spark, texts).withColumns({"node": F.col("doc_id"), "root": F.col("doc_id")})
-    assert sorted(column(mostly_shared(nodes, Likeness()), "node")) == [0, 1]
+def test_shingles_count_as_shared_only_with_another_class(spark):
+    texts = [f"{prose(3, 100)} {prose(seed, own)}" for seed, own in [(4, 5), (5, 24), (5, 60)]]
+    nodes = documents(spark, [*texts, prose(6)])
+    nodes = nodes.withColumns({"node": F.col("doc_id"), "root": F.col("doc_id") > 0})
+    assert sorted_rows(shared_shingles(nodes, Likeness())) == [(0, 96, 5), (1, 96, 24), (2, 96, 60)]
+
+
+@pytest.mark.parametrize("fewest_own", [1, 13])
+def test_texts_filled_into_one_template_are_settled_without_pairing(spark, monkeypatch, fewest_own):
+    monkeypatch.delattr(near_duplicates, "_around_largest_classes")
+    sizes = Random(0).choices(range(fewest_own, 28), k=150)
+    fillings = (" ".join(f"w{n}x{at}" for at in range(size)) for n, size in enumerate(sizes))
+    texts = [f"{prose(3, 100)} {filling}" for filling in fillings]
+    found = NearDuplicates().classes(documents(spark, texts)).orderBy("doc_id")
+    assert column(found, "class_id") == classes_by_all_pairs(texts)
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
