@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.arrays import list_array
-from epiledger.llm.joins import look_up
+from epiledger.llm.joins import content_key, join_findings, look_up
 from epiledger.llm.robust_covariance import (
     INLIER_SHARE,
     chi_square_quantile,
@@ -51,7 +51,8 @@ class QualityRules:
     language or source is a group like any other. A group of fewer than ``min_group_texts``
     distinct texts cannot support an estimate, so its texts are judged by their language, or else
     by the corpus; if that is too small as well, the distance is null and the text stays.
-    ``tail`` is the share of a normal law that would be rejected.
+    ``tail`` is the share of a normal law that would be rejected, and ``block_rows`` the size of
+    the blocks.
     """
 
     min_words: int = 20
@@ -99,6 +100,13 @@ class QualityRules:
             .select("doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
         )
 
+    def drop(self, docs: DataFrame) -> DataFrame:
+        """Keep the rows that are not rejected, with all their columns."""
+        key = content_key("doc_id", "text", "lang", "source")
+        report = self.report(docs.select(key.alias("doc_id"), "text", "lang", "source"))
+        rejected = report.where("NOT kept").select(F.col("doc_id").alias("row_key"))
+        return join_findings(docs, write_table(rejected, "rejected"), key, "left_anti")
+
     def _estimates(self, points: DataFrame) -> DataFrame:
         """Return each scope that has enough texts, with its centre and whitening matrix."""
         points = points.distinct()

@@ -38,6 +38,8 @@ def test_statistics_of_odd_texts_equal_plain_counting(spark):
     report = sorted_rows(QualityRules().report(docs))
     assert [row[1:7] for row in report] == list(map(base_figures, texts))
     assert all(row.kept != row.base_failed and row.distance is None for row in report)
+    kept = [own for own, row in zip(docs.collect(), report) if row.kept]
+    assert Counter(QualityRules().drop(docs).collect()) == Counter(kept)
 
 
 def test_sample_documents_are_counted_exactly_and_judged_as_labelled(spark, medium_dir):
