@@ -43,7 +43,9 @@ class Decontamination:
     A passage as long as an item, or a whole shorter document, holds the item if the two are
     alike. Case and punctuation are ignored. Null, empty and other texts too short for a shingle
     match nothing, on either side. The benchmark is indexed in shards of about ``shard_bytes``,
-    each of which is sent to the executors for one pass over the documents.
+    each of which is sent to the executors for one pass over the documents. Repeated rows and null
+    ids each get their result; an item with a null id contaminates without being listed. Long texts
+    are searched whole, other columns play no part, and an empty table gives no findings.
     """
 
     likeness: Likeness = Likeness()

@@ -56,7 +56,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``license`` is set if the entire text is a known one. ``licenses`` lists, sorted, those that
     the entire text, an entire paragraph or an entire line equals, which is how prose carries a
     notice. A changed word makes another text. Null and empty texts match nothing; of known texts
-    with one digest, the smallest identifier wins. Repeated rows each get their result.
+    with one digest, the smallest identifier wins. Repeated rows and null ids each get their
+    result. Long texts are read whole, other columns play no part, and no rows give no rows.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     digests = known.select("license", _digest(canonical_lines("text")).alias("digest")).dropna()

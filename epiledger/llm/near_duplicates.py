@@ -35,6 +35,7 @@ class NearDuplicates:
     class, and a text of fewer than five words is alike only to the same words. With the default
     bands, a pair right at the threshold shares none once in 20,000 times, and at 0.9 all but
     never. ``block_bytes`` sizes the blocks of text that a task compares, and changes no result.
+    Long texts are compared whole, other columns play no part, and no rows give no rows.
     """
 
     likeness: Likeness = Likeness()

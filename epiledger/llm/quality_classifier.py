@@ -79,6 +79,8 @@ class QualityClassifier:
     """Scores each row's whole ``text`` from 0 to 1; rows below ``threshold`` are rejected.
 
     Null and empty texts get the score of the bias alone. Without any label, all texts score 0.5.
+    Each row is scored for itself, so null or repeated ids and repeated rows make no difference.
+    Long texts are read whole, other columns play no part, and no rows give no rows.
     """
 
     weights: np.ndarray

@@ -64,7 +64,9 @@ class QualityRules:
     def report(self, docs: DataFrame) -> DataFrame:
         """Return each row's ``doc_id``, statistics, ``base_failed``, ``kept`` and ``distance``.
 
-        Null and empty texts have no words, and so fail the base rules.
+        Null and empty texts have no words, and so fail the base rules. Long ones are counted
+        whole. Repeated rows and null ids are judged like any other, further columns play no part,
+        and no rows give no rows.
         """
         scopes = {
             "by_source": _scope("lang", "source"),

@@ -68,7 +68,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Spans count code points from 0, end exclusive, and are ordered by start and then by rule.
     Spans of different rules may overlap. Null and empty texts have none. Rows are scanned each
-    for itself, so null or repeated ids and repeated rows make no difference.
+    for itself, so null or repeated ids and repeated rows make no difference. Long texts are scanned
+    whole, other columns play no part, and no rows give no rows.
     """
     rows, spans = _scan(docs.select("doc_id", "text"), rules)
     listed = F.transform(

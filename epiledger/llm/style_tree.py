@@ -45,7 +45,9 @@ class MainTextExtractor:
         """Return ``page_id``, ``url``, ``text`` and ``n_chars`` for every row.
 
         The text has one line per block, and is empty for null or empty HTML. Copies of a page
-        count once in the tree, and a page without a host is a site of its own.
+        count once in the tree, and a page without a host is a site of its own. Long pages are read
+        whole. Repeated rows and null ids each get their text, further columns play no part, and no
+        rows give no rows.
         """
         pages = pages.select("page_id", "url", "html")
         key = content_key("page_id", "url", "html")

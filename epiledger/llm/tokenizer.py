@@ -46,7 +46,11 @@ class Tokenizer:
         return F.make_valid_utf8(decoded(ids).cast("string"))
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row of documents."""
+        """Return ``doc_id``, ``ids`` and ``n_tokens`` for every row of documents.
+
+        Null and empty texts have no ids, and long ones are encoded whole. Repeated rows and null
+        ids stay as they are, other columns play no part, and no rows give no rows.
+        """
         encoded = docs.select("doc_id", self.encode("text").alias("ids"))
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -131,7 +131,8 @@ class ToxicityClassifier:
     """Scores each row's whole ``text`` from 0 to 1 by the words and stems that it holds.
 
     Null and empty texts get the lowest score. Without a confirmed toxic text, all score 0. Each
-    row is scored for itself, so null or repeated ids and repeated rows make no difference.
+    row is scored for itself, so null or repeated ids and repeated rows make no difference. Long
+    texts are read whole, other columns play no part, and no rows give no rows.
     """
 
     vocabulary: Vocabulary

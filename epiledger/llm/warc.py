@@ -42,7 +42,9 @@ def write_warc(
 
     Null HTML is an empty payload. Of equal payloads of at least ``min_revisit_bytes``, only that
     of the smallest id is stored, and the others revisit it. Null ids come last, and rows that tie
-    for the smallest id are all stored. Returns each file's ``path`` and number of ``records``.
+    for the smallest id are all stored. A null URL becomes ``about:blank``. Long pages are stored
+    whole, other columns play no part, and no rows give no files. Returns each file's ``path`` and
+    number of ``records``.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
