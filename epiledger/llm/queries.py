@@ -112,3 +112,17 @@ def archive_pages(spark: SparkSession, corpus: str, output: str | None = None) -
     folder = output or scratch_path(spark, "warc")
     write_warc(read_table(spark, corpus, "pages"), folder)
     return archived_pages(read_warc(spark, folder)).drop("url")
+
+
+JOBS = (
+    main_texts,
+    archive_pages,
+    quality_outliers,
+    quality_scores,
+    toxicity_scores,
+    license_findings,
+    secret_findings,
+    near_duplicate_classes,
+    benchmark_leaks,
+    token_round_trips,
+)
