@@ -1,9 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask and encode.
 
 Each stage takes the documents that the one before kept, and the folder of corpus tables for the
-labels or the benchmark. All but the last return the columns that they were given.
+labels or the benchmark. All but the last return the columns that they were given, further ones
+included. Every stage reads long texts whole, treats a null id like any other, ignores nulls in
+other columns, and turns no rows into no rows. Repeated rows share their fate, except that
+deduplication keeps one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from epiledger.llm.quality_classifier import QualityClassifier
 from epiledger.llm.queries import read_table
 from epiledger.llm.secret_scan import mask_secrets
 from epiledger.llm.tokenizer import Tokenizer
+from epiledger.session import build_session
 from epiledger.storage import write_table
 
 
@@ -51,9 +57,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, and return the last one's result.
+
+    Each result is written to ``output/<stage>``, or else to scratch in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), name, output)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder for each stage's table")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus, arguments.output)
