@@ -7,6 +7,7 @@ flexible model would otherwise memorise its toxic examples.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,23 +55,6 @@ class Vocabulary:
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[_top_bits(hashes)] = True
 
-    @classmethod
-    def of_toxic_texts(cls, examples: DataFrame, min_evidence: float) -> "Vocabulary":
-        """Choose what the texts of ``label`` 1 hold more often, by a log-likelihood ratio."""
-        features = F.explode_outer(map_texts(_distinct_features, "text", "array<long>"))
-        counts = (
-            examples.select("label", features.alias("feature"))
-            .dropna()
-            .groupBy("feature")
-            .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-        )
-        counts = write_table(counts, "feature_counts")
-        usual = F.lit(counts.agg(F.sum("toxic") / F.sum("texts")).first()[0] or 0.0)
-        toxic, texts = F.col("toxic"), F.col("texts")
-        evidence = _surprise(toxic, texts * usual) + _surprise(texts - toxic, texts * (1 - usual))
-        chosen = counts.where((toxic > texts * usual) & (evidence >= min_evidence))
-        return cls(chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
-
     def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return a text's and an entry's number for each entry that a text holds."""
         features = words_and_stems(texts)
@@ -160,7 +144,7 @@ class ToxicityClassifier:
             prior = (toxic + 0.5) / (total + 1)
         unlabelled = docs.select("doc_id", F.lit(0).alias("label")).where(~is_held_out()).distinct()
         drawn = sample.draw(docs, known.where("label = 1"), unlabelled)
-        vocabulary = Vocabulary.of_toxic_texts(drawn, learner.min_evidence)
+        vocabulary = Vocabulary(_telling_features(drawn, learner.min_evidence))
         listed = map_texts(vocabulary.listed, "text", "array<long>").alias("slots")
         examples = drawn.select("rank", "label", listed).toArrow().sort_by("rank")
         held = examples["slots"].combine_chunks()
@@ -170,7 +154,7 @@ class ToxicityClassifier:
         return cls(vocabulary, weights[:-1], weights[-1])
 
     def score(self, text: Column | str) -> Column:
-        return map_texts(self._scores, text, "double")
+        return map_texts(partial(_scores, self.vocabulary, self.weights, self.bias), text, "double")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row."""
@@ -180,9 +164,27 @@ class ToxicityClassifier:
         """Keep the rows that are not predicted toxic, with all their columns."""
         return docs.where(self.score("text") < self.threshold)
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        owners, slots = self.vocabulary.occurrences(texts)
-        return pa.array(sigmoid(np.bincount(owners, self.weights[slots], len(texts)) + self.bias))
+
+def _scores(vocabulary: Vocabulary, weights: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
+    owners, slots = vocabulary.occurrences(texts)
+    return pa.array(sigmoid(np.bincount(owners, weights[slots], len(texts)) + bias))
+
+
+def _telling_features(examples: DataFrame, min_evidence: float) -> np.ndarray:
+    """Choose what the texts of ``label`` 1 hold more often, by a log-likelihood ratio."""
+    features = F.explode_outer(map_texts(_distinct_features, "text", "array<long>"))
+    counts = (
+        examples.select("label", features.alias("feature"))
+        .dropna()
+        .groupBy("feature")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    )
+    counts = write_table(counts, "feature_counts")
+    usual = F.lit(counts.agg(F.sum("toxic") / F.sum("texts")).first()[0] or 0.0)
+    toxic, texts = F.col("toxic"), F.col("texts")
+    evidence = _surprise(toxic, texts * usual) + _surprise(texts - toxic, texts * (1 - usual))
+    chosen = counts.where((toxic > texts * usual) & (evidence >= min_evidence))
+    return chosen.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
