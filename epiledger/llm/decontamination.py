@@ -14,10 +14,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.joins import join_findings, row_key
+from epiledger.llm.joins import row_key
 from epiledger.llm.overlap import Likeness
 from epiledger.llm.simhash import HammingIndex, window_fingerprints
 from epiledger.llm.words import Sequences, bare_words, map_texts, readable
@@ -78,24 +78,30 @@ class Decontamination:
         )
 
     def drop(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Keep the rows that hold no item, with all their columns."""
-        leaks = self._search(docs, benchmark).select("row_key")
-        return join_findings(docs, leaks, row_key(), "left_anti")
+        """Keep the rows that hold no item, with all their columns. No document is shuffled."""
+        for shard, held in enumerate(self._held_by_shard(benchmark)):
+            docs = (write_table(docs, "searched") if shard else docs).where(F.size(held) == 0)
+        return docs
 
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        found = []
+        for held in self._held_by_shard(benchmark):
+            rows = docs.select("doc_id", "text", held.alias("held"))
+            rows = rows.select("*", F.inline_outer("held"))
+            rows = rows.where(F.col("similarity").isNotNull()).withColumn("row_key", row_key())
+            found.append(write_table(rows.drop("text", "held"), "passages"))
+        return reduce(DataFrame.union, found)
+
+    def _held_by_shard(self, benchmark: DataFrame) -> Iterator[Column]:
+        """Index one shard after another, and yield the passages that ``text`` holds of it."""
         items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
         items = items.distinct()
         total_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
         shards = math.ceil(total_bytes / self.shard_bytes)
-        found = []
         for shard in range(shards):
             chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
             index = ItemIndex(chosen.collect(), self.likeness, self.radius)
-            held = map_texts(index.passages, "text", _PASSAGES).alias("held")
-            rows = docs.select("doc_id", "text", held).select("*", F.inline_outer("held"))
-            rows = rows.where(F.col("similarity").isNotNull()).withColumn("row_key", row_key())
-            found.append(write_table(rows.drop("text", "held"), "passages"))
-        return reduce(DataFrame.union, found)
+            yield map_texts(index.passages, "text", _PASSAGES)
 
 
 class ItemIndex:

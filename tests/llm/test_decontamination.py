@@ -89,5 +89,6 @@ def test_odd_rows_are_reported_and_only_leaks_dropped(spark, benchmark, without_
         *[(1, False, [], None)] * len(ODD_TEXTS),
     ]
     assert Counter(Decontamination().drop(docs, benchmark).collect()) == Counter(docs.collect()[3:])
+    assert Decontamination(shard_bytes=200).drop(docs, benchmark).count() == len(ODD_TEXTS)
     assert Decontamination().drop(docs, benchmark.limit(0)).count() == len(texts)
     assert Decontamination().report(docs.limit(0), benchmark).isEmpty()
