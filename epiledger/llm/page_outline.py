@@ -61,8 +61,8 @@ def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
     return _hash("\n".join([host, *content])), outlined
 
 
-def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> list[int]:
-    """Return the branches whose text goes, given each with the statistics of its node.
+def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> list[bool]:
+    """Tell for each branch whether its text goes, given each with the statistics of its node.
 
     A branch's composite importance blends that of its presentation with that of its own content
     and its children, weighted by length. A branch below the threshold goes with all below it.
@@ -91,8 +91,7 @@ def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> l
         is_noise[at] |= at > 0 and is_noise[branch["parent"]]
         prior = branch["prior"] * (branch["closeness"] >= branches[anchor]["closeness"])
         is_dull = prior * _blend(branch, _content(branch, min_pages)) < threshold
-        if branch["chars"] and (is_noise[at] or is_dull) and not (at == anchor and stays):
-            pruned.append(at)
+        pruned.append(bool(is_noise[at] or is_dull) and not (at == anchor and stays))
     return pruned
 
 

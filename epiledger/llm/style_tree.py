@@ -57,20 +57,23 @@ class MainTextExtractor:
         outlines = write_table(outlines.select("row_key", "page.*"), "outlines")
         tree = write_table(style_tree(outlines), "style_tree")
         verdicts = write_table(self._verdicts(outlines, tree), "pruned_branches")
-        text = F.arrow_udf(_render, "string")(readable("html"), "pruned")
+        # The markup is stripped before the join, which moves its rows when verdicts are many.
+        blocks = F.arrow_udf(_blocks, "array<struct<branch: int, text: string>>")(readable("html"))
+        stripped = pages.select("page_id", "url", key.alias("key"), blocks.alias("blocks"))
+        kept = F.filter("blocks", lambda block: ~F.get("pruned", block["branch"]))
         return (
-            join_findings(pages, verdicts, key, "left")
-            .select("page_id", "url", text.alias("text"))
+            join_findings(stripped, verdicts, F.col("key"), "left")
+            .select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long"))
         )
 
     def _verdicts(self, outlines: DataFrame, tree: DataFrame) -> DataFrame:
         threshold, min_pages = self.threshold, self.min_pages
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<boolean>")
         def prune(pages: pa.Array) -> pa.Array:
             pruned = [pruned_branches(page.as_py(), threshold, min_pages) for page in pages]
-            return pa.array(pruned, pa.list_(pa.int32()))
+            return pa.array(pruned, pa.list_(pa.bool_()))
 
         own = ["parent", "chars", "prior", "closeness", "is_article", "in_article"]
         branches = outlines.select("row_key", F.posexplode("branches")).select(
@@ -128,9 +131,6 @@ def _outline(site: Column, html: Column) -> Column:
     return F.arrow_udf(outlines, spark_type)(site, html)
 
 
-def _render(pages: pa.Array, pruned: pa.Array) -> pa.Array:
-    def main_text(html: str, gone: set[int]) -> str:
-        return "\n".join(text for branch, text in Layout(html).blocks if branch not in gone)
-
-    texts = (main_text(html.as_py(), set(gone.as_py())) for html, gone in zip(pages, pruned))
-    return pa.array(texts, pa.string())
+def _blocks(pages: pa.Array) -> pa.Array:
+    block = pa.struct({"branch": pa.int32(), "text": pa.string()})
+    return pa.array([Layout(html.as_py()).blocks for html in pages], pa.list_(block))
