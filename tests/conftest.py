@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.ui.retainedExecutions", "5")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Keeps the working folder off the workers' path, as on executors without the package.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
