@@ -59,7 +59,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     tail: float = 1e-4
     min_group_texts: int = 50
-    block_rows: int = 20_000
+    block_rows: int = 1_000
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Return each row's ``doc_id``, statistics, ``base_failed``, ``kept`` and ``distance``.
