@@ -31,7 +31,7 @@ def extract_live_api(
 
     A source's address is its ``url`` in the table of sources, or else ``url_pattern`` with
     ``{source_id}`` and ``{feed}`` filled in. A source with neither goes straight to its fallback.
-    A request waits 30 seconds and asks for 50,000 records, or all that the source serves at once.
+    A request asks for 50,000 records and waits 30 seconds.
     """
     url = F.lit(url_pattern).cast("string")
     for name in ("source_id", "feed"):

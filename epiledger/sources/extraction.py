@@ -80,12 +80,20 @@ def extract_live(
 ) -> Extraction:
     """Fetch each source from its ``url`` and land it.
 
-    A request asks for 50,000 records, or for the source's ``page_limit`` if it serves fewer. A
-    source without a URL goes straight to its fallback.
+    A request asks for 50,000 records. A portal that answers with exactly its ``page_limit`` serves
+    no more at once, and is read again in pages of that size. A source without a URL goes straight
+    to its fallback.
     """
-    sources = sources.withColumn("page_limit", F.least("page_limit", F.lit(PAGE_LIMIT)))
-    unpacked = record_pages(sources.where(F.isnotnull("url")), transport)
-    return _land(sources, unpacked, output, read_fallback)
+    wide = sources.withColumn("page_limit", F.lit(PAGE_LIMIT))
+    unpacked = record_pages(wide.where(F.isnotnull("url")), transport)
+    first_pages = page_sizes(unpacked).where(f"page_offset = 0 AND record_count < {PAGE_LIMIT}")
+    served = first_pages.select("source_id", F.col("record_count").alias("page_limit"))
+    capped = sources.join(served, served.columns, "left_semi")
+    if not capped.isEmpty():
+        wide = wide.join(capped, "source_id", "left_anti").unionByName(capped)
+        again = record_pages(capped, transport)
+        unpacked = unpacked.join(capped, "source_id", "left_anti").unionByName(again)
+    return _land(wide, unpacked, output, read_fallback)
 
 
 def extract_endpoints(

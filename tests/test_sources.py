@@ -20,12 +20,12 @@ from tests.tables import frame, write_tables
 
 
 def portal(sizes: dict[str, int], failing_offsets: dict[str, int]):
-    """Return a transport that serves so many numbered records per host, page by page."""
+    """Return a transport that serves so many numbered records per host, two at a time."""
 
     def get(url, timeout):
         parts = urlsplit(url)
         query = parse_qs(parts.query)
-        offset, limit = int(query["$offset"][0]), int(query["$limit"][0])
+        offset, limit = int(query["$offset"][0]), min(int(query["$limit"][0]), 2)
         if failing_offsets.get(parts.netloc) == offset:
             return 503, None
         numbers = range(offset, min(offset + limit, sizes[parts.netloc]))
@@ -54,6 +54,17 @@ def test_live_sources_are_paged_to_their_end_or_fall_back_whole(spark):
     assert landed.raw(VAX_STATE).columns == ["source_id", "split", "position", *VAX_STATE.fields]
 
 
+def test_a_portal_that_serves_all_it_is_asked_for_is_read_in_pages_of_50_000(spark):
+    def get(url, timeout):
+        query = parse_qs(urlsplit(url).query)
+        left = 60_000 - int(query["$offset"][0])
+        return 200, json.dumps([{}] * min(left, int(query["$limit"][0])))
+
+    rows = [(0, "cases", 40, None, "https://large.invalid/")]
+    landed = extract_live(frame(spark, f"{SOURCES_SCHEMA}, url string", rows), transport=get)
+    assert landed.manifest.select("good_pages", "page_records").collect() == [(2, 60_000)]
+
+
 def test_requests_name_the_fields_a_stable_order_and_the_page(spark, tmp_path):
     def echo(url, timeout):
         return 200, json.dumps([{"date": url, "booster_cum": timeout}])
