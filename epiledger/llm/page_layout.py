@@ -58,6 +58,10 @@ class Branch:
     blocks: list[str] = field(default_factory=list)
     link_chars: int = 0
 
+    @property
+    def chars(self) -> int:
+        return sum(map(len, self.blocks))
+
 
 class Layout:
     """A page's ``branches``, parents first, and its ``blocks`` of branch and text in page order.

@@ -37,10 +37,9 @@ class Outlined(NamedTuple):
 def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
     """Return a fingerprint of what may be the page's content, and its branches."""
     branches = Layout(html).branches
-    chars = [sum(map(len, branch.blocks)) for branch in branches]
-    priors = _priors(branches, chars)
+    priors = _priors(branches)
     siblings, outlined = Counter(), []
-    for branch, own_chars, prior, closeness in zip(branches, chars, priors, _closeness(branches)):
+    for branch, prior, closeness in zip(branches, priors, _closeness(branches)):
         path = outlined[branch.parent].node if outlined else host, branch.tag, branch.names
         siblings[path] = min(siblings[path] + 1, _SIBLING_PLACES)
         blocks = {_hash(_DIGITS.sub("0", text)): len(text) for text in branch.blocks}
@@ -50,7 +49,7 @@ def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
                 branch.parent,
                 _hash(" ".join(branch.style)),
                 list(blocks.items()),
-                own_chars,
+                branch.chars,
                 prior,
                 closeness,
                 branch.tag in ("article", "main"),
@@ -61,6 +60,13 @@ def outline(host: str, html: str) -> tuple[int, list[Outlined]]:
     return _hash("\n".join([host, *content])), outlined
 
 
+def candidate_blocks(html: str) -> list[tuple[int, str]]:
+    """Return the branch and text of the blocks that the markup alone does not rule out."""
+    layout = Layout(html)
+    priors = _priors(layout.branches)
+    return [(branch, text) for branch, text in layout.blocks if priors[branch]]
+
+
 def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> list[bool]:
     """Tell for each branch whether its text goes, given each with the statistics of its node.
 
@@ -106,7 +112,8 @@ def _blend(branch: dict, content: float) -> float:
     return (1 - weight) * branch["presentation"] + weight * content
 
 
-def _priors(branches: list[Branch], chars: list[int]) -> list[float]:
+def _priors(branches: list[Branch]) -> list[float]:
+    chars = [branch.chars for branch in branches]
     prose = [max(length - branch.link_chars, 0) for branch, length in zip(branches, chars)]
     below = _summed_upwards(branches, prose)
     cores = _summed_upwards(branches, [one.has_headline or one.tag == "main" for one in branches])

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from epiledger.llm.joins import content_key, join_findings, look_up
-from epiledger.llm.page_layout import Layout
-from epiledger.llm.page_outline import outline, pruned_branches
+from epiledger.llm.joins import content_key, look_up
+from epiledger.llm.page_outline import candidate_blocks, outline, pruned_branches
 from epiledger.llm.words import readable
 from epiledger.storage import write_table
 
@@ -57,12 +56,12 @@ class MainTextExtractor:
         outlines = write_table(outlines.select("row_key", "page.*"), "outlines")
         tree = write_table(style_tree(outlines), "style_tree")
         verdicts = write_table(self._verdicts(outlines, tree), "pruned_branches")
-        # The markup is stripped before the join, which moves its rows when verdicts are many.
+        # There is a verdict per page, too many to broadcast, so only text that may stay is moved.
         blocks = F.arrow_udf(_blocks, "array<struct<branch: int, text: string>>")(readable("html"))
-        stripped = pages.select("page_id", "url", key.alias("key"), blocks.alias("blocks"))
+        stripped = pages.select("page_id", "url", key.alias("row_key"), blocks.alias("blocks"))
         kept = F.filter("blocks", lambda block: ~F.get("pruned", block["branch"]))
         return (
-            join_findings(stripped, verdicts, F.col("key"), "left")
+            stripped.join(verdicts, "row_key", "left")
             .select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long"))
         )
@@ -133,4 +132,4 @@ def _outline(site: Column, html: Column) -> Column:
 
 def _blocks(pages: pa.Array) -> pa.Array:
     block = pa.struct({"branch": pa.int32(), "text": pa.string()})
-    return pa.array([Layout(html.as_py()).blocks for html in pages], pa.list_(block))
+    return pa.array([candidate_blocks(html.as_py()) for html in pages], pa.list_(block))
