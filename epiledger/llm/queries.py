@@ -17,7 +17,6 @@ from epiledger.llm.style_tree import MainTextExtractor
 from epiledger.llm.tokenizer import Tokenizer
 from epiledger.llm.toxicity import ToxicityClassifier
 from epiledger.llm.warc import archived_pages, read_warc, write_warc
-from epiledger.llm.words import readable
 from epiledger.storage import scratch_path
 
 # What archive_pages must return, in DuckDB's SQL.
@@ -67,13 +66,7 @@ def license_findings(spark: SparkSession, corpus: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, corpus: str, model_file: str | None = None) -> DataFrame:
     """Encode every document, decode its ids again, and say whether the text came back."""
     tokenizer = Tokenizer(PieceModel.load(model_file))
-    encoded = read_table(spark, corpus, "documents").withColumn("ids", tokenizer.encode("text"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("ids") == readable("text")).alias("round_trip"),
-    )
+    return tokenizer.round_trips(read_table(spark, corpus, "documents"))
 
 
 def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:

@@ -4,25 +4,28 @@ A chunk's distinct words are concatenated and indexed. Every piece is searched i
 array, the occurrences become the edges of a lattice, and these are sorted by position and relaxed.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.arrays import list_array, offsets_of, ranges
+from epiledger.llm.arrays import list_array, offsets_of, ranges, struct_array
 from epiledger.llm.piece_lattice import BOUNDARY, NO_PIECE, Segmenter
 from epiledger.llm.piece_model import SPACE_MARK, PieceModel
 from epiledger.llm.words import map_texts, utf8_bytes
 
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = [0x80, 0x800, 0x10000]
+_LISTS_AT_ONCE = 256
 
 
 class Tokenizer:
     """Gives the ids that the model's own encoder gives, without start or end marks."""
 
-    def __init__(self, model: PieceModel, chunk_bytes: int = 1 << 21):
+    def __init__(self, model: PieceModel, chunk_bytes: int = 1 << 20):
         self._model = model
         self._segmenter = Segmenter(model)
         self._chunk_bytes = chunk_bytes
@@ -40,8 +43,10 @@ class Tokenizer:
         surfaces, unknown_id = self._model.surfaces, self._model.unknown_id
 
         @F.arrow_udf("binary")
-        def decoded(lists: pa.Array) -> pa.Array:
-            return decode_array(lists, surfaces, unknown_id)
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for start in range(0, len(lists), _LISTS_AT_ONCE):
+                    yield decode_array(lists.slice(start, _LISTS_AT_ONCE), surfaces, unknown_id)
 
         return F.make_valid_utf8(decoded(ids).cast("string"))
 
@@ -54,6 +59,20 @@ class Tokenizer:
         encoded = docs.select("doc_id", self.encode("text").alias("ids"))
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
+    def round_trips(self, docs: DataFrame) -> DataFrame:
+        """Like ``tokenize``, and tell in ``round_trip`` whether the ids decode to the same text."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_array(texts)
+            decoded = decode_array(ids, self._model.surfaces, self._model.unknown_id)
+            return struct_array(ids=ids, round_trip=pc.equal(decoded, texts.cast(pa.binary())))
+
+        fields = "struct<ids: array<int>, round_trip: boolean>"
+        trips = map_texts(there_and_back, "text", fields, self._chunk_bytes).alias("trip")
+        n_tokens = F.size("trip.ids").cast("long").alias("n_tokens")
+        rows = docs.select("doc_id", trips)
+        return rows.select("doc_id", "trip.ids", n_tokens, "trip.round_trip")
+
     def encode_array(self, texts: pa.Array) -> pa.Array:
         normalised = self._model.normalise(texts)
         code_points = np.frombuffer("".join(normalised).encode("utf-32-le"), np.uint32)
@@ -99,13 +118,7 @@ class Tokenizer:
 
 
 def decode_array(lists: pa.Array, surfaces: pa.Array, unknown_id: int) -> pa.Array:
-    """Concatenate the bytes of each list's ids, a few hundred lists at a time."""
-    slices = (lists.slice(start, 256) for start in range(0, len(lists), 256))
-    parts = [_decode(some, surfaces, unknown_id) for some in slices]
-    return pa.chunked_array(parts, pa.large_binary()).combine_chunks().cast(pa.binary())
-
-
-def _decode(lists: pa.Array, surfaces: pa.Array, unknown_id: int) -> pa.Array:
+    """Concatenate the bytes of each list's ids."""
     id_count = len(surfaces) // 2
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     ids = lists.flatten().fill_null(unknown_id).to_numpy()
@@ -114,7 +127,7 @@ def _decode(lists: pa.Array, surfaces: pa.Array, unknown_id: int) -> pa.Array:
     firsts = visible[np.searchsorted(visible, offsets[:-1])]
     ids[firsts[firsts < offsets[1:]]] += id_count
     data, byte_offsets = utf8_bytes(surfaces.take(ids))
-    return _binary_array(byte_offsets[offsets], data)
+    return _binary_array(byte_offsets[offsets], data).cast(pa.binary())
 
 
 def _binary_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:

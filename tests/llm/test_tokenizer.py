@@ -94,6 +94,11 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     assert tokenizer.tokenize(documents(spark, [])).isEmpty()
 
 
+def test_only_a_text_with_the_space_mark_fails_the_round_trip(spark, tokenizer):
+    trips = tokenizer.round_trips(with_clashing_columns(documents(spark, [*ODD_TEXTS, "a▁b"])))
+    assert column(trips, "round_trip") == [True] * len(ODD_TEXTS) + [False]
+
+
 def test_marks_stray_bytes_and_foreign_ids_are_decoded(spark, tokenizer, library):
     known = [[1, *library.encode("a b"), 2], [2], [library.piece_to_id("<0xFF>")], [0, 0, 0], []]
     lists = spark.createDataFrame(zip([*known, [None, -1, 32_000], None]), "ids array<int>")
