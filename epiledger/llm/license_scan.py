@@ -30,7 +30,7 @@ _EQUIVALENT_SPELLINGS = {
 # After any comment marks, a whole copyright line or the number of a clause. A copyright line
 # needs a sign or a year, since a licence's own lines may begin with "copyright notice".
 _LINE_OPENING = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:"
+    r"(?m)^[^\p{L}\p{N}\v©(]*+(?:"
     r"(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)[ \t]*(?:\d{4}|copyright)).*"
     r"|\(?(?:\d{1,2}|[a-h])[.)](?=[ \t]))"
 )

@@ -20,6 +20,7 @@ def test_layout_case_copyright_and_spelling_do_not_matter_but_words_do(spark):
         f"/* (c) 1999 Example\n{commented}\n */": "MIT",
         MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "): "MIT",
         f"Copyright (c) 2001, Example\nAll rights reserved.\n{bsd_variant}": "BSD-3-Clause",
+        "\r" * 300_000 + MIT: "MIT",
         MIT.replace("free of charge", "for a fee"): None,
         f"{MIT}\nNot for commercial use.": None,
         **{text: identifier for identifier, text in TEXTS},
