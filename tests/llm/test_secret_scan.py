@@ -59,14 +59,18 @@ def passes(query: Query | str, text: str) -> bool:
         r"ab[c-e]{2,}(fgh|i)jk",
         r"(abc)?d(efg)*hij",
         r"[ab][cd][ef][gh][ij][kl]m",
-        r"\bx(?=y)y.z[^a]abé(c|dd)ef",
+        r"\bx(?!z)y.z[^a]abé(c|dd)ef",
     ],
 )
-@settings(database=None, deadline=None, max_examples=40)
+@settings(database=None, deadline=None, max_examples=40, derandomize=True)
 @given(data=st.data())
 def test_every_match_passes_its_patterns_query(pattern, data):
-    query = trigram_query(pattern)
-    assert passes(query, data.draw(st.from_regex(pattern))) and not passes(query, "nothing")
+    query, match = trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True))
+    assert passes(query, match) and not passes(query, "nothing")
+
+
+def test_a_lookaround_adds_no_letters_to_the_trigrams():
+    assert trigram_query("x(?=y)y(?<=y)z").trigrams() == {"xyz"}
 
 
 @pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", "abc|de", r"\p{Lu}bcd", "[a&&[b]]cde"])
