@@ -42,7 +42,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     Raises:
         MissingColumnsError: If there is no header at all, or one lacks a key or a running total.
     """
-    files = _survey(spark, path)
+    files = _describe_files(spark, path)
     if not files:
         raise MissingColumnsError(f"Feed '{feed.name}' has no header in {path}.")
     alike = defaultdict(list)
@@ -59,7 +59,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     )
 
 
-def _survey(spark: SparkSession, path: str) -> list[Row]:
+def _describe_files(spark: SparkSession, path: str) -> list[Row]:
     """List the files by name, with their size, a hash of their header and their kind of lines."""
     line = F.col("value")
     is_near_top = (F.col("_metadata.file_block_start") == 0) & (line != "")
