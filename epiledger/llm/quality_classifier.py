@@ -1,5 +1,6 @@
 """Logistic regression on hashed word n-grams, trained by FTRL-Proximal (McMahan et al., 2013)."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from epiledger.llm.arrays import owners_of
 from epiledger.llm.training import TrainingSample, score_report, sigmoid, training_labels
@@ -93,11 +95,24 @@ class QualityClassifier:
         labels: DataFrame,
         sample: TrainingSample = TrainingSample(),
         optimiser: Ftrl = Ftrl(),
+        shard_rows: int = 2500,
     ) -> "QualityClassifier":
-        """Learn ``labels.quality`` from a bounded sample of the documents not held out."""
-        drawn = sample.draw(docs, training_labels(labels, "quality")).toArrow().sort_by("rank")
-        examples = _sparse_vectors(drawn["text"].combine_chunks())
-        return cls(optimiser.fit(examples, drawn["label"].to_numpy(), _SLOTS).astype(np.float32))
+        """Learn ``labels.quality`` from a bounded sample of the documents not held out.
+
+        Each task trains on a random shard of about ``shard_rows``, and their weights are averaged.
+        """
+        drawn = sample.draw(docs, training_labels(labels, "quality"))
+        shards = max(math.ceil(drawn.count() / shard_rows), 1)
+        learnt = (
+            drawn.groupBy(F.pmod("rank", F.lit(shards)))
+            .applyInArrow(lambda rows: _shard_weights(optimiser, rows), "slot long, weight double")
+            .groupBy("slot")
+            .agg((F.sum("weight") / shards).alias("weight"))
+            .toArrow()
+        )
+        weights = np.zeros(_SLOTS, np.float32)
+        weights[learnt["slot"].to_numpy()] = learnt["weight"].to_numpy()
+        return cls(weights)
 
     def score(self, text: Column | str) -> Column:
         return map_texts(partial(_scores, self.weights), text, "double")
@@ -116,6 +131,13 @@ def _scores(weights: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.array(sigmoid(np.bincount(owners, weights[slots] * values)))
 
 
+def _shard_weights(optimiser: Ftrl, shard: pa.Table) -> pa.Table:
+    shuffled = shard.sort_by("rank")
+    examples = _sparse_vectors(shuffled["text"].combine_chunks())
+    weights = optimiser.fit(examples, shuffled["label"].to_numpy(), _SLOTS)
+    return pa.table({"slot": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+
 def _sparse_vectors(texts: pa.Array) -> list[SparseVector]:
     """Return each text's features, with those that collide in a slot added up."""
     vectors = []

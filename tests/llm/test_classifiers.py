@@ -57,6 +57,12 @@ def test_held_out_rows_are_right_although_their_labels_lie(spark, docs, classifi
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_shards_that_train_apart_average_to_a_right_model(spark, docs):
+    truth = list(map(true_labels, IDS))
+    model = QualityClassifier.fit(docs, frame(spark, LABELS, truth), shard_rows=130)
+    assert [row.predicted for row in sorted_rows(model.report(docs))] == [row[1] for row in truth]
+
+
 def test_toxicity_is_learnt_from_a_few_confirmed_examples_and_no_clean_ones(spark, docs):
     confirmed = frame(spark, LABELS, [(n, None, 1) for n in IDS if n % 14 == 0])
     model = ToxicityClassifier.fit(docs, confirmed, prior=1 / 7)
