@@ -1,6 +1,7 @@
 """Recognising licences by the digest of their canonical text, in Spark's own functions only."""
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,9 @@ def canonical_lines(text: Column | str) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Return the built-in ``license`` and ``text`` rows, to which a caller may add others."""
-    identifiers, texts = zip(*known_texts())
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    listed = json.dumps([{"license": name, "text": text} for name, text in known_texts()])
+    rows = F.from_json(F.lit(listed), "array<struct<license: string, text: string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
