@@ -37,12 +37,15 @@ def wave_decomposition(spark: SparkSession, store: str) -> DataFrame:
     A wave adds ``height`` cases a day on its ``peak_date``, and ``width_days`` is its standard
     deviation. ``background`` and ``rmse``, both in cases a day, and ``converged`` describe the fit
     of the whole history. Waves are added for as long as the Bayesian information criterion
-    improves. A location whose cases are flat has none, and one row whose ``wave_no`` is 0.
+    improves. A location whose cases are flat has none, and one row whose ``wave_no`` is 0; if it
+    never gave a figure, the rest of that row is null.
     """
-    series = pack_series(weekly_pace(open_store(spark, store).cases()), "day", "pace")
+    cases = open_store(spark, store).cases()
+    series = pack_series(weekly_pace(cases), "day", "pace")
     peak_day, width, height = (F.col("wave")[n] for n in range(3))
     return (
         series.withColumn("fit", F.pandas_udf(fit_waves, _FIT_TYPE)("day", "pace"))
+        .join(cases.select(CODE).distinct(), CODE, "right")
         .select("*", F.posexplode_outer(F.sort_array("fit.waves")).alias("place", "wave"))
         .select(
             CODE,

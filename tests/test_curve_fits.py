@@ -106,6 +106,11 @@ def test_overlapping_waves_are_told_apart_despite_noise_and_weekends(spark, tmp_
         assert (wave.width_days, wave.height) == pytest.approx((width, height), rel=0.1)
 
 
+def test_a_location_without_figures_has_a_row_without_a_fit(spark, tmp_path):
+    found = wave_decomposition(spark, store_of(tmp_path, {"BLANK": [None] * 3}))
+    assert found.collect() == [("BLANK", 0, *[None] * 6)]
+
+
 def test_each_wave_of_a_long_history_is_found_once(spark, tmp_path):
     days, peaks = np.arange(3000), range(110, 3000, 200)
     rate = 20 + sum(500 * np.exp(-(((days - peak) / 20) ** 2) / 2) for peak in peaks)
