@@ -5,7 +5,7 @@
 3. Every member of a bucket is verified against one pivot, which settles most buckets.
 4. Where a bucket still spans several classes, members with too many shingles of their own to
    reach the threshold are ruled out, and the rest are verified against the one with the fewest.
-   That settles texts filled into one template, however many there are, in linear time.
+   That settles texts filled into one template in linear time, but for those at the threshold.
 5. Of what is left, members outside a bucket's largest class are verified against all others.
 
 No bucket is capped, so two alike texts that share a band always end up in one class.
@@ -26,6 +26,10 @@ from epiledger.llm.overlap import Likeness, shared_shingles, verified_links
 from epiledger.llm.words import map_texts, readable
 from epiledger.storage import write_table
 
+# Blocks that meet only a pivot can be small, since nothing but the pivot is copied to each.
+_ROWS_PER_PIVOT = 64
+_ROWS_PER_BLOCK = 512
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -94,8 +98,9 @@ class NearDuplicates:
         )
 
     def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        def links(groups: DataFrame) -> DataFrame:
-            return verified_links(groups.distinct(), texts, self.likeness, self.block_bytes)
+        def links(groups: DataFrame, block_rows: int = _ROWS_PER_PIVOT) -> DataFrame:
+            sizes = self.block_bytes, block_rows
+            return verified_links(groups.distinct(), texts, self.likeness, *sizes)
 
         apart = members.withColumn("root", F.col("node"))
         roots = connected_components(links(_around_pivots(apart)))
@@ -106,7 +111,7 @@ class NearDuplicates:
         rest = _unsettled(hopeful, roots)
         if rest.isEmpty():
             return roots
-        last_links = links(_around_largest_classes(rest))
+        last_links = links(_around_largest_classes(rest), _ROWS_PER_BLOCK)
         return connected_components(last_links.union(roots))
 
     def _hopeful(self, members: DataFrame, texts: DataFrame) -> DataFrame:

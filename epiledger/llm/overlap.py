@@ -28,18 +28,21 @@ class Likeness:
 
 
 def verified_links(
-    groups: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int
+    groups: DataFrame, texts: DataFrame, likeness: Likeness, block_bytes: int, block_rows: int
 ) -> DataFrame:
     """Compare each group's probes with all its members, and link the classes of alike texts.
 
     ``groups`` has ``group``, ``node``, ``root`` (the node's class) and ``is_probe``; ``texts``
-    has ``node``, ``n_bytes`` and ``text``. A group is hashed into blocks of about ``block_bytes``,
-    and a task holds one pair of blocks at a time. It returns a spanning forest ``(a, b)``, never
-    every pair.
+    has ``node``, ``n_bytes`` and ``text``. A group is hashed into blocks of up to ``block_bytes``
+    and, unless it is huge, about ``block_rows``. A task holds one pair of blocks at a time, and
+    returns a spanning forest ``(a, b)``, never every pair.
     """
 
     def block_count(is_counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(is_counted, F.col("n_bytes") + 1).otherwise(0)) / block_bytes)
+        rows, n_bytes = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_bytes")))
+        # Each block costs a copy of the probes, so by rows they grow only with the square root.
+        by_rows = F.least(rows / block_rows, F.sqrt(rows))
+        return F.least(rows, F.ceil(F.greatest(n_bytes / block_bytes, by_rows)))
 
     sized = with_group_totals(
         groups.join(texts.select("node", "n_bytes"), "node"),
