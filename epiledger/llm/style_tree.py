@@ -61,7 +61,7 @@ class MainTextExtractor:
         stripped = pages.select("page_id", "url", key.alias("row_key"), blocks.alias("blocks"))
         kept = F.filter("blocks", lambda block: ~F.get("pruned", block["branch"]))
         return (
-            stripped.join(verdicts, "row_key", "left")
+            stripped.join(verdicts.hint("merge"), "row_key", "left")
             .select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long"))
         )
