@@ -71,7 +71,8 @@ def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> l
     """Tell for each branch whether its text goes, given each with the statistics of its node.
 
     A branch's composite importance blends that of its presentation with that of its own content
-    and its children, weighted by length. A branch below the threshold goes with all below it.
+    and its children, weighted by length. A branch below the threshold is mostly template, and goes
+    with all below it. In a marked article, though, text goes only if it is unimportant itself.
     The branch with the most important text, and the way to it, always stay. The smallest branch
     that holds both it and the headline is the article, so whatever is less close goes too.
     """
@@ -97,7 +98,8 @@ def pruned_branches(branches: list[dict], threshold: float, min_pages: int) -> l
         is_noise[at] |= at > 0 and is_noise[branch["parent"]]
         prior = branch["prior"] * (branch["closeness"] >= branches[anchor]["closeness"])
         is_dull = prior * _blend(branch, _content(branch, min_pages)) < threshold
-        pruned.append(bool(is_noise[at] or is_dull) and not (at == anchor and stays))
+        is_stray = is_noise[at] and not (branch["is_article"] or branch["in_article"])
+        pruned.append(bool(is_stray or is_dull) and not (at == anchor and stays))
     return pruned
 
 
@@ -108,8 +110,9 @@ def _content(branch: dict, min_pages: int) -> float:
 
 
 def _blend(branch: dict, content: float) -> float:
+    """Presentation only ever adds, since the same mix of styles scores less on a larger host."""
     weight = _ATTENUATION ** branch["styles"]
-    return (1 - weight) * branch["presentation"] + weight * content
+    return max(content, (1 - weight) * branch["presentation"] + weight * content)
 
 
 def _priors(branches: list[Branch]) -> list[float]:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from epiledger.llm.page_layout import Layout
+from epiledger.llm.page_outline import candidate_blocks, outline, pruned_branches
 from epiledger.llm.queries import main_texts, read_table
 from epiledger.llm.style_tree import MainTextExtractor, style_tree
 from tests.comparing import sorted_rows
@@ -63,6 +64,30 @@ def test_a_template_without_telling_markup_is_learnt_from_its_host(spark, withou
     assert alone.startswith("Welcome")
 
 
+@pytest.mark.parametrize("pages", [100, 1_000_000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{}{}{}{}</article>",
+        "<article>{}{}<div>{}{}</div></article>",
+        "<div>{}{}{}{}</div>",
+    ],
+    ids=["marked", "boxed_with_template", "unmarked"],
+)
+def test_an_article_keeps_all_its_sections_on_a_host_of_any_size(pages, layout):
+    title, first, second, template = prose(1, 4), prose(2, 60), prose(3, 40), prose(4, 900)
+    sections = [f"<section class=s><p>{text}</section>" for text in (first, second, template)]
+    page = layout.format(f"<h1>{title}</h1>", *sections)
+    unique = {"pages": pages, "styles": 68, "presentation": 3.12 / math.log(pages), "content": 1}
+    constant = {"pages": pages, "styles": 1, "presentation": 0, "content": 0}
+    branches = [
+        branch._asdict() | (constant if branch.chars > len(template) / 2 else unique)
+        for branch in outline("news.invalid", page)[1]
+    ]
+    pruned = pruned_branches(branches, MainTextExtractor.threshold, MainTextExtractor.min_pages)
+    assert [text for at, text in candidate_blocks(page) if not pruned[at]] == [title, first, second]
+
+
 def test_changing_text_outside_the_branch_of_the_headline_goes(spark):
     def page(n: int) -> str:
         return f"""<div class=q>{prose(n + 10, 9)}</div><div class=w>
