@@ -1,9 +1,10 @@
 """Finding benchmark items in documents by SimHash windows, verified on exact shingle counts.
 
 Every window of every document is fingerprinted at the window sizes of the items. An item's
-window is the shortest stretch of it that could still reach the threshold, rounded down to a
-geometric ladder so that few sizes serve all items. All such stretches of an item are indexed:
-an unbroken quotation always meets one at distance 0, and the radius catches edited ones.
+window is the stretch of it that must stay unbroken in a quotation which reaches the threshold,
+rounded down to a geometric ladder so that few sizes serve all items. All such stretches of an
+item are indexed, so an edited quotation too meets one at distance 0. The radius is a margin for
+edits that cost fewer shingles than usual, because they fall where an item repeats its own words.
 """
 
 import math
@@ -118,8 +119,7 @@ class ItemIndex:
         windows = defaultdict(list)
         for item, (own, shingle_count) in enumerate(zip(_rows(words), shingles.sizes)):
             if shingle_count:
-                needed = math.ceil(likeness.threshold * shingle_count - 1e-9)
-                size = _ladder_size(needed + likeness.shingle_words - 1)
+                size = _ladder_size(_unbroken_words(shingle_count, likeness))
                 _, prints = next(window_fingerprints(own, [size]))
                 windows[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
         self._windows = {}
@@ -132,12 +132,13 @@ class ItemIndex:
         words = bare_words(texts)
         shingles = words.ngrams(self._likeness.shingle_words)
         best = [{} for _ in range(len(texts))]
-        for text, item, start, end in self._candidates(words):
-            first = shingles.offsets[text] + start
-            count = max(end - start - self._likeness.shingle_words + 1, 0)
-            similarity = self._similarity(item, shingles.hashes[first : first + count])
+        for text, item, first, last, span in self._candidates(words):
+            count = max(span - self._likeness.shingle_words + 1, 0)
+            own = shingles.hashes[shingles.offsets[text] : shingles.offsets[text + 1]]
+            similarity, step = self._most_alike(item, own[first : last + count], count)
             if similarity >= self._likeness.threshold:
-                best[text][item] = max(best[text].get(item, ()), (similarity, -start, end))
+                passage = similarity, -(first + step), first + step + span
+                best[text][item] = max(best[text].get(item, ()), passage)
         listed = [
             [(self._ids[item], score, -back, end) for item, (score, back, end) in found.items()]
             for found in best
@@ -145,7 +146,11 @@ class ItemIndex:
         return pa.array(listed, pa.list_(_PASSAGE))
 
     def _candidates(self, words: Sequences) -> Iterator[list[int]]:
-        """Yield text, item, and the words that the item covers when a close window aligns it."""
+        """Yield text, item, first and last start, and length of the passages at a close window.
+
+        Added, missing and moved words shift the best passage from where the window aligns the
+        item, so every passage that covers the window is among them.
+        """
         sizes, lengths = list(self._windows), words.sizes
         for base in range(0, len(words.hashes) if sizes else 0, _STRIP_WORDS):
             strip = words.hashes[base : base + _STRIP_WORDS + max(sizes) - 1]
@@ -154,18 +159,46 @@ class ItemIndex:
                 places, stored = index.search(prints[:_STRIP_WORDS])
                 if len(places):
                     text = np.searchsorted(words.offsets, base + places, "right") - 1
-                    span = np.minimum(self._lengths[owners[stored]], lengths[text])
+                    item = owners[stored]
+                    span = np.minimum(self._lengths[item], lengths[text])
                     start = base + places - words.offsets[text] - shifts[stored]
-                    start = np.clip(start, 0, lengths[text] - span)
-                    aligned = np.column_stack([text, owners[stored], start, start + span])
+                    reach = self._lengths[item] - size
+                    first, last = np.clip([start - reach, start + reach], 0, lengths[text] - span)
+                    aligned = np.column_stack([text, item, first, last, span])
                     yield from set(map(tuple, aligned.tolist()))
 
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
+    def _most_alike(self, item: int, stretch: np.ndarray, count: int) -> tuple[float, int]:
+        """Return the best similarity of any ``count`` shingles in a row, and their first place."""
         shingles, counts = self._bags[item]
-        places = np.searchsorted(shingles[:-1], passage)
-        found = np.bincount(places[shingles[places] == passage], minlength=len(shingles))
-        common = int(np.minimum(found, counts).sum())
-        return common / (int(counts.sum()) + len(passage) - common)
+        slots = np.searchsorted(shingles[:-1], stretch)
+        places = np.flatnonzero(shingles[slots] == stretch)
+        if not len(places):
+            return 0.0, 0
+        places = places[np.argsort(slots[places], kind="stable")]
+        slots = slots[places]
+        # A shingle counts for the starts from which earlier copies have not used up the item's.
+        earlier = np.arange(len(places)) - counts[slots]
+        spent = np.where(earlier >= np.searchsorted(slots, slots), places[earlier.clip(0)], -1)
+        opens = np.bincount(np.maximum(spent, places - count) + 1, minlength=len(stretch) + 1)
+        closes = np.bincount(places + 1, minlength=len(stretch) + 1)
+        by_start = np.cumsum(opens - closes)[: len(stretch) - count + 1]
+        common = int(by_start.max())
+        return common / (int(counts.sum()) + count - common), int(by_start.argmax())
+
+
+def _unbroken_words(shingle_count: int, likeness: Likeness) -> int:
+    """Return how many of an item's words in a row a passage keeps if it reaches the threshold.
+
+    Each edit inside the passage adds the foreign shingles that span it. That bounds the number of
+    edits, and the shingles in common lie in the runs between them.
+    """
+    seam, run = likeness.shingle_words - 1, shingle_count
+    for edits in range(shingle_count):
+        common = math.ceil(likeness.threshold * (shingle_count + edits * seam) - 1e-9)
+        if common + edits * seam > shingle_count:
+            break
+        run = min(run, math.ceil(common / (edits + 1)))
+    return run + seam
 
 
 def _rows(sequences: Sequences) -> list[np.ndarray]:

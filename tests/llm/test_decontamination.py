@@ -61,6 +61,23 @@ def test_whole_cut_and_edited_items_are_found_as_by_trying_every_window():
             assert [(one["item_id"], one["similarity"]) for one in found] == expected
 
 
+@pytest.mark.parametrize("size", [100, 150, 200, 400])
+def test_long_items_are_found_with_as_many_edits_as_the_threshold_allows(size):
+    spare = (size - 4) // 9
+    for seed in range(40):
+        item = prose(seed, size)
+        words, middle = item.split(), size // 2
+        rewritten = edited(item, *range(middle, middle + spare - 4))
+        scattered = edited(item, *np.linspace(0, size, spare // 5 + 2, dtype=int)[1:-1])
+        swapped = " ".join(words[middle:] + words[:middle])
+        shifted = " ".join(words[spare:] + words[:spare])
+        quotes = [rewritten, scattered, swapped, shifted]
+        texts = [f"{prose(98, 9)} {quote} {prose(99, 9)}" for quote in quotes]
+        index = ItemIndex([(0, item)], Likeness(), radius=7)
+        for text, found in zip(texts, index.passages(pa.array(texts)).to_pylist()):
+            assert [one["similarity"] for one in found] == [best_similarity(text, item)]
+
+
 def test_an_item_split_between_two_texts_is_in_neither():
     words = prose(1, 40).split()
     index = ItemIndex([(0, prose(1, 40))], Likeness(), radius=7)
