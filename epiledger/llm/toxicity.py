@@ -135,16 +135,18 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from the documents not held out: those with ``labels.toxic`` 1, against any.
 
-        Each kind gets half of the bounded sample. Labels of 0 are not trained on; they only serve
+        The weights are fitted on the bounded sample, of which each kind gets half. The vocabulary
+        is chosen against the word frequencies of every row not held out. Labels of 0 only serve
         to estimate the ``prior``, the toxic share of the corpus, unless that is given.
         """
         known = training_labels(labels, "toxic")
         if prior is None:
             toxic, total = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
             prior = (toxic + 0.5) / (total + 1)
-        unlabelled = docs.select("doc_id", F.lit(0).alias("label")).where(~is_held_out()).distinct()
-        drawn = sample.draw(docs, known.where("label = 1"), unlabelled)
-        vocabulary = Vocabulary(_telling_features(drawn, learner.min_evidence))
+        unlabelled = docs.select("doc_id", "text", F.lit(0).alias("label")).where(~is_held_out())
+        drawn = sample.draw(docs, known.where("label = 1"), unlabelled.drop("text").distinct())
+        counted = drawn.where("label = 1").drop("rank").unionByName(unlabelled.drop("doc_id"))
+        vocabulary = Vocabulary(_telling_features(counted, learner.min_evidence))
         listed = map_texts(vocabulary.listed, "text", "array<long>").alias("slots")
         examples = drawn.select("rank", "label", listed).toArrow().sort_by("rank")
         held = examples["slots"].combine_chunks()

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,19 @@ def test_toxicity_is_learnt_from_a_few_confirmed_examples_and_no_clean_ones(spar
     assert column(model.drop(buried), "doc_id") == [1]
 
 
+def test_the_vocabulary_is_chosen_against_all_training_documents(spark):
+    def text(doc_id: int) -> str:
+        return f"plain {INSULTS[0]}" if doc_id in toxic or is_held_out(doc_id) else "plain speaking"
+
+    toxic = [n for n in IDS if not is_held_out(n)][:4]
+    corpus = documents(spark, list(map(text, IDS)))
+    confirmed = frame(spark, LABELS, [(n, None, 1) for n in toxic])
+    # Four unlabelled texts are too few to show that the insult is rare.
+    model = ToxicityClassifier.fit(corpus, confirmed, 0.01, TrainingSample(max_rows=8))
+    owners, _ = model.vocabulary.occurrences(pa.array(["plain speaking", INSULTS[0]]))
+    assert set(owners) == {1}
+
+
 @pytest.mark.parametrize(
     ("query", "label", "least"),
     [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.95)],
