@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone are too lenient: they take "2021" for a date and "1d" for a number.
-_DATE = r"^ *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\z)"
+_DATE = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|\z)"
 _NUMBER_CHARACTERS = "0123456789.-+eE "
 
 
@@ -12,7 +12,7 @@ def readable_date(text: Column, pattern: str | None = None) -> Column:
     """Read a real calendar day, by default as YYYY-MM-DD, ignoring outer spaces and any time."""
     if pattern:
         return F.try_to_date(F.trim(text), pattern)
-    return F.regexp_extract(text, _DATE, 1).try_cast("date")
+    return F.when(text.rlike(_DATE), text).try_cast("date")
 
 
 def readable_number(text: Column) -> Column:
@@ -25,7 +25,8 @@ def readable_number(text: Column) -> Column:
 
 def is_negative_number(text: Column) -> Column:
     """Test for a readable number below 0, without reading the many cells that have no sign."""
-    return text.contains("-") & (readable_number(text) < 0)
+    # With a plain AND, Spark would read the number first, as a common subexpression.
+    return F.when(~text.contains("-"), False).otherwise(readable_number(text) < 0)
 
 
 def feed_date_text(day: Column) -> Column:

@@ -1,7 +1,8 @@
 """From raw submissions to one repaired row per report, with averages and rates.
 
 A feed takes two shuffles: one by report, which thins out repeated submissions, and one by
-location, whose single sort serves every repair and average.
+location, whose single sort serves every repair and average. Where the hot locations are known,
+only their rows take the first.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ def clean_feed(
     locations: DataFrame | None = None,
     order: Sequence[str] = ARRIVAL_ORDER,
     extra_columns: Sequence[str] = (),
+    hot_codes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Validate and repair a feed, keep each day's last submission and add the derived columns.
 
@@ -37,12 +39,15 @@ def clean_feed(
         locations: The allowed codes and their populations; the national feed needs none.
         order: Columns that together tell the order of arrival, without ties.
         extra_columns: Further columns to keep, as they stand in each day's last submission.
+        hot_codes: The codes with too many submissions for one task, if known. They decide only
+            how the work is spread, never the result.
 
     Raises:
         MissingColumnsError: If a key, a running total or an order column is absent.
     """
     require_columns(raw, feed, order)
-    submissions = latest_submissions(usable_submissions(raw, feed), feed, order, extra_columns)
+    usable = usable_submissions(raw, feed)
+    submissions = latest_submissions(usable, feed, order, extra_columns, hot_codes)
     if feed.code_field:
         submissions = allowed_only(submissions, locations)
     return clean_series(submissions, feed, order, extra_columns)

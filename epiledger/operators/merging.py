@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 # Takes the stored and the arriving values of one key, as structs, and returns those to store.
 # Applying it again with the same arrival must change nothing, so that a load can be repeated.
@@ -54,6 +55,19 @@ def with_outcome(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
+def row_hashes(rows: DataFrame) -> list[Column]:
+    """Give two differently seeded 64-bit hashes of all of a row's values.
+
+    Spark's hash passes over nulls, so their places are hashed too, and nested values as JSON.
+    """
+    values = [
+        F.col(field.name) if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+        for field in rows.schema
+    ]
+    places = [F.when(value.isNull(), place) for place, value in enumerate(values)]
+    return [F.xxhash64(F.lit(seed), *places, F.lit(-1), *values) for seed in (1, 2)]
+
+
 def merge_rows(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], resolve: Resolver = batch_wins
 ) -> DataFrame:

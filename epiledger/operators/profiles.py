@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.feeds import Feed
+from epiledger.feeds import CODE, Feed
 from epiledger.functions.measures import percent, round_half_even
 from epiledger.functions.text import is_negative_number
 from epiledger.operators.locations import with_is_allowed
 from epiledger.operators.shaping import structs_to_rows
 from epiledger.operators.submissions import has_key, with_typed_fields
 
+# A location is hot if it has more submissions than this.
+HOT_SUBMISSIONS = 20_000
+MAX_LISTED_CODES = 1000
+
 
 def null_shares(rows: DataFrame) -> DataFrame:
     """List the columns whose share of nulls, in percent to 1 decimal, is above 0."""
@@ -56,6 +60,8 @@ def audit_feed(
     ``rows_in`` is the sum of ``null_keys``, ``unknown_codes`` and ``accepted``. Of the accepted
     rows, the struct ``negatives`` counts each measure's negative cells, and ``rows_out`` the
     distinct reports. Only that last count shuffles more than a row per code, so it is optional.
+    Without it, ``hot_codes`` lists the hot locations, allowed or not. It is null if they are too
+    many to list or the feed has no codes.
     """
     fields = {field: name for field, name in feed.measure_fields.items() if field in raw.columns}
     groups = (
@@ -75,12 +81,17 @@ def audit_feed(
         return sum_or_zero(F.when(where, F.col(count)))
 
     negatives = (total(field, accepted).alias(name) for field, name in fields.items())
-    audit = groups.agg(
+    return groups.agg(
         sum_or_zero("submissions").alias("rows_in"),
         total("submissions", ~keyed).alias("null_keys"),
         total("submissions", keyed & ~accepted).alias("unknown_codes"),
         total("submissions", accepted).alias("accepted"),
         F.struct(*negatives).alias("negatives"),
-        F.count_if(accepted).alias("rows_out"),
+        F.count_if(accepted).alias("rows_out") if count_reports else _hot_codes(feed),
     )
-    return audit if count_reports else audit.drop("rows_out")
+
+
+def _hot_codes(feed: Feed) -> Column:
+    codes = F.collect_set(F.when(F.col("submissions") > HOT_SUBMISSIONS, F.col(CODE)))
+    listed = F.when(F.size(codes) <= MAX_LISTED_CODES, codes) if feed.code_field else F.lit(None)
+    return listed.alias("hot_codes")

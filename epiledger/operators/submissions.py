@@ -57,7 +57,9 @@ def null_negatives(typed: DataFrame, feed: Feed) -> DataFrame:
 
 def usable_submissions(raw: DataFrame, feed: Feed) -> DataFrame:
     """Type a feed, drop the rows without a key and null the negative measures."""
-    return null_negatives(with_typed_fields(raw, feed).where(has_key(feed)), feed)
+    # Spark pushes no filter below a generator, where it would parse every date a second time.
+    typed = with_typed_fields(raw, feed).withColumn(DATE, F.explode(F.array(DATE)))
+    return null_negatives(typed.where(has_key(feed)), feed)
 
 
 def has_key(feed: Feed) -> Column:
@@ -83,17 +85,21 @@ def latest_submissions(
     feed: Feed,
     order: Sequence[str] = ARRIVAL_ORDER,
     extra_columns: Sequence[str] = (),
+    hot_codes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep of each report only the submissions that can influence the cleaned series.
 
     A repair looks back at most ``fill_limit`` rows from a day's last submission, so it never
     sees an earlier one. Leaving those out changes no result, and bounds a series by the calendar
-    however often its location submits.
+    however often its location submits. If the ``hot_codes`` are known, all other series are short
+    as they are, and pass whole without a sort or a shuffle.
     """
     measures = present_measures(submissions, feed)
     narrow = submissions.select(*dict.fromkeys([*feed.keys, *order, *measures, *extra_columns]))
     newest_first = [F.desc(name) for name in order]
-    return top_per_group(narrow, feed.keys, newest_first, feed.fill_limit + 1).drop("place")
+    is_hot = F.lit(True) if hot_codes is None else F.col(CODE).isin(list(hot_codes))
+    latest = top_per_group(narrow.where(is_hot), feed.keys, newest_first, feed.fill_limit + 1)
+    return latest.drop("place").union(narrow.where(~is_hot))
 
 
 def final_submissions(submissions: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiledger.feeds import CASES, DATE, VAX_NATIONAL, VAX_STATE, Feed
 from epiledger.operators.cleaning import clean_feed
 from epiledger.operators.profiles import audit_feed
-from epiledger.operators.submissions import ARRIVAL_ORDER
+from epiledger.operators.submissions import ARRIVAL_ORDER, require_columns
 from epiledger.session import run_together
 from epiledger.sources.landing import Landing
 from epiledger.storage import write_table
@@ -52,20 +52,16 @@ def clean_and_report(
     """Write a cleaned feed as ``output/clean_<feed>`` and return it as read back.
 
     The log gets the rows dropped per reason, the negatives per measure and each column's share
-    of nulls.
+    of nulls. The same audit tells which locations are hot, so that only those are shuffled twice.
     """
-    cleaned = clean_feed(raw, feed, locations, order)
+    require_columns(raw, feed, order)
+    audit = audit_feed(raw, feed, locations, count_reports=False).first().asDict(recursive=True)
+    cleaned = clean_feed(raw, feed, locations, order, hot_codes=audit.pop("hot_codes"))
     filled = Observation()
     observed = cleaned.observe(filled, *(F.count(name).alias(name) for name in cleaned.columns))
-    done = run_together(
-        raw.sparkSession,
-        {
-            "write": lambda: write_table(observed, f"clean_{feed.name}", output),
-            "audit": lambda: audit_feed(raw, feed, locations, count_reports=False).first(),
-        },
-    )
-    _log_report(feed, done["audit"].asDict(recursive=True), filled)
-    return done["write"]
+    written = write_table(observed, f"clean_{feed.name}", output)
+    _log_report(feed, audit, filled)
+    return written
 
 
 def _log_report(feed: Feed, audit: dict, filled: Observation) -> None:

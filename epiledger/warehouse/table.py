@@ -4,6 +4,9 @@ An upsert rewrites only the files that hold a key of its batch, so its cost foll
 not the table. The merged rows are written once, aside, and then published by moving files. Should
 the application die between two moves, the next writer finishes them. Replaced files go to
 ``root/_replaced`` and are never deleted here. A table has one writer at a time.
+
+Keys are checked and looked up in packed form: one row per location and month, with a bit for each
+day. A 128-bit checksum of the same rows tells whether they are stored already.
 """
 
 from __future__ import annotations
@@ -13,14 +16,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.feeds import CODE, DATE, MONTH
 from epiledger.functions.calendar import collect_days, in_date_range, is_one_of_days, month_start
 from epiledger.operators.constraints import count_keys
-from epiledger.operators.merging import Resolver, batch_wins, merge_rows, stored_wins
+from epiledger.operators.merging import Resolver, batch_wins, merge_rows, row_hashes, stored_wins
 from epiledger.operators.shaping import align
 from epiledger.storage import Folder, OwnFolder
 
@@ -47,8 +52,8 @@ class SchemaMismatchError(ValueError):
 class TableSpec:
     """A table's name, its columns with their SQL types, and its key.
 
-    A monthly table has one folder per month of its report date. ``file_rows`` bounds a file, and
-    with it what one changed row costs to rewrite.
+    A monthly table has its report date in the key, and one folder per month of it. ``file_rows``
+    bounds a file, and with it what one changed row costs to rewrite.
     """
 
     name: str
@@ -99,6 +104,7 @@ class Table:
         self._replaced = Folder(spark, f"{root}/_replaced/{spec.name}")
         self._partitioning = [MONTH] if spec.monthly else []
         self._sort_order = [*self._partitioning, *spec.keys]
+        self._packed_keys = [MONTH if spec.monthly and key == DATE else key for key in spec.keys]
 
     def open_for_writing(self) -> Table:
         """Create the table if it is absent, and finish a write that an earlier run left."""
@@ -143,25 +149,24 @@ class Table:
             KeyViolationError: If a key is null or repeated.
         """
         rows = self._in_layout(batch)
-        example = F.when(F.col("violation").isNotNull(), F.struct("violation", *self.spec.keys))
+        has_null = reduce(or_, map(F.isnull, self._packed_keys))
+        has_repeat = F.col("row_count") > F.bit_count("day_bits")
         codes = [F.min(CODE), F.max(CODE)] if CODE in self.spec.keys else []
-        found = (
-            count_keys(rows, self.spec.keys)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count("violation").alias("violations"),
-                F.min(example).alias("example"),
-                (collect_days(F.col(DATE)) if self.spec.monthly else F.array()).alias("days"),
-                F.array(*codes).alias("codes"),
-            )
-            .first()
+        months = self._per_month(
+            self._pack(rows),
+            F.bool_or(has_null | has_repeat).alias("is_unsound"),
+            F.bit_or("day_bits").alias("day_bits"),
+            F.array(*codes).alias("codes"),
+        )
+        if any(found.is_unsound for found in months):
+            raise self._key_violation(rows)
+        bounds = sorted(code for found in months for code in found.codes)
+        return CheckedBatch(
+            rows,
+            sum(found.row_count for found in months),
+            sorted(day for found in months for day in _unpack_days(found.month, found.day_bits)),
+            bounds[:1] + bounds[-1:],
         )
-        if found.violations:
-            raise KeyViolationError(
-                f"The batch for {self.spec.name} has {found.violations} unsound keys, "
-                f"such as {found.example.asDict()}."
-            )
-        return CheckedBatch(rows, found.row_count, sorted(found.days), found.codes)
 
     def upsert(
         self, batch: DataFrame | CheckedBatch, resolve: Resolver = batch_wins
@@ -173,9 +178,10 @@ class Table:
         if isinstance(batch, DataFrame):
             batch = self.check(batch)
         self.open_for_writing()
-        if not batch.row_count:
-            result = UpsertResult(0)
-        elif touched := self._files_with_keys_of(batch):
+        months = self._look_up(batch) if batch.row_count and _data_entries(self.folder) else []
+        if sum(found.row_count for found in months if found.is_stored) == batch.row_count:
+            result = UpsertResult(batch.row_count)
+        elif touched := [name for found in months for name in found.files]:
             result = self._merge(batch, touched, resolve)
         else:
             self._append(batch.rows)
@@ -240,19 +246,59 @@ class Table:
             staged.remove(first=_READY)
         return UpsertResult(batch.row_count, seen["inserted"], seen["changed"])
 
-    def _files_with_keys_of(self, batch: CheckedBatch) -> list[str]:
-        """Look the batch's keys up, reading only key columns and only where they can be."""
-        if not _data_entries(self.folder):
-            return []
-        keys = list(self.spec.keys)
+    def _look_up(self, batch: CheckedBatch) -> list[Row]:
+        """Tell per month which ``files`` hold keys of the batch, and if all of it ``is_stored``."""
         stored = self._scan()
         if batch.days:
             stored = stored.where(_on_days(batch.days))
         if batch.codes:
             stored = stored.where(F.col(CODE).between(*batch.codes))
-        name = F.substring_index("_metadata.file_path", "/", -1 - len(self._partitioning))
-        matches = stored.select(*keys, name.alias("file")).join(batch.rows, keys, "left_semi")
-        return matches.agg(F.collect_set("file")).first()[0]
+        hashes = dict(zip(("high", "low"), row_hashes(batch.rows.select(*self.spec.columns))))
+        checksums = [F.bit_xor(value).alias(half) for half, value in hashes.items()]
+        offered = self._pack(batch.rows, *checksums)
+        held = self._pack(stored, *checksums, within=["_metadata.file_name"])
+        pieces = held.select(*self._packed_keys, F.struct("*").alias("held"))
+        name = F.col("held.file_name")
+        if self.spec.monthly:
+            name = F.concat(F.lit(f"{MONTH}="), MONTH, F.lit("/"), name)
+        shares_a_key = F.col("held.day_bits").bitwiseAND(F.col("day_bits")) != 0
+        compared = ["day_bits", *hashes]
+        matched = (
+            offered.join(pieces, self._packed_keys, "left")
+            .groupBy(*offered.columns)
+            .agg(
+                F.collect_list(F.when(shares_a_key, name)).alias("files"),
+                F.array(*(F.bit_xor(f"held.{part}") for part in compared)).alias("held"),
+            )
+        )
+        return self._per_month(
+            matched,
+            F.array_distinct(F.flatten(F.collect_set("files"))).alias("files"),
+            F.bool_and(F.col("held").eqNullSafe(F.array(*compared))).alias("is_stored"),
+        )
+
+    def _pack(self, rows: DataFrame, *figures: Column, within: Sequence[str] = ()) -> DataFrame:
+        """Count the rows of each packed key, and set one of its ``day_bits`` for each day."""
+        place = f"dayofmonth({DATE}) - 1" if self.spec.monthly else "0"
+        return rows.groupBy(*self._packed_keys, *within).agg(
+            F.count("*").alias("row_count"),
+            F.bit_or(F.expr(f"shiftleft(1L, {place})")).alias("day_bits"),
+            *figures,
+        )
+
+    def _per_month(self, packed: DataFrame, *figures: Column) -> list[Row]:
+        """Sum packed keys up by ``month``, which is None unless the table is monthly."""
+        month = F.col(MONTH) if self.spec.monthly else F.lit(None)
+        months = packed.groupBy(month.cast("string").alias("month"))
+        return months.agg(F.sum("row_count").alias("row_count"), *figures).collect()
+
+    def _key_violation(self, rows: DataFrame) -> KeyViolationError:
+        unsound = count_keys(rows, self.spec.keys).where(F.col("violation").isNotNull())
+        example = F.min(F.struct("violation", *self.spec.keys))
+        count, key = unsound.agg(F.count("*"), example).first()
+        return KeyViolationError(
+            f"The batch for {self.spec.name} has {count} unsound keys, such as {key.asDict()}."
+        )
 
     def _move_files(self, staged: Folder) -> None:
         moves, rows = json.loads(staged.read_text(_MOVES_FILE)), staged / "rows"
@@ -282,6 +328,10 @@ def _data_entries(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
+def _unpack_days(month: str | None, day_bits: int) -> list[str]:
+    return [f"{month[:-2]}{n + 1:02}" for n in range(31) if month and day_bits >> n & 1]
+
+
 def _on_days(days: Sequence[str]) -> Column:
     months = sorted({f"{day[:-2]}01" for day in days})
     return is_one_of_days(MONTH, months) & is_one_of_days(DATE, days)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from epiledger import CASES, VAX_STATE, Landing, Warehouse, clean_feed
 from epiledger.operators.blocks import block_of, number_newest_first, with_sums_before
 from epiledger.operators.locations import stream_with_is_allowed, with_is_allowed
-from epiledger.operators.ranking import with_position
+from epiledger.operators.ranking import top_per_group, with_position
 from epiledger.operators.submissions import with_typed_fields
 from epiledger.operators.versions import version_history
-from epiledger.plans import backlogs, incidence, reports, vaccination
+from epiledger.plans import backlogs, cleaning, incidence, reports, vaccination
 from epiledger.sources.landing import LOCATIONS_SCHEMA
 from epiledger.storage import scratch_path, shared_root
 from epiledger.warehouse.incremental import CleanCaseTable
@@ -44,6 +44,37 @@ def test_cleaning_thins_out_a_hot_location_before_any_shuffle(spark, configure,
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("most", "listed"), [(2, ["HOT", "UNKNOWN"]), (1, None)])
+def test_a_cleaning_job_shuffles_only_hot_locations_twice(spark, monkeypatch, most, listed):
+    sizes = {"HOT": 60, "UNKNOWN": 60, "CALM": 30}
+    rows = [
+        (str(day(n % 4)), code, str(n) if n % 3 else None, None, None, "1")
+        for code, size in sizes.items()
+        for n in range(size)
+    ]
+    raw = frame(spark, CASES.landed_schema, submitted(rows))
+    locations = frame(spark, LOCATIONS_SCHEMA, [("HOT", 1000), ("CALM", 1000)])
+    expected, thinned = clean_feed(raw, CASES, locations), set()
+
+    def thin_out(rows, *arguments):
+        thinned.update(column(rows, "state_code"))
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr("epiledger.operators.submissions.top_per_group", thin_out)
+    monkeypatch.setattr("epiledger.operators.profiles.HOT_SUBMISSIONS", 30)
+    monkeypatch.setattr("epiledger.operators.profiles.MAX_LISTED_CODES", most)
+    assert_same(cleaning.clean_and_report(raw, CASES, locations), expected)
+    assert thinned == set(listed or sizes)
+
+
+def test_cleaning_parses_each_date_once(spark):
+    raw = spark.range(3).selectExpr(
+        "id AS seq", *(f"string(id) AS {name}" for name in CASES.fields)
+    )
+    plan = physical_plan(clean_feed(raw, CASES, frame(spark, LOCATIONS_SCHEMA, [("1", 1)])))
+    assert plan.count("[0-9]{4}") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

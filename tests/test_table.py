@@ -75,6 +75,38 @@ def test_one_row_rewrites_one_file_and_a_new_key_none(spark, tmp_path):
     assert sorted_rows(table.read()) == sorted(rows)
 
 
+def test_a_batch_that_is_stored_already_is_not_even_staged(spark, table, monkeypatch):
+    later = [("A", day(37), 3, 11)]
+    table.upsert(frame(spark, SPEC.schema, later))
+    monkeypatch.setattr(Folder, "create", lambda folder: pytest.fail(f"Made {folder.path}"))
+    assert table.upsert(frame(spark, SPEC.schema, STORED + later)) == UpsertResult(4)
+
+
+def test_values_that_only_change_places_are_a_change(spark, tmp_path):
+    spec = SPEC.with_columns(deaths="double", ages="array<int>")
+    table = Table(spark, str(tmp_path), spec)
+    first, second = (5.0, 1, None, [1, None]), (6.0, 1, None, [1, None])
+    versions = [
+        ((first, second), UpsertResult(2, inserted=2)),
+        ((second, first), UpsertResult(2, changed=2)),
+        ((second, (5.0, None, None, [1, None])), UpsertResult(2, changed=1)),
+        ((second, (None, None, 5.0, [1, None])), UpsertResult(2, changed=1)),
+        ((second, (None, None, 5.0, [None, 1])), UpsertResult(2, changed=1)),
+    ]
+    for values, expected in versions:
+        rows = [("A", day(n), *value) for n, value in enumerate(values, start=30)]
+        assert table.upsert(spark.createDataFrame(rows, spec.schema)) == expected
+        assert table.read().orderBy("report_date").collect() == rows
+
+
+def test_a_check_finds_every_day_and_the_range_of_codes(spark, tmp_path):
+    keys = [("M", day(1)), ("M", day(31)), ("N", day(31)), ("B", day(32)), ("X", day(90))]
+    rows = frame(spark, "state_code string, report_date date", keys)
+    checked = Table(spark, str(tmp_path), SPEC).check(rows)
+    assert checked.days == ["2021-01-01", "2021-01-31", "2021-02-01", "2021-03-31"]
+    assert (checked.row_count, checked.codes) == (5, ["B", "X"])
+
+
 def test_a_batch_is_aligned_by_column_name(spark, table):
     batch = frame(spark, "note string, report_date date, state_code string", [("x", MARCH, "C")])
     table.upsert(batch)
