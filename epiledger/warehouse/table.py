@@ -178,14 +178,14 @@ class Table:
         if isinstance(batch, DataFrame):
             batch = self.check(batch)
         self.open_for_writing()
-        months = self._look_up(batch) if batch.row_count and _data_entries(self.folder) else []
-        if sum(found.row_count for found in months if found.is_stored) == batch.row_count:
+        pending, touched = self._pending(batch)
+        if not pending.row_count:
             result = UpsertResult(batch.row_count)
-        elif touched := [name for found in months for name in found.files]:
-            result = self._merge(batch, touched, resolve)
+        elif touched:
+            result = replace(self._merge(pending, touched, resolve), batch_rows=batch.row_count)
         else:
-            self._append(batch.rows)
-            result = UpsertResult(batch.row_count, inserted=batch.row_count)
+            self._append(pending.rows)
+            result = UpsertResult(batch.row_count, inserted=pending.row_count)
         log.info("%s: %s", self.spec.name, result)
         return result
 
@@ -246,8 +246,22 @@ class Table:
             staged.remove(first=_READY)
         return UpsertResult(batch.row_count, seen["inserted"], seen["changed"])
 
+    def _pending(self, batch: CheckedBatch) -> tuple[CheckedBatch, list[str]]:
+        """Return the batch's months that differ from the table, and the files with their keys."""
+        if not batch.row_count or not _data_entries(self.folder):
+            return batch, []
+        months = self._look_up(batch)
+        differing = [found for found in months if not found.is_stored]
+        settled = [found.month for found in months if found.is_stored and found.month]
+        pending = replace(
+            batch,
+            rows=batch.rows.where(~is_one_of_days(MONTH, settled)),
+            row_count=sum(found.row_count for found in differing),
+        )
+        return pending, [name for found in differing for name in found.files]
+
     def _look_up(self, batch: CheckedBatch) -> list[Row]:
-        """Tell per month which ``files`` hold keys of the batch, and if all of it ``is_stored``."""
+        """Tell per month which ``files`` hold keys of the batch, and whether it ``is_stored``."""
         stored = self._scan()
         if batch.days:
             stored = stored.where(_on_days(batch.days))

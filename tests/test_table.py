@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from epiledger.operators.merging import higher_seq_wins
+from epiledger.operators.merging import higher_seq_wins, merge_rows
 from epiledger.storage import Folder
 from epiledger.warehouse.batch_log import BatchLog
 from epiledger.warehouse.table import (
@@ -16,7 +16,7 @@ from epiledger.warehouse.table import (
     TableSpec,
     UpsertResult,
 )
-from tests.comparing import sorted_rows
+from tests.comparing import column, sorted_rows
 from tests.plans import scanned
 from tests.tables import data_files, day, frame
 
@@ -82,6 +82,24 @@ def test_a_batch_that_is_stored_already_is_not_even_staged(spark, table, monkeyp
     assert table.upsert(frame(spark, SPEC.schema, STORED + later)) == UpsertResult(4)
 
 
+@pytest.mark.parametrize("table", [True], indirect=True)
+def test_a_rerun_merges_only_the_months_that_differ(spark, table, monkeypatch):
+    merged = []
+
+    def merge_and_note(stored, batch, *arguments):
+        merged.extend(set(column(side, "report_date")) for side in (stored, batch))
+        return merge_rows(stored, batch, *arguments)
+
+    monkeypatch.setattr("epiledger.warehouse.table.merge_rows", merge_and_note)
+    rows = [*STORED, ("C", MARCH, 5, 12)]
+    assert table.upsert(frame(spark, SPEC.schema, rows)) == UpsertResult(4, inserted=1)
+    assert merged == []
+    rows[1] = ("A", FEBRUARY, 9, 13)
+    assert table.upsert(frame(spark, SPEC.schema, rows)) == UpsertResult(4, changed=1)
+    assert merged == [{FEBRUARY}, {FEBRUARY}]
+    assert sorted_rows(table.read()) == rows
+
+
 def test_values_that_only_change_places_are_a_change(spark, tmp_path):
     spec = SPEC.with_columns(deaths="double", ages="array<int>")
     table = Table(spark, str(tmp_path), spec)
