@@ -69,12 +69,17 @@ def row_hashes(rows: DataFrame) -> list[Column]:
 
 
 def merge_rows(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], resolve: Resolver = batch_wins
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    resolve: Resolver = batch_wins,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Upsert a batch into stored rows, both unique by key, and add each row's ``merge_outcome``.
 
     Stored rows that the batch does not mention are 'kept'. The two sides meet in one range
     shuffle instead of a join, which leaves the result clustered by key and ready to be written.
+    Spark chooses the number of ranges unless ``partitions`` is given.
     """
     values = F.struct(*(name for name in stored.columns if name not in keys))
     sides = stored.select(*keys, values.alias("values"), F.lit(False).alias("is_arriving")).union(
@@ -83,8 +88,9 @@ def merge_rows(
     pair = Window.partitionBy(*keys).orderBy("is_arriving")
     old, own = F.col("stored"), F.col("values")
     merge_outcome = F.when(F.col("is_arriving"), outcome(old, F.col("merged"))).otherwise("kept")
+    ranges = [partitions, *keys] if partitions else keys
     return (
-        sides.repartitionByRange(*keys)
+        sides.repartitionByRange(*ranges)
         .withColumns({"stored": F.lag(own).over(pair), "next": F.lead("is_arriving").over(pair)})
         .where(F.isnull("next"))
         .withColumn("merged", F.when(old.isNull(), own).otherwise(resolve(old, own)))

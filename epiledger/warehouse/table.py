@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Small pages of sorted rows let Parquet's page index skip other locations inside a file too.
 _ROWS_PER_PAGE = 2000
+# Fewer rows than this are not worth a task and a file of their own.
+_MIN_TASK_ROWS = 40_000
 
 _SCHEMA_FILE = "schema.txt"
 _MOVES_FILE = "moves.json"
@@ -53,7 +56,8 @@ class TableSpec:
     """A table's name, its columns with their SQL types, and its key.
 
     A monthly table has its report date in the key, and one folder per month of it. ``file_rows``
-    bounds a file, and with it what one changed row costs to rewrite.
+    bounds a file, and with it what one changed row costs to rewrite. ``task_rows`` is about the
+    most that one task sorts, which bounds its memory whatever the session's shuffle settings.
     """
 
     name: str
@@ -61,6 +65,7 @@ class TableSpec:
     keys: Sequence[str]
     monthly: bool = False
     file_rows: int = 2_000_000
+    task_rows: int = 1_000_000
 
     @property
     def schema(self) -> str:
@@ -184,7 +189,7 @@ class Table:
         elif touched:
             result = replace(self._merge(pending, touched, resolve), batch_rows=batch.row_count)
         else:
-            self._append(pending.rows)
+            self._append(pending.rows, pending.row_count)
             result = UpsertResult(batch.row_count, inserted=pending.row_count)
         log.info("%s: %s", self.spec.name, result)
         return result
@@ -198,20 +203,11 @@ class Table:
         if _data_entries(self.folder):
             self.upsert(rows, resolve)
         else:
-            self._append(self._in_layout(rows))
+            self._append(self._in_layout(rows), rows.count())
 
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write rows aside as the table's files. They are unseen and void until published."""
-        staged = OwnFolder(self._meta, "staged")
-        (
-            self._in_layout(rows)
-            .sortWithinPartitions(*self._sort_order)
-            .write.option("maxRecordsPerFile", self.spec.file_rows)
-            .option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-            .partitionBy(*self._partitioning)
-            .parquet(f"{staged.path}/rows")
-        )
-        return staged
+        return self._write(self._in_layout(rows))
 
     def publish(
         self, staged: OwnFolder, replaced: Sequence[str] = (), months: Sequence[str] | None = None
@@ -227,8 +223,28 @@ class Table:
         self._move_files(staged)
         staged.remove(first=_READY)
 
-    def _append(self, rows: DataFrame) -> None:
-        self.publish(self.stage(rows.repartitionByRange(*self._sort_order)))
+    def _write(self, rows: DataFrame) -> OwnFolder:
+        """Stage rows that have their month. Deriving it anew would cost a merge a second sort."""
+        columns = {**self.spec.columns, **dict.fromkeys(self._partitioning, "date")}
+        staged = OwnFolder(self._meta, "staged")
+        (
+            align(rows, columns)
+            .sortWithinPartitions(*self._sort_order)
+            .write.option("maxRecordsPerFile", self.spec.file_rows)
+            .option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+            .partitionBy(*self._partitioning)
+            .parquet(f"{staged.path}/rows")
+        )
+        return staged
+
+    def _task_count(self, row_count: int) -> int:
+        """Take enough tasks to keep each within ``task_rows``, and all cores if rows suffice."""
+        cores = min(self.spark.sparkContext.defaultParallelism, row_count // _MIN_TASK_ROWS)
+        return max(1, cores, ceil(row_count / self.spec.task_rows))
+
+    def _append(self, rows: DataFrame, row_count: int) -> None:
+        ranges = rows.repartitionByRange(self._task_count(row_count), *self._sort_order)
+        self.publish(self.stage(ranges))
 
     def _merge(self, batch: CheckedBatch, touched: list[str], resolve: Resolver) -> UpsertResult:
         outcome = F.col("merge_outcome")
@@ -237,8 +253,10 @@ class Table:
         if self.spec.monthly:
             figures.append(collect_days(F.when(inserted | changed, F.col(MONTH))).alias("months"))
         observation = Observation()
-        merged = merge_rows(self._scan(touched), batch.rows, self._sort_order, resolve)
-        staged = self.stage(merged.observe(observation, *figures))
+        stored = self._scan(touched)
+        tasks = self._task_count(stored.count() + batch.row_count)
+        merged = merge_rows(stored, batch.rows, self._sort_order, resolve, tasks)
+        staged = self._write(merged.observe(observation, *figures))
         seen = observation.get
         if seen["inserted"] or seen["changed"]:
             self.publish(staged, touched, seen.get("months"))

@@ -125,6 +125,21 @@ def test_a_check_finds_every_day_and_the_range_of_codes(spark, tmp_path):
     assert (checked.row_count, checked.codes) == (5, ["B", "X"])
 
 
+def test_more_rows_take_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    def reports(codes: int, cases: int):
+        return frame(spark, SPEC.schema, [(f"C{n:03}", FEBRUARY, cases, 1) for n in range(codes)])
+
+    def most_rows_of_a_task() -> int:
+        return max(column(table.read().groupBy(F.input_file_name()).count(), "count"))
+
+    table = Table(spark, str(tmp_path), replace(SPEC, task_rows=100))
+    table.seed(reports(400, 1))
+    assert most_rows_of_a_task() <= 120
+    assert table.upsert(reports(800, 2)) == UpsertResult(800, inserted=400, changed=400)
+    assert most_rows_of_a_task() <= 120
+    assert sorted_rows(table.read()) == sorted_rows(reports(800, 2))
+
+
 def test_a_batch_is_aligned_by_column_name(spark, table):
     batch = frame(spark, "note string, report_date date, state_code string", [("x", MARCH, "C")])
     table.upsert(batch)
